@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +18,14 @@ def first_line(text: Column) -> Column:
     return F.when(text != "", F.regexp_extract(text, FIRST_LINE, 0))
 
 
-def split_fields(line: Column, separator: str = ",") -> Column:
-    """The fields of an unquoted line, untrimmed and without the empty ones at its end."""
-    if len(separator) != 1:
-        raise ValueError(f"the separator must be one character, not {separator!r}")
-    content = F.rtrim(line, F.lit(separator))
-    return F.when(content != "", F.split(content, re.escape(separator))).otherwise(F.array())
+def count_fields(line: Column, separator: str) -> Column:
+    """How many fields an unquoted line has, not counting the empty ones at its end. It builds no array."""
+    # Trimming is slow, and few lines need it.
+    content = F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
+    separators = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(separator)))
+    return separators + (content != "").cast("int")
+
+
+def nth_field(line: Column, separator: str, number: int) -> Column:
+    """Field ``number``, counted from 1, of a line that has as many. The rest of the line isn't split."""
+    return F.substring_index(F.substring_index(line, separator, number), separator, -1)

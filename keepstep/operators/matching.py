@@ -55,6 +55,11 @@ def flag_keys_in(
     return joined.withColumn(flag, F.col(_KEY).isNotNull()).drop(_KEY)
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row for each key. Grouping by a struct leaves Spark free to split a skewed join before it."""
+    return rows.withColumn(_KEY, F.struct(*all_quoted(keys))).dropDuplicates([_KEY]).drop(_KEY)
+
+
 def _packed_keys(rows: DataFrame, keys: Sequence[str], null_safe: Sequence[str]) -> DataFrame:
     if not keys and not null_safe:
         raise ValueError("matching needs at least one key column")

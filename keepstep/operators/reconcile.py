@@ -1,7 +1,7 @@
 """Comparing a source with its warehouse copy.
 
-The comparisons stack both sides and aggregate, instead of joining them. A full outer join can be
-neither broadcast nor split on a hot key, whereas an aggregate shrinks a hot key before the shuffle.
+To see what only one side has, both are stacked and aggregated. A full outer join could be neither
+broadcast nor split on a hot key, whereas an aggregate shrinks a hot key before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,32 +22,40 @@ _IN_SOURCE = "_in_source"
 def compare_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key on which the sides disagree, over the columns that they share.
 
+    ``keys`` must be a true primary key of ``source``; the target may repeat it or lack it.
     ``verdict`` is the first that applies of ``missing`` (only in the source), ``extra`` (only in the
-    target), ``changed`` and ``repeated``. ``changed_columns`` lists where the rows of a changed key
-    differ. Values are compared exactly and null equals null, in the key too.
+    target), ``changed`` and ``repeated``. ``changed_columns`` lists where the target rows of a changed
+    key differ from the source row. Values are compared exactly, with null equal to null.
     """
     values = sorted(name for name in source.columns if name in target.columns and name not in keys)
-    in_source = F.col(_IN_SOURCE)
+    flags = {name: f"_differs_{number}" for number, name in enumerate(values)}
+    originals = source.select(*all_quoted(keys), *(column(name).alias(flag) for name, flag in flags.items()))
+    compared = target.join(originals, list(keys), "left").select(
+        *all_quoted(keys),
+        F.lit(False).alias(_IN_SOURCE),
+        *((~column(name).eqNullSafe(F.col(flag))).alias(flag) for name, flag in flags.items()),
+    )
+    source_keys = source.select(*all_quoted(keys), F.lit(True).alias(_IN_SOURCE))
     per_key = (
-        _stacked(source, target, [*keys, *values])
+        compared.unionByName(source_keys, allowMissingColumns=True)
         .groupBy(*all_quoted(keys))
         .agg(
-            F.count_if(in_source).alias("_source_rows"),
-            F.count_if(~in_source).alias("target_rows"),
-            F.concat_ws(",", *(F.when(_varies(name), name) for name in values)).alias("_varying"),
+            F.bool_or(_IN_SOURCE).alias(_IN_SOURCE),
+            F.count_if(~F.col(_IN_SOURCE)).alias("target_rows"),
+            F.concat_ws(",", *(F.when(F.bool_or(flag), name) for name, flag in flags.items())).alias("_changed"),
         )
     )
     verdict = (
         F.when(F.col("target_rows") == 0, "missing")
-        .when(F.col("_source_rows") == 0, "extra")
-        .when(F.col("_varying") != "", "changed")
+        .when(~F.col(_IN_SOURCE), "extra")
+        .when(F.col("_changed") != "", "changed")
         .when(F.col("target_rows") > 1, "repeated")
     )
     return per_key.select(
         *all_quoted(keys),
         verdict.alias("verdict"),
         "target_rows",
-        F.when(verdict == "changed", F.col("_varying")).alias("changed_columns"),
+        F.when(verdict == "changed", F.col("_changed")).alias("changed_columns"),
     ).where(F.col("verdict").isNotNull())
 
 
@@ -122,10 +130,3 @@ def _stacked(source: DataFrame, target: DataFrame, names: Sequence[str]) -> Data
     return source.select(*columns, F.lit(True).alias(_IN_SOURCE)).unionByName(
         target.select(*columns, F.lit(False).alias(_IN_SOURCE))
     )
-
-
-def _varies(name: str) -> Column:
-    """Aggregate: whether a group holds two different values of a column, counting null as a value."""
-    value = column(name)
-    filled = F.count(value)
-    return (filled > 0) & ((filled < F.count("*")) | (F.min(value) != F.max(value)))

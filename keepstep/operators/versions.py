@@ -25,6 +25,25 @@ def keep_latest(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     return with_unique_keys_in(rows, greatest, [order], null_safe=group)
 
 
+def contested_groups(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """The groups from which ``keep_latest`` would take a row, for use with ``without_outdated``."""
+    value = column(order)
+    contested = (F.count(value) < F.count("*")) | (F.min(value) < F.max(value))
+    keys = [column(name).alias(f"_group_{number}") for number, name in enumerate(group)]
+    groups = rows.groupBy(*keys).agg(F.max(value).alias("_newest"), contested.alias("_contested"))
+    return groups.where("_contested").drop("_contested")
+
+
+def without_outdated(rows: DataFrame, contested: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """``keep_latest`` for a table that is mostly tidy already, given its stored ``contested_groups``.
+
+    Those are few, so Spark can usually broadcast them, and the wide rows are never shuffled.
+    """
+    same_group = [column(name).eqNullSafe(F.col(f"_group_{number}")) for number, name in enumerate(group)]
+    outdated = column(order).isNull() | (column(order) < F.col("_newest"))
+    return rows.join(contested, [*same_group, outdated], "left_anti")
+
+
 def upserted(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What ``target`` holds after an upsert: its rows whose key isn't in ``batch``, plus all of ``batch``."""
     return without_keys_in(target, batch, keys).unionByName(batch)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import all_quoted
-from keepstep.operators.matching import has_key, without_keys_in
-from keepstep.operators.versions import keep_latest, last_overwrites, weigh_against_stored
+from keepstep.operators.matching import has_key, one_per_key, with_keys_in, without_keys_in
+from keepstep.operators.versions import contested_groups, last_overwrites, weigh_against_stored, without_outdated
 from keepstep.sinks.change import Change
 from keepstep.sinks.staging import Staged
 from keepstep.sinks.table import Partition
@@ -64,15 +64,17 @@ def append_keep_latest(
     Ties all stay, so loading a row twice would double it. To prevent that, name the key in
     ``skip_stored``: batch rows whose key and ``order`` value are stored already are then left out.
     """
-    stored, rows = change.table.read(), change.stage_batch(batch).rows
+    stored, staged = change.table.read(), change.stage_batch(batch)
     if skip_stored:
-        rows = without_keys_in(rows, stored, [order], null_safe=skip_stored)
-    replace(change, keep_latest(stored.unionByName(rows), group, order))
+        reread = with_keys_in(stored, staged.rows, [order], null_safe=skip_stored)
+        staged = change.stage(without_keys_in(staged.rows, reread, [order], null_safe=skip_stored))
+    if not _replace_if_outdated(change, stored.unionByName(staged.rows), group, order):
+        append(change, staged)
 
 
 def compact(change: Change, group: Sequence[str], order: str) -> None:
-    """Of the stored rows, keep those with their group's greatest ``order`` value."""
-    replace(change, keep_latest(change.table.read(), group, order))
+    """Of the stored rows, keep those with their group's greatest ``order`` value. A tidy table isn't rewritten."""
+    _replace_if_outdated(change, change.table.read(), group, order)
 
 
 def delete_keys(change: Change, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -85,9 +87,8 @@ def delete_keys(change: Change, rows: DataFrame, keys: Sequence[str]) -> None:
 def insert_missing(change: Change, batch: Batch, keys: Sequence[str]) -> None:
     """Add one row for each key that the table lacks, and every row without a key. Remove nothing."""
     staged, keyed = change.stage_batch(batch), has_key(keys)
-    once = staged.rows.where(keyed).dropDuplicates(list(keys))
-    missing = without_keys_in(once, change.stored_with_keys(staged, keys), keys)
-    change.add(missing.unionByName(staged.rows.where(~keyed)))
+    missing = without_keys_in(staged.rows.where(keyed), change.stored_with_keys(staged, keys), keys)
+    change.add(one_per_key(missing, keys).unionByName(staged.rows.where(~keyed)))
 
 
 def upsert_by_delivery(change: Change, batch: Batch, keys: Sequence[str], delivery: str) -> None:
@@ -108,3 +109,11 @@ def overwrite_by_delivery(change: Change, batch: Batch, keys: Sequence[str], del
     change.add(last_overwrites(staged.rows, keys, change.table.partition_column, delivery))
     change.remove_keys(staged, keys)
     change.remove_partitions(change.table.partitions_of(staged.rows))
+
+
+def _replace_if_outdated(change: Change, rows: DataFrame, group: Sequence[str], order: str) -> bool:
+    """If any of ``rows`` is outdated, make the others the table's content. Return whether that was so."""
+    contested = change.stage(contested_groups(rows, group, order))
+    if contested.row_count:
+        replace(change, without_outdated(rows, contested.rows, group, order))
+    return contested.row_count > 0

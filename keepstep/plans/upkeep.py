@@ -88,7 +88,8 @@ def recover_folders(table: Table) -> DataFrame:
     Returns one row per partition that has rows: the partition, whether it was ``recovered`` now, and
     its ``row_count``. An unpartitioned table needs no repair and gives one row without a partition.
     """
-    recovered = table.is_in(table.repair()).alias("recovered")
+    recovered = (~table.is_in(table.partitions())).alias("recovered")
+    table.repair()
     partition = [column(table.partition_column)] if table.partition_column else []
     return table.read().groupBy(*partition, recovered).agg(F.count("*").alias("row_count"))
 

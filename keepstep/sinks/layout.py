@@ -11,11 +11,8 @@ from keepstep.session import in_session, private_session
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
-_BALANCED_WRITE = {
-    "spark.sql.adaptive.enabled": "true",
-    # Opening a file costs more than writing a small partition, so even a small write should use all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SMALLEST_SPLIT = 4 << 20
 
 
 def for_writing(rows: DataFrame, partition_column: str | None, settings: Mapping[str, str]) -> DataFrame:
@@ -25,5 +22,20 @@ def for_writing(rows: DataFrame, partition_column: str | None, settings: Mapping
     tasks as its size calls for, which a plain ``repartition`` by the column wouldn't do.
     """
     if partition_column:
+        settings = {
+            "spark.sql.adaptive.enabled": "true",
+            # Opening a file costs more than filling a small one, so even a small write uses all cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            _TASK_SIZE: str(_task_bytes(rows)),
+            **settings,
+        }
         rows = rows.hint("rebalance", column(partition_column))
-    return in_session(rows, private_session(rows.sparkSession, {**_BALANCED_WRITE, **settings}))
+    return in_session(rows, private_session(rows.sparkSession, settings))
+
+
+def _task_bytes(rows: DataFrame) -> int:
+    """The session's task size, lowered where a hot partition of that size would leave most cores idle."""
+    spark = rows.sparkSession
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_SIZE))
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(usual, max(_SMALLEST_SPLIT, estimate // spark.sparkContext.defaultParallelism))

@@ -10,10 +10,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from keepstep.bounded import collect_at_most
-from keepstep.functions.names import all_quoted, column, quoted
+from keepstep.bounded import collect_at_most, evaluate
+from keepstep.functions.names import all_quoted, quoted
 from keepstep.functions.partitions import NULL_FOLDER, with_partition_values
 from keepstep.operators.shaping import align_by_name
 from keepstep.session import private_session
@@ -98,21 +98,24 @@ class Table:
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a stored or aligned row belongs to one of ``partitions``. It is never null."""
-        name = self._partition_name()
-        named = name.isNotNull() & name.isin(sorted(set(partitions) - {None}))
-        return named | name.isNull() if None in partitions else named
+        # One SQL text instead of a call to the JVM per value; in hex, no value needs escaping.
+        values = ", ".join(f"string(X'{value.encode().hex()}')" for value in partitions if value is not None)
+        name = self._partition_name
+        named = f"{name} IS NOT NULL AND {name} IN ({values})" if values else "false"
+        return F.expr(f"{name} IS NULL OR {named}" if None in partitions else named)
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists."""
         if not self.partition_column:
             return {None}
         folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        names = (unquote(folder.partition("=")[2]) for (folder,) in folders)
+        names = {unquote(folder.partition("=")[2]) for (folder,) in folders}
+        self._check_spelling(names - {NULL_FOLDER})
         return {None if name == NULL_FOLDER else name for name in names}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the stored or aligned ``rows`` belong to."""
-        names = rows.select(self._partition_name()).distinct()
+        names = rows.selectExpr(self._partition_name).distinct()
         return {name for (name,) in collect_at_most(names, MAX_PARTITIONS, f"partitions for {self.name}")}
 
     def align(self, rows: DataFrame) -> DataFrame:
@@ -146,21 +149,30 @@ class Table:
                 static.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} {no_rows}", {marker: values[marker]})
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses.values())}", values)
 
-    def repair(self) -> set[Partition]:
-        """List the partition folders that the catalog lacks, rewriting no data, and return their names."""
-        if not self.partition_column or not small_files.exists(self.spark, self.location):
+    def repair(self) -> None:
+        """Add the partition folders that the catalog lacks, rewriting no data, and show all new files."""
+        if self.partition_column and small_files.exists(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.name)
+        else:
             self.refresh()
-            return set()
-        known = self.partitions()
-        self.spark.catalog.recoverPartitions(self.name)
-        return self.partitions() - known
 
     def refresh(self) -> None:
         """Forget the file listing that this session has cached for the table."""
         self.spark.catalog.refreshTable(self.name)
 
-    def _partition_name(self) -> Column:
-        return (column(self.partition_column) if self.partition_column else F.lit(None)).cast("string")
+    @property
+    def _partition_name(self) -> str:
+        """SQL for the name of a row's partition."""
+        return f"string({quoted(self.partition_column) if self.partition_column else 'NULL'})"
+
+    def _check_spelling(self, names: set[str]) -> None:
+        """Refuse a folder such as ``month=01``: Spark would write ``month=1`` beside it, not over it."""
+        data_type = self.schema[self.partition_column].dataType
+        if names and not isinstance(data_type, StringType):
+            listed = F.from_json(F.lit(json.dumps(sorted(names))), "array<string>")
+            differs = F.filter(listed, lambda name: ~name.eqNullSafe(name.try_cast(data_type).cast("string")))
+            if odd := evaluate(self.spark, differs)[0]:
+                raise ValueError(f"{self.name} has partitions that Spark would spell differently: {odd}")
 
     def _insert(self, rows: DataFrame, *, overwrite: bool, file_prefix: str) -> None:
         settings = {

@@ -6,13 +6,14 @@ short ones. These files want none of that, so they are read as lines and split b
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.functions.numbers import whole_number
-from keepstep.functions.text import split_fields
+from keepstep.functions.text import count_fields, nth_field
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,38 +41,38 @@ class LineFormat:
     number_fields: tuple[str, ...] = ()
     separator: str = ","
 
+    def __post_init__(self) -> None:
+        if len(self.separator.encode()) != 1:
+            raise ValueError(f"the separator must be one ASCII character, not {self.separator!r}")
+
     def accepted(self, lines: DataFrame, *carried: str) -> DataFrame:
         """The lines that have all fields, as typed columns followed by the ``carried`` ones.
 
-        Further fields are ignored and a malformed number becomes 0.
+        Nothing is trimmed, further fields are ignored and a malformed number becomes 0.
         """
-        split = lines.select(*carried, self._split().alias("_fields"))
-        typed = [
-            F.zeroifnull(whole_number(self._field(name))) if name in self.number_fields else self._field(name)
-            for name in self.fields
-        ]
-        complete = split.where(F.size("_fields") >= len(self.fields))
-        return complete.select(*typed, *carried).toDF(*self.fields, *carried)
+        complete = lines.where(self._field_count() >= len(self.fields))
+        split = complete.select(*carried, F.split("raw_line", re.escape(self.separator)).alias("_fields"))
+        values = {name: F.get("_fields", position) for position, name in enumerate(self.fields)}
+        values |= {name: F.zeroifnull(whole_number(values[name])) for name in self.number_fields}
+        return split.select(*(value.alias(name) for name, value in values.items()), *carried)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The lines that ``accepted`` leaves out, unchanged."""
-        return lines.where(F.size(self._split()) < len(self.fields))
+        return lines.where(self._field_count() < len(self.fields))
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """The lines that wouldn't load as written, plus their ``field_count`` and first ``fault``.
 
         That is ``too_few_fields``, ``too_many_fields``, or ``bad_`` and the name of a number field.
         """
-        count = F.size("_fields")
-        fault = F.when(count < len(self.fields), "too_few_fields")
-        fault = fault.when(count > len(self.fields), "too_many_fields")
+        count, expected = F.col("field_count"), len(self.fields)
+        faulty = count != expected
+        fault = F.when(count < expected, "too_few_fields").when(count > expected, "too_many_fields")
         for name in self.number_fields:
-            fault = fault.when(whole_number(self._field(name)).isNull(), f"bad_{name}")
-        judged = lines.withColumn("_fields", self._split()).withColumns({"field_count": count, "fault": fault})
-        return judged.drop("_fields").where(F.col("fault").isNotNull())
-
-    def _split(self) -> Column:
-        return split_fields(F.col("raw_line"), self.separator)
+            text = nth_field(F.col("raw_line"), self.separator, self.fields.index(name) + 1)
+            malformed = whole_number(text).isNull()
+            faulty, fault = faulty | malformed, fault.when(malformed, f"bad_{name}")
+        return lines.withColumn("field_count", self._field_count()).where(faulty).withColumn("fault", fault)
 
-    def _field(self, name: str) -> Column:
-        return F.get("_fields", self.fields.index(name))
+    def _field_count(self) -> Column:
+        return count_fields(F.col("raw_line"), self.separator)
