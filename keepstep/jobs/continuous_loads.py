@@ -18,8 +18,10 @@ from keepstep.jobs.member_batches import with_day
 from keepstep.jobs.member_files import MEMBER_LINES
 from keepstep.jobs.tables import stream_table
 from keepstep.jobs.workspace import Workspace
+from keepstep.operators.measures import measure
 from keepstep.plans import modes
 from keepstep.plans.text_load import account_for_files
+from keepstep.sinks.change import Change
 from keepstep.sinks.table import Table
 from keepstep.streaming.arrivals import apply_arrivals
 from keepstep.streaming.progress import keep_figures, partition_progress
@@ -45,7 +47,11 @@ def start_member_keep_latest(batches: DataFrame, target: Table, checkpoint: str)
 
 def start_audit_append(entries: DataFrame, target: Table, checkpoint: str) -> StreamingQuery:
     """Add each arriving audit entry to its day, however late, unless the target has its id."""
-    insert = partial(modes.insert_missing, keys=audit_loads.KEY)
+
+    def insert(change: Change, arrival: DataFrame) -> None:
+        # Arrived files don't change, so only the entries that turn out to be new need to be staged.
+        modes.insert_missing(change, measure(arrival), audit_loads.KEY)
+
     return apply_arrivals(audit_loads.as_stored(entries), {target: insert}, checkpoint)
 
 

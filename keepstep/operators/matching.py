@@ -2,57 +2,101 @@
 
 A null in one of ``keys`` never matches. In the ``null_safe`` columns, null is a value like any other.
 
-The looked-up side is reduced to distinct keys with a map-side aggregate, so a hot key there costs one
-row. A hot key on the other side is split over many tasks by adaptive execution. Spark broadcasts the
-keys if their size allows it and shuffles otherwise; nothing here forces either.
+Keys that are ``Measured`` and small are broadcast, and the other side isn't shuffled. All others are
+first made distinct by a map-side aggregate, so a hot key among them costs one row. A hot key on the
+other side is split over many tasks by adaptive execution.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import all_quoted, column
+from keepstep.operators.measures import Measured
 
 _KEY = "_matched_key"
 
 
+@dataclass(frozen=True)
+class Match:
+    """Picks the rows that meet ``condition`` with some row of ``lookup``.
+
+    ``within`` is a plain filter that all of them pass, so that a scan can skip files.
+    """
+
+    lookup: DataFrame
+    condition: list[Column]
+    within: Column
+
+    def picked(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that match."""
+        return rows.where(self.within).join(self.lookup, self.condition, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that don't match."""
+        return rows.join(self.lookup, self.condition, "left_anti")
+
+
 def has_key(keys: Sequence[str]) -> Column:
     """Whether no part of the key is null."""
     return reduce(operator.and_, (column(key).isNotNull() for key in keys))
 
 
+def by_keys(others: DataFrame | Measured, keys: Sequence[str], null_safe: Sequence[str] = ()) -> Match:
+    """Matches the rows whose key occurs in ``others``."""
+    condition = _same_key(keys, null_safe)
+    if not isinstance(others, Measured):
+        return Match(_packed_keys(others, keys, null_safe).distinct(), condition, F.lit(True))
+    packed = _packed_keys(others.rows, keys, null_safe)
+    small = others.fits_broadcast([*keys, *null_safe])
+    return Match(F.broadcast(packed) if small else packed.distinct().hint("merge"), condition, others.may_hold(keys))
+
+
 def with_keys_in(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()
+    rows: DataFrame, others: DataFrame | Measured, keys: Sequence[str], null_safe: Sequence[str] = ()
 ) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``."""
-    return _join(rows, _distinct_keys(others, keys, null_safe), keys, null_safe, "left_semi")
+    return by_keys(others, keys, null_safe).picked(rows)
 
 
 def with_unique_keys_in(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``with_keys_in`` where ``others`` is known to hold each key once, which saves a shuffle."""
-    return _join(rows, _packed_keys(others, keys, null_safe), keys, null_safe, "left_semi")
+    return rows.join(_packed_keys(others, keys, null_safe), _same_key(keys, null_safe), "left_semi")
 
 
 def without_keys_in(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()
+    rows: DataFrame, others: DataFrame | Measured, keys: Sequence[str], null_safe: Sequence[str] = ()
 ) -> DataFrame:
     """The ``rows`` whose key doesn't occur in ``others``."""
-    return _join(rows, _distinct_keys(others, keys, null_safe), keys, null_safe, "left_anti")
+    return by_keys(others, keys, null_safe).others(rows)
+
+
+def not_yet_in(batch: Measured, table: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:
+    """``without_keys_in`` for a ``table`` that may be far larger than the ``batch``.
+
+    An anti join can't broadcast its left side, so a small batch first narrows the table down to its keys.
+    """
+    if batch.fits_broadcast([*keys, *null_safe]):
+        known = with_keys_in(table, batch, keys, null_safe)
+    else:
+        known = table.where(batch.may_hold(keys))
+    return without_keys_in(batch.rows, known, keys, null_safe)
 
 
 def flag_keys_in(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str, null_safe: Sequence[str] = ()
+    rows: DataFrame, others: DataFrame | Measured, keys: Sequence[str], flag: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
     """All ``rows``, plus the column ``flag``: whether their key occurs in ``others``. It is never null."""
-    joined = _join(rows, _distinct_keys(others, keys, null_safe), keys, null_safe, "left")
-    return joined.withColumn(flag, F.col(_KEY).isNotNull()).drop(_KEY)
+    match = by_keys(others, keys, null_safe)
+    return rows.join(match.lookup, match.condition, "left").withColumn(flag, F.col(_KEY).isNotNull()).drop(_KEY)
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,22 +105,15 @@ def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _packed_keys(rows: DataFrame, keys: Sequence[str], null_safe: Sequence[str]) -> DataFrame:
+    # Spark splits a skewed join only if both sides come straight from a shuffle. A distinct over the
+    # bare key columns would hand its own shuffle to the join and prevent that; one over a struct can't.
     if not keys and not null_safe:
         raise ValueError("matching needs at least one key column")
     usable = rows.where(has_key(keys)) if keys else rows
     return usable.select(F.struct(*all_quoted(dict.fromkeys([*keys, *null_safe]))).alias(_KEY))
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str], null_safe: Sequence[str]) -> DataFrame:
-    # Spark splits a skewed join only if both sides come straight from a shuffle. A distinct over the
-    # bare key columns would hand its own shuffle to the join and prevent that; one over a struct can't.
-    return _packed_keys(rows, keys, null_safe).distinct()
-
-
-def _join(
-    rows: DataFrame, packed: DataFrame, keys: Sequence[str], null_safe: Sequence[str], how: str
-) -> DataFrame:
+def _same_key(keys: Sequence[str], null_safe: Sequence[str]) -> list[Column]:
     other = F.col(_KEY)
     equal = [column(name) == other[name] for name in keys]
-    equal += [column(name).eqNullSafe(other[name]) for name in null_safe]
-    return rows.join(packed, equal, how)
+    return equal + [column(name).eqNullSafe(other[name]) for name in null_safe]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import all_quoted, column
-from keepstep.operators.matching import flag_keys_in, has_key, with_unique_keys_in, without_keys_in
+from keepstep.operators.matching import Match, has_key, with_unique_keys_in, without_keys_in
+from keepstep.operators.measures import Measured
 
 
 def keep_latest(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -26,7 +27,7 @@ def keep_latest(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
 
 
 def contested_groups(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """The groups from which ``keep_latest`` would take a row, for use with ``without_outdated``."""
+    """The groups from which ``keep_latest`` would take a row, for use with ``outdated``."""
     value = column(order)
     contested = (F.count(value) < F.count("*")) | (F.min(value) < F.max(value))
     keys = [column(name).alias(f"_group_{number}") for number, name in enumerate(group)]
@@ -34,14 +35,16 @@ def contested_groups(rows: DataFrame, group: Sequence[str], order: str) -> DataF
     return groups.where("_contested").drop("_contested")
 
 
-def without_outdated(rows: DataFrame, contested: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """``keep_latest`` for a table that is mostly tidy already, given its stored ``contested_groups``.
+def outdated(contested: Measured, group: Sequence[str], order: str) -> Match:
+    """Matches the rows that ``keep_latest`` would leave out, given their stored ``contested_groups``.
 
-    Those are few, so Spark can usually broadcast them, and the wide rows are never shuffled.
+    In a table that is mostly tidy those are few enough to broadcast, and no wide row is shuffled.
     """
     same_group = [column(name).eqNullSafe(F.col(f"_group_{number}")) for number, name in enumerate(group)]
-    outdated = column(order).isNull() | (column(order) < F.col("_newest"))
-    return rows.join(contested, [*same_group, outdated], "left_anti")
+    older = column(order).isNull() | (column(order) < F.col("_newest"))
+    groups = contested.rows
+    lookup = F.broadcast(groups) if contested.fits_broadcast(groups.columns) else groups.hint("merge")
+    return Match(lookup, [*same_group, older], F.lit(True))
 
 
 def upserted(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,19 +67,3 @@ def last_overwrites(rows: DataFrame, keys: Sequence[str], partition: str, delive
     return with_unique_keys_in(
         last_deliveries(rows, keys, delivery), last_of_partition, [delivery], null_safe=[partition]
     )
-
-
-def weigh_against_stored(
-    arrival: DataFrame, stored: DataFrame, keys: Sequence[str], delivery: str, flag: str
-) -> DataFrame:
-    """The rows of ``arrival`` that no later delivery, arrived or stored, has overtaken.
-
-    ``flag`` tells whether a row continues the delivery that is stored for its key. Such a row joins
-    the stored ones; any other row replaces them. A stored null delivery precedes all others.
-    """
-    versions = [*keys, delivery]
-    keyed = has_key(keys)
-    known = arrival.select(*all_quoted(versions)).unionByName(stored.select(*all_quoted(versions)))
-    last = known.groupBy(*all_quoted(keys)).agg(F.max(column(delivery)).alias(delivery))
-    current = with_unique_keys_in(arrival, last, versions).unionByName(arrival.where(~keyed))
-    return flag_keys_in(current, stored, versions, flag)

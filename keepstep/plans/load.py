@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.bounded import evaluate
+from keepstep.operators.measures import Measured
 from keepstep.operators.shaping import cast_extract, first_rows
 from keepstep.operators.versions import keep_latest
 from keepstep.plans import modes
@@ -15,7 +16,6 @@ from keepstep.plans.settings import LoadSettings, Mode, SettingsError
 from keepstep.sinks import journal
 from keepstep.sinks.change import Change
 from keepstep.sinks.journal import JournalEntry, StepListener
-from keepstep.sinks.staging import Staged
 from keepstep.sinks.table import Table, create_database
 from keepstep.sources.extract import UPDATE_VALUE, FrameSource, Increment, Source
 from keepstep.sources.jdbc import JdbcSource
@@ -100,7 +100,7 @@ class Load:
 
         table = self.open_target(batch)
         with Change(table, settings.staging_database, on_step) as change:
-            staged = change.stage_batch(self.named_for(table, batch))
+            staged = change.settle(self.named_for(table, batch))
             self._apply(change, staged)
             if increment and staged.row_count and (value := newest.get["value"]) is not None:
                 change.bookmark(settings.reference_file, value)
@@ -146,10 +146,10 @@ class Load:
             if absent := [name for name in columns if name.lower() not in present]:
                 raise SettingsError(setting, f"the target has no column {', '.join(absent)}")
 
-    def _apply(self, change: Change, batch: Staged) -> None:
+    def _apply(self, change: Change, batch: Measured) -> None:
         settings, keys = self.settings, self.settings.primary_key
         if settings.deduplicate_batch:
-            batch = change.stage(keep_latest(batch.rows, keys, settings.update_column))
+            batch = change.settle(keep_latest(batch.rows, keys, settings.update_column))
         match settings.mode:
             case Mode.UPSERT:
                 modes.upsert(change, batch, keys)

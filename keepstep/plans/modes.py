@@ -11,17 +11,15 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepstep.functions.names import all_quoted
-from keepstep.operators.matching import has_key, one_per_key, with_keys_in, without_keys_in
-from keepstep.operators.versions import contested_groups, last_overwrites, weigh_against_stored, without_outdated
-from keepstep.sinks.change import Change
-from keepstep.sinks.staging import Staged
+from keepstep.operators.matching import by_keys, has_key, not_yet_in, one_per_key, with_keys_in
+from keepstep.operators.measures import Measured
+from keepstep.operators.shaping import align_by_name
+from keepstep.operators.versions import contested_groups, last_overwrites, outdated
+from keepstep.sinks.change import Batch, Change
 from keepstep.sinks.table import Partition
 
-Batch = DataFrame | Staged
-
 
 def append(change: Change, batch: Batch) -> None:
     """Add all batch rows and remove nothing."""
@@ -39,21 +37,20 @@ def upsert(change: Change, batch: Batch, keys: Sequence[str]) -> None:
 
     Keys that repeat within the batch stay repeated. Without ``keys`` this is an append.
     """
-    staged = change.add(batch)
-    if keys:
-        change.remove_keys(staged, keys)
+    _remove_keys(change, change.add(batch), keys)
 
 
 def overwrite_partitions(change: Change, batch: Batch, keys: Sequence[str] = ()) -> None:
     """Replace the partitions that the batch has rows for, and remove its ``keys`` from all others."""
-    upsert(change, batch, keys)
-    change.remove_partitions(change.added_partitions)
+    added = change.add(batch)
+    change.remove_partitions(change.table.partitions_of(added.rows))
+    _remove_keys(change, added, keys)
 
 
-def reload_partitions(change: Change, rows: DataFrame, partitions: Collection[Partition]) -> Staged:
+def reload_partitions(change: Change, rows: DataFrame, partitions: Collection[Partition]) -> None:
     """Give each named partition exactly those of ``rows`` that belong to it, even if that is none."""
     change.remove_partitions(partitions)
-    return change.add(change.table.align(rows).where(change.table.is_in(partitions)))
+    change.add(change.table.align(rows).where(change.table.is_in(partitions)))
 
 
 def append_keep_latest(
@@ -64,56 +61,70 @@ def append_keep_latest(
     Ties all stay, so loading a row twice would double it. To prevent that, name the key in
     ``skip_stored``: batch rows whose key and ``order`` value are stored already are then left out.
     """
-    stored, staged = change.table.read(), change.stage_batch(batch)
+    stored, batch = change.table.read(), change.settle(batch)
     if skip_stored:
-        reread = with_keys_in(stored, staged.rows, [order], null_safe=skip_stored)
-        staged = change.stage(without_keys_in(staged.rows, reread, [order], null_safe=skip_stored))
-    if not _replace_if_outdated(change, stored.unionByName(staged.rows), group, order):
-        append(change, staged)
+        batch = change.settle(not_yet_in(batch, stored, [order], null_safe=skip_stored))
+    _merge_versions(change, batch, stored.unionByName(batch.rows), group, order)
 
 
 def compact(change: Change, group: Sequence[str], order: str) -> None:
-    """Of the stored rows, keep those with their group's greatest ``order`` value. A tidy table isn't rewritten."""
-    _replace_if_outdated(change, change.table.read(), group, order)
+    """Of the stored rows, keep those with their group's greatest ``order`` value. Tidy partitions stay as they are."""
+    contested = change.stage(contested_groups(change.table.read(), group, order))
+    if not contested.row_count:
+        return
+    losers = outdated(contested, group, order)
+    if change.table.partition_column:
+        change.remove(losers)
+    else:
+        replace(change, losers.others(change.table.read()))
 
 
 def delete_keys(change: Change, rows: DataFrame, keys: Sequence[str]) -> None:
     """Remove the keys of ``rows`` from whichever partitions hold them, and add nothing."""
-    types = {field.name: field.dataType for field in change.table.read().select(*all_quoted(keys)).schema}
-    typed = [F.col(name).cast(types[key]).alias(key) for key, name in zip(keys, all_quoted(keys))]
-    change.remove_keys(change.stage(rows.select(*typed)), keys)
+    names = all_quoted(keys)
+    typed = align_by_name(rows.select(*names), change.table.read().select(*names).schema)
+    _remove_keys(change, change.stage(typed), keys)
 
 
 def insert_missing(change: Change, batch: Batch, keys: Sequence[str]) -> None:
     """Add one row for each key that the table lacks, and every row without a key. Remove nothing."""
-    staged, keyed = change.stage_batch(batch), has_key(keys)
-    missing = without_keys_in(staged.rows.where(keyed), change.stored_with_keys(staged, keys), keys)
-    change.add(one_per_key(missing, keys).unionByName(staged.rows.where(~keyed)))
+    batch, keyed = change.settle(batch), has_key(keys)
+    missing = not_yet_in(batch, change.table.read(), keys).where(keyed)
+    change.add(one_per_key(missing, keys).unionByName(batch.rows.where(~keyed)))
 
 
 def upsert_by_delivery(change: Change, batch: Batch, keys: Sequence[str], delivery: str) -> None:
-    """Upsert so that each key ends with all rows of its greatest ``delivery`` number.
+    """Upsert so that each key of the batch ends with all rows of its greatest ``delivery`` number.
 
-    The table stores that number, so deliveries may come late, together or in pieces.
+    The table stores that number, so deliveries may come late, together or in pieces. A null number
+    precedes all others. Keys that the batch doesn't have are left alone.
     """
-    staged = change.stage_batch(batch)
-    stored = change.stored_with_keys(staged, keys)
-    current = change.stage(weigh_against_stored(staged.rows, stored, keys, delivery, "_continues"))
-    change.add(current)
-    change.remove_keys(current, keys, where=~F.col("_continues"))
+    batch = change.settle(batch)
+    rivals = with_keys_in(change.table.read(), batch, keys).unionByName(batch.rows.where(has_key(keys)))
+    _merge_versions(change, batch, rivals, keys, delivery)
 
 
 def overwrite_by_delivery(change: Change, batch: Batch, keys: Sequence[str], delivery: str) -> None:
     """``overwrite_partitions`` for each whole ``delivery`` in the batch, in rising order, as one write."""
-    staged = change.stage_batch(batch)
-    change.add(last_overwrites(staged.rows, keys, change.table.partition_column, delivery))
-    change.remove_keys(staged, keys)
-    change.remove_partitions(change.table.partitions_of(staged.rows))
-
-
-def _replace_if_outdated(change: Change, rows: DataFrame, group: Sequence[str], order: str) -> bool:
-    """If any of ``rows`` is outdated, make the others the table's content. Return whether that was so."""
-    contested = change.stage(contested_groups(rows, group, order))
-    if contested.row_count:
-        replace(change, without_outdated(rows, contested.rows, group, order))
-    return contested.row_count > 0
+    batch = change.settle(batch)
+    change.add(last_overwrites(batch.rows, keys, change.table.partition_column, delivery))
+    change.remove_partitions(change.table.partitions_of(batch.rows))
+    _remove_keys(change, batch, keys)
+
+
+def _remove_keys(change: Change, rows: Measured, keys: Sequence[str]) -> None:
+    if keys and rows.row_count:
+        change.remove(by_keys(rows, keys))
+
+
+def _merge_versions(change: Change, batch: Measured, rivals: DataFrame, group: Sequence[str], order: str) -> None:
+    """Add ``batch``, leaving out every stored or batch row that is outdated among the ``rivals``."""
+    contested = change.stage(contested_groups(rivals, group, order))
+    losers = outdated(contested, group, order)
+    if not contested.row_count:
+        change.add(batch)
+    elif change.table.partition_column:
+        change.add(losers.others(batch.rows))
+        change.remove(losers)
+    else:
+        replace(change, losers.others(change.table.read().unionByName(batch.rows)))

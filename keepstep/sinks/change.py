@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import replace
+from functools import reduce
 from types import TracebackType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from keepstep.operators.matching import with_keys_in, without_keys_in
+from keepstep.operators.matching import Match
+from keepstep.operators.measures import Measured
 from keepstep.sinks import journal
 from keepstep.sinks.journal import JournalEntry, Step, StepListener
 from keepstep.sinks.staging import Staged, StagingArea
 from keepstep.sinks.table import Partition, Table
 
-
-@dataclass(frozen=True)
-class _Removal:
-    keys: Sequence[str]
-    values: DataFrame
-    candidates: Column
+# A plain DataFrame is read once, into a staging table. Measured rows can't change and may be read again.
+Batch = DataFrame | Measured
 
 
 class Change:
@@ -27,7 +25,7 @@ class Change:
 
         with Change(table) as change:
             batch = change.add(rows)
-            change.remove_keys(batch, ["id"])
+            change.remove(by_keys(batch, ["id"]))
 
     Removals only concern rows that were stored before. Partitions that lose rows are rewritten, all
     in one job; those that only gain rows get new files; the others aren't touched.
@@ -40,13 +38,13 @@ class Change:
         self, table: Table, staging_database: str | None = None, on_step: StepListener = journal.log_step
     ) -> None:
         self.table = table
-        self.added_partitions: set[Partition] = set()
         self.committed: JournalEntry | None = None
         self._staging = StagingArea.open(table.spark, staging_database)
         self._on_step = on_step
+        self._batches: set[str] = set()
         self._added: list[Staged] = []
         self._cleared: set[Partition] = set()
-        self._removal: _Removal | None = None
+        self._removal: Match | None = None
         self._bookmarks: dict[str, str] = {}
 
     def __enter__(self) -> Change:
@@ -70,29 +68,27 @@ class Change:
         self._on_step(Step.STAGED)
         return staged
 
-    def stage_batch(self, rows: DataFrame | Staged) -> Staged:
-        """Stage ``rows`` in the table's columns and types, unless they are staged already."""
-        return rows if isinstance(rows, Staged) else self.stage(self.table.align(rows))
-
-    def stored_with_keys(self, staged: Staged, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in ``staged``."""
-        return with_keys_in(self.table.read().where(staged.may_hold(keys)), staged.rows, keys)
-
-    def add(self, rows: DataFrame | Staged) -> Staged:
-        """Add ``rows``, matched to the table's columns by name. They may be read from the table itself."""
-        staged = self.stage_batch(rows)
-        if staged.row_count:
-            self._added.append(staged)
-            self.added_partitions |= self._partitions_of(staged)
+    def settle(self, batch: Batch) -> Measured:
+        """``batch`` in the table's columns and types, matched by name, and safe to read several times."""
+        if isinstance(batch, Measured):
+            return batch if self._is_ready(batch) else replace(batch, rows=self.table.align(batch.rows))
+        staged = self.stage(self.table.align(batch))
+        self._batches.add(staged.name)
         return staged
 
-    def remove_keys(self, staged: Staged, keys: Sequence[str], where: Column | None = None) -> None:
-        """Remove, from any partition, the rows whose key is that of a staged row that meets ``where``."""
+    def add(self, batch: Batch) -> Measured:
+        """Add the rows of ``batch``, which may be read from the table itself, and return them as settled."""
+        if not self._is_ready(batch):
+            batch = self.settle(batch.rows if isinstance(batch, Measured) else batch)
+        if batch.row_count:
+            self._added.append(batch)
+        return batch
+
+    def remove(self, match: Match) -> None:
+        """Remove the rows that ``match`` picks, from whichever partitions hold them."""
         if self._removal:
-            raise ValueError("a change can remove only one set of keys")
-        if staged.row_count:
-            values = staged.rows if where is None else staged.rows.where(where)
-            self._removal = _Removal(keys, values, staged.may_hold(keys))
+            raise ValueError("a change can remove rows by one match only")
+        self._removal = match
 
     def remove_partitions(self, partitions: Collection[Partition]) -> None:
         """Remove all rows of the named partitions."""
@@ -108,23 +104,18 @@ class Change:
 
     def _commit(self) -> None:
         existing = self.table.partitions()
-        cleared = self._cleared & existing
-        shrinking = self._partitions_losing_keys(existing - cleared)
-        replaced = cleared | shrinking
+        shrinking = self._partitions_losing_rows(existing - self._cleared)
+        replaced = (self._cleared & existing) | shrinking
 
-        staged, filled = list(self._added), set(self.added_partitions)
+        staged = list(self._added)
         if shrinking:
-            stored = self.table.read_partitions(shrinking)
-            kept = self._staging.stage(without_keys_in(stored, self._removal.values, self._removal.keys))
-            staged.append(kept)
-            if shrinking - filled:
-                filled |= self._partitions_of(kept)
+            staged.append(self._staging.stage(self._removal.others(self.table.read_partitions(shrinking))))
+        filled = self._partitions_of(staged)
 
         # A new partition can be written either way, so it never causes a second write.
-        growing = self.added_partitions - replaced
-        overwritten = filled & replaced
+        overwritten, growing = filled & replaced, filled - replaced
         if overwritten and not growing & existing:
-            overwritten, growing = overwritten | growing, set()
+            overwritten, growing = filled, set()
 
         entry = JournalEntry(
             run_id=self._staging.run_id,
@@ -140,17 +131,22 @@ class Change:
         journal.apply(self.table, entry, self._on_step)
         self.committed = entry
 
-    def _partitions_losing_keys(self, partitions: set[Partition]) -> set[Partition]:
-        """Those of ``partitions`` that hold a key to remove. Only their key columns are read."""
+    def _partitions_losing_rows(self, partitions: set[Partition]) -> set[Partition]:
+        """Those of ``partitions`` that hold a row to remove. Only the matched columns are read."""
         if not self._removal or not partitions:
             return set()
-        candidates = self.table.read().where(self._removal.candidates & ~self.table.is_in(self._cleared))
-        return self.table.partitions_of(with_keys_in(candidates, self._removal.values, self._removal.keys))
-
-    def _partitions_of(self, staged: Staged) -> set[Partition]:
-        if not staged.row_count:
-            return set()
-        return self.table.partitions_of(staged.rows) if self.table.partition_column else {None}
+        candidates = self.table.read().where(~self.table.is_in(self._cleared))
+        return self.table.partitions_of(self._removal.picked(candidates))
+
+    def _partitions_of(self, staged: list[Staged]) -> set[Partition]:
+        filled = [part.rows for part in staged if part.row_count]
+        if filled and self.table.partition_column:
+            return self.table.partitions_of(reduce(DataFrame.union, filled))
+        return {None} if filled else set()
+
+    def _is_ready(self, batch: Batch) -> bool:
+        """Whether this change has staged ``batch`` in the table's own columns and types."""
+        return isinstance(batch, Staged) and batch.name in self._batches
 
     def _is_recorded(self) -> bool:
         pending = journal.pending_entry(self.table)

@@ -7,37 +7,20 @@ may have moved on or from a table that is being overwritten.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from keepstep.functions.names import column, quoted
+from keepstep.operators.measures import Measured, measures
 from keepstep.session import new_id, shared_folder
 from keepstep.sinks.table import create_database
 
 
 @dataclass(frozen=True)
-class Staged:
-    """A staging table, with its size and the least and greatest value of each whole-number column."""
+class Staged(Measured):
+    """The rows of the staging table ``name``."""
 
     name: str
-    rows: DataFrame
-    row_count: int
-    ranges: Mapping[str, tuple[int | None, int | None]]
-
-    def may_hold(self, keys: Sequence[str]) -> Column:
-        """A filter that any row with one of these keys passes.
-
-        It reaches the scan, where file statistics skip nearly all of a table keyed by a sequence.
-        """
-        condition = F.lit(self.row_count > 0)
-        for key in keys:
-            if key in self.ranges:
-                condition &= column(key).between(*self.ranges[key])
-        return condition
 
 
 class StagingArea:
@@ -59,15 +42,12 @@ class StagingArea:
         return cls(spark, database, new_id())
 
     def stage(self, rows: DataFrame) -> Staged:
-        """Write ``rows`` to a new staging table. Their statistics are taken on the way, in the same job."""
+        """Write ``rows`` to a new staging table. They are measured on the way, in the same job."""
         self._written += 1
         name = f"{self.database}.run_{self.run_id}_{self._written}"
-        numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        metrics = ["count(*)", *(f"array(min({quoted(n)}), max({quoted(n)}))" for n in numbers)]
         seen = Observation()
-        rows.observe(seen, *map(F.expr, metrics)).write.saveAsTable(name, format="parquet")
-        row_count, *ranges = seen.get.values()
-        return Staged(name, self.spark.table(name), row_count, dict(zip(numbers, map(tuple, ranges))))
+        rows.observe(seen, *measures(rows)).write.saveAsTable(name, format="parquet")
+        return Staged(self.spark.table(name), seen.get, name)
 
     def drop(self) -> None:
         """Drop this run's staging tables."""

@@ -26,6 +26,13 @@ Partition = str | None
 # More partitions than this in one load mean that the partition column was ill chosen.
 MAX_PARTITIONS = 1_000_000
 
+# Spark finds the null partition of a numeric column only by its folder's name, which strict casts refuse.
+_CLEARING_SETTINGS = {
+    OVERWRITE_MODE: "static",
+    "spark.sql.legacy.skipTypeValidationOnAlterPartition": "true",
+    "spark.sql.storeAssignmentPolicy": "legacy",
+}
+
 _NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
@@ -133,20 +140,23 @@ class Table:
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Remove the partitions with their rows. An overwrite never does this to one that gets no rows."""
-        if not partitions:
+        # Clearing a partition that is gone already would create its folder again.
+        listed = partitions and self.partitions().intersection(partitions)
+        if not listed:
             return
         data_columns = [name for name in self.schema.names if name != self.partition_column]
         no_rows = f"SELECT {', '.join(['NULL'] * len(data_columns))} WHERE false"
         if not self.partition_column:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {no_rows}")
             return
-        values = {f"value_{number}": value for number, value in enumerate(partitions)}
+        values = {f"value_{number}": value for number, value in enumerate(listed)}
         clauses = {marker: f"PARTITION ({quoted(self.partition_column)} = :{marker})" for marker in values}
         if self.is_external:
             # Dropping leaves an external partition's files, which the next repair would bring back.
-            static = private_session(self.spark, {OVERWRITE_MODE: "static"})
+            clearing = private_session(self.spark, _CLEARING_SETTINGS)
             for marker, clause in clauses.items():
-                static.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} {no_rows}", {marker: values[marker]})
+                folder = {marker: values[marker] or NULL_FOLDER}
+                clearing.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} {no_rows}", folder)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses.values())}", values)
 
     def repair(self) -> None:

@@ -42,8 +42,8 @@ def latest_without_reread(table, batch):
 
 
 def last_delivery_wins(table, batch):
-    rows = table + batch
-    return latest([row for row in rows if row[0] is not None]) + [row for row in rows if row[0] is None]
+    untouched = without_ids(table + batch, batch)
+    return untouched + latest([row for row in table + batch if row not in untouched])
 
 
 def overwritten_one_by_one(table, batch):

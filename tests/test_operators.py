@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keepstep.bounded import local_frame
 from keepstep.operators import checks, impact, matching, ranges, reconcile, versions
+from keepstep.operators.measures import measure
 from tests.support import bag
 
 DDL = "id int, `cur.rency` string, version int, day string"
@@ -61,8 +62,8 @@ def test_both_ways_of_keeping_the_latest_rows(sides, width):
     expected = bag(row for row in dated if row[2] == max(r[2] for r in dated if r[:width] == row[:width]))
 
     assert bag(versions.keep_latest(frame, group, "version")) == expected
-    contested = versions.contested_groups(frame, group, "version")
-    assert bag(versions.without_outdated(frame, contested, group, "version")) == expected
+    contested = measure(versions.contested_groups(frame, group, "version"))
+    assert bag(versions.outdated(contested, group, "version").others(frame)) == expected
 
 
 def test_replay_counts_equal_upserting_one_by_one(spark, sides):
