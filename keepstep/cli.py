@@ -1,4 +1,4 @@
-"""The command line: ``python -m keepstep SETTINGS_FILE...``."""
+"""The command line: ``python -m keepstep [ACTION] SETTINGS_FILE...``."""
 
 from __future__ import annotations
 
@@ -6,36 +6,40 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from keepstep.bounded import collect_at_most
+from keepstep.plans import upkeep
 from keepstep.plans.load import Load
 from keepstep.plans.many import run_loads
+from keepstep.plans.repeated import catch_up
 from keepstep.plans.settings import SettingsError
 from keepstep.plans.settings_file import read_settings, read_settings_text
 from keepstep.session import build_session
+from keepstep.sinks.table import MAX_PARTITIONS
 
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the command and return its exit status: 0 if every load went through, else 1."""
-    parser = argparse.ArgumentParser(
-        prog="keepstep",
-        description="Bring warehouse tables in step with their sources. Prints one JSON line per load.",
-    )
-    parser.add_argument("paths", nargs="*", metavar="SETTINGS_FILE", help="a properties file with one load")
-    parser.add_argument("--preview", type=int, metavar="N", help="print the first N pending rows; write nothing")
-    options = parser.parse_args(arguments)
-    if not options.paths:
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    paths = options.pop("paths", [])
+    if not paths:
         parser.print_usage()
         return 0
 
     session = spark or build_session()
     try:
-        if options.preview is not None:
-            return _preview(session, options.paths, options.preview)
-        return _run(session, options.paths)
+        if not options:
+            return _run(session, paths)
+        [(action, value)] = options.items()
+        for path in paths:
+            _print(_act(Load(session, read_settings(session, path)), action, value))
+        return 0
     except (FileNotFoundError, SettingsError) as error:
         log.error("%s", error)
         return 1
@@ -44,6 +48,28 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             session.stop()
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="keepstep",
+        description="Bring warehouse tables in step with their sources. Reports are printed as JSON lines.",
+        argument_default=argparse.SUPPRESS,
+    )
+    parser.add_argument("paths", nargs="*", metavar="SETTINGS_FILE", help="a properties file with one load")
+    action = parser.add_argument_group("instead of the regular run").add_mutually_exclusive_group().add_argument
+    action("--preview", type=int, metavar="ROWS", help="print the first pending rows and write nothing")
+    action("--catch-up", type=float, metavar="DAYS", help="load a backlog in slices of so many days")
+    action("--backfill", type=_days, metavar="DAY,...", help="reload these yyyy-MM-dd partitions")
+    action("--repair-drift", action="store_true", help="replace the partitions that differ from the source")
+    action("--purge-deleted", action="store_true", help="remove the keys that the source no longer has")
+    action("--merge-files", action="store_true", help="rewrite the partitions that lie in many small files")
+    action("--rebuild-reference", action="store_true", help="write the reference file anew from the target")
+    return parser
+
+
+def _days(text: str) -> list[date]:
+    return [date.fromisoformat(day) for day in text.split(",")]
+
+
 def _run(spark: SparkSession, paths: Sequence[str]) -> int:
     outcomes = run_loads(spark, {path: read_settings_text(spark, path) for path in paths})
     for outcome in outcomes:
@@ -51,7 +77,29 @@ def _run(spark: SparkSession, paths: Sequence[str]) -> int:
     return int(any(outcome.status != "loaded" for outcome in outcomes))
 
 
-def _preview(spark: SparkSession, paths: Sequence[str], rows: int) -> int:
-    for path in paths:
-        Load(spark, read_settings(spark, path)).preview(rows).show(rows, truncate=False)
-    return 0
+def _act(load: Load, action: str, value: object) -> DataFrame | None:
+    """Carry out ``action`` on ``load`` and return its report, if it has one."""
+    settings = load.settings
+    match action:
+        case "preview":
+            return load.preview(value)
+        case "catch_up":
+            return catch_up(load, timedelta(days=value))
+        case "repair_drift":
+            table = load.target()
+            return upkeep.repair_drift(table, load.named_for(table, load.batch(None)), settings.staging_database)
+        case "merge_files":
+            return upkeep.merge_small_files(load.target(), staging_database=settings.staging_database)
+        case "backfill":
+            upkeep.backfill_days(load, value)
+        case "purge_deleted":
+            upkeep.purge_deleted(load.target(), load.source_keys(), settings.primary_key, settings.staging_database)
+        case "rebuild_reference":
+            upkeep.restore_reference(load)
+    return None
+
+
+def _print(report: DataFrame | None) -> None:
+    if report is not None:
+        for row in collect_at_most(report, MAX_PARTITIONS, "lines to print"):
+            print(json.dumps(row.asDict(), default=str))

@@ -15,6 +15,7 @@ from keepstep.functions.names import all_quoted, column
 from keepstep.functions.partitions import with_partition_values
 from keepstep.functions.rules import Rule
 from keepstep.operators.matching import has_key, without_keys_in
+from keepstep.operators.measures import Measured
 
 _IN_SOURCE = "_in_source"
 
@@ -120,7 +121,7 @@ def missed_rows(
     return without_keys_in(overlooked, target, keys).withColumn("recovered_by", remedy)
 
 
-def deleted_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def deleted_keys(source: DataFrame | Measured, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``target`` that ``source`` no longer has. Keys with a null part can't be judged."""
     return without_keys_in(target.select(*all_quoted(keys)).where(has_key(keys)), source, keys)
 

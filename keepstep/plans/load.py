@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.bounded import evaluate
+from keepstep.functions.names import all_quoted
 from keepstep.operators.measures import Measured
 from keepstep.operators.shaping import cast_extract, first_rows
 from keepstep.operators.versions import keep_latest
@@ -21,6 +23,8 @@ from keepstep.sources.extract import UPDATE_VALUE, FrameSource, Increment, Sourc
 from keepstep.sources.jdbc import JdbcSource
 from keepstep.sources.reference_file import read_reference
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -60,19 +64,28 @@ class Load:
 
     def increment(self, before: str | None = None) -> Increment | None:
         """The source rows that are pending, or ``None`` if the load takes them all."""
-        reference, rule = self.reference(), self.settings.selection_rule
+        settings = self.settings
+        reference, rule = self.reference(), settings.selection_rule
         if reference is None:
             return None
         text = F.lit(reference)
         bound, malformed = evaluate(self.spark, rule.lower_bound(text).cast("string"), rule.parse(text).isNull())
-        if bound is None or (malformed and self.settings.strict_reference):
+        if bound is None or (malformed and settings.strict_reference):
             raise SettingsError("reference_value", f"{reference!r} doesn't suit the {rule} rule")
-        return Increment(self.settings.update_column, rule, bound, before)
+        if malformed:
+            log.warning("%r in %s doesn't suit the %s rule and counts as 0", reference, settings.reference_file, rule)
+        return Increment(settings.update_column, rule, bound, before)
 
     def batch(self, increment: Increment | None) -> DataFrame:
         """The rows of ``increment``, or of the whole source, as they would be loaded."""
         return self._cast(self.source.extract(self.settings.select_columns, increment))
 
+    def source_keys(self) -> DataFrame:
+        """The keys of all source rows, as they would be loaded. Spark fetches no column that they don't need."""
+        if not self.settings.primary_key:
+            raise SettingsError("primary_key", "the load has no key")
+        return self.named_for(self.target(), self.batch(None)).select(*all_quoted(self.settings.primary_key))
+
     def preview(self, rows: int = 10) -> DataFrame:
         """The first pending rows by update value and key, as they would be loaded. Nothing is written."""
         batch = self.batch(self.increment())
@@ -106,6 +119,12 @@ class Load:
                 change.bookmark(settings.reference_file, value)
         return LoadResult(table, staged.row_count, self.reference(), change.committed)
 
+    def target(self) -> Table:
+        """The target as it stands. It must exist."""
+        if not self.spark.catalog.tableExists(self.settings.target_table):
+            raise SettingsError("target", f"{self.settings.target_table} doesn't exist")
+        return Table(self.spark, self.settings.target_table)
+
     def open_target(self, batch: DataFrame) -> Table:
         """The target, created in the shape of ``batch`` if absent, with all its partition folders listed."""
         settings = self.settings
@@ -115,6 +134,8 @@ class Load:
             self._check_columns(table.schema.names)
             if partition and partition != (table.partition_column or "").lower():
                 raise SettingsError("partition_column", f"the target isn't partitioned by {partition}")
+            if settings.add_new_columns:
+                table = table.with_columns_of(batch.schema)
         else:
             self._check_columns(batch.columns)
             if database := settings.target_table.rpartition(".")[0]:

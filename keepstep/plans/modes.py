@@ -12,10 +12,8 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.names import all_quoted
 from keepstep.operators.matching import by_keys, has_key, not_yet_in, one_per_key, with_keys_in
 from keepstep.operators.measures import Measured
-from keepstep.operators.shaping import align_by_name
 from keepstep.operators.versions import contested_groups, last_overwrites, outdated
 from keepstep.sinks.change import Batch, Change
 from keepstep.sinks.table import Partition
@@ -81,9 +79,7 @@ def compact(change: Change, group: Sequence[str], order: str) -> None:
 
 def delete_keys(change: Change, rows: DataFrame, keys: Sequence[str]) -> None:
     """Remove the keys of ``rows`` from whichever partitions hold them, and add nothing."""
-    names = all_quoted(keys)
-    typed = align_by_name(rows.select(*names), change.table.read().select(*names).schema)
-    _remove_keys(change, change.stage(typed), keys)
+    _remove_keys(change, change.stage(change.table.align_keys(rows, keys)), keys)
 
 
 def insert_missing(change: Change, batch: Batch, keys: Sequence[str]) -> None:

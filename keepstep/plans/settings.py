@@ -68,6 +68,7 @@ class LoadSettings:
     keep_latest_by: tuple[str, ...] = ()
     deduplicate_batch: bool = False
     match_by_position: bool = False
+    add_new_columns: bool = False
 
     storage_format: str = "orc"
     target_location: str | None = None
@@ -93,6 +94,8 @@ class LoadSettings:
             _require(self.version_group, "primary_key", "keeping the latest rows needs a key to group by")
         if self.deduplicate_batch:
             _require(self.primary_key and self.update_column, "deduplicate_batch", "it needs key and update column")
+        if self.add_new_columns:
+            _require(not self.match_by_position, "add_new_columns", "new columns can only be told by their names")
         _require(not self.cast_query or ends_in_from(self.cast_query), "cast_query", "it must end in 'from'")
         _require(is_catalog_name(self.storage_format), "storage_format", "it must name a format such as orc")
         if self.staging_database:
@@ -139,7 +142,7 @@ _PLAIN_SETTINGS = (
     "staging_database",
 )
 _NAME_LISTS = ("primary_key", "keep_latest_by")
-_SWITCHES = ("strict_reference", "deduplicate_batch", "match_by_position")
+_SWITCHES = ("strict_reference", "deduplicate_batch", "match_by_position", "add_new_columns")
 _DATABASE_SETTINGS = ("jdbc_url", "jdbc_user", "jdbc_password", "jdbc_driver_class", "jdbc_jar")
 
 # Every name that ``from_text`` knows. ``update_column_type`` is only a note: the type comes from the source.

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepstep.bounded import collect_at_most, local_frame
 from keepstep.functions.names import column
 from keepstep.functions.rules import Rule
 from keepstep.operators.matching import flag_keys_in, with_keys_in
@@ -18,8 +19,8 @@ from keepstep.plans.load import Load
 from keepstep.plans.settings import SettingsError
 from keepstep.session import pinned
 from keepstep.sinks.change import Change
-from keepstep.sinks.table import Table
-from keepstep.sources.extract import Increment, Source
+from keepstep.sinks.table import MAX_PARTITIONS, Table
+from keepstep.sources.extract import Increment
 from keepstep.sources.reference_file import write_reference
 
 _ONE_DAY = timedelta(days=1)
@@ -49,6 +50,8 @@ def repair_drift(table: Table, wanted: DataFrame, staging_database: str | None =
     Returns one row for each of them: the partition, ``rows_before``, ``rows_after`` and the ``effect``,
     which is ``created``, ``emptied`` or ``rewritten``.
     """
+    if not table.partition_column:
+        raise SettingsError("partition_column", f"{table.name} has no partitions to compare; replace it instead")
     with Change(table, staging_database) as change:
         drifted = pinned(drifted_partitions(table.align(wanted), table.read(), table.partition_column))
         modes.reload_partitions(change, wanted, table.partitions_of(drifted))
@@ -62,13 +65,28 @@ def repair_drift(table: Table, wanted: DataFrame, staging_database: str | None =
     )
 
 
-def purge_deleted(
-    table: Table, source: Source, keys: Sequence[str], staging_database: str | None = None
-) -> None:
-    """Remove the rows whose key ``source`` no longer has. Only its key columns are extracted, once."""
+def purge_deleted(table: Table, source: DataFrame, keys: Sequence[str], staging_database: str | None = None) -> None:
+    """Remove the rows whose key ``source`` no longer has. Only its key columns are read, once."""
     with Change(table, staging_database) as change:
-        present = change.stage(source.extract(", ".join(keys)))
-        modes.delete_keys(change, deleted_keys(present.rows, table.read(), keys), keys)
+        present = change.stage(table.align_keys(source, keys))
+        modes.delete_keys(change, deleted_keys(present, table.read(), keys), keys)
+
+
+def merge_small_files(table: Table, small_bytes: int = 1 << 20, staging_database: str | None = None) -> DataFrame:
+    """Rewrite the partitions that have several files below ``small_bytes``, as frequent appends leave them.
+
+    No row changes. Returns one row for each of them: the ``partition``, ``files_before`` and ``files_after``.
+    """
+    with Change(table, staging_database) as change:
+        counts = table.files().groupBy("partition").agg(
+            F.count("*").alias("files"), F.count_if(F.col("file_size") < small_bytes).alias("small")
+        )
+        scattered = counts.where(F.col("small") > 1).drop("small")
+        before = dict(collect_at_most(scattered, MAX_PARTITIONS, f"partitions in {table.name}"))
+        modes.reload_partitions(change, table.read_partitions(before), before)
+    after = table.files(before).groupBy("partition").agg(F.count("*").alias("files_after"))
+    report = [(name, before[name], files) for name, files in after.collect()]
+    return local_frame(table.spark, report, "partition string, files_before bigint, files_after bigint")
 
 
 def snapshot_affected(table: Table, batch: DataFrame, keys: Sequence[str], snapshot_table: str) -> DataFrame:
@@ -101,6 +119,16 @@ def rebuild_reference(rows: DataFrame, update_value: Column, rule: Rule, path: s
         write_reference(rows.sparkSession, path, value)
 
 
+def restore_reference(load: Load) -> None:
+    """Write the reference file of an incremental load anew, from the update values that its target holds."""
+    settings = load.settings
+    if settings.mode.overwrites:
+        raise SettingsError("reference", "a full load has no reference value")
+    load.resume()
+    update_value = column(settings.update_column)
+    rebuild_reference(load.target().read(), update_value, settings.selection_rule, settings.reference_file)
+
+
 def _spans(update_column: str, days: set[date]) -> Iterator[Increment]:
     """One increment for each unbroken run of days, so that the source sees plain range conditions."""
     firsts = sorted(day for day in days if day - _ONE_DAY not in days)

@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import re
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keepstep.bounded import collect_at_most, evaluate
 from keepstep.functions.names import all_quoted, quoted
@@ -53,6 +53,10 @@ def _checked(name: str) -> str:
     return name
 
 
+def _declared(fields: Iterable[StructField]) -> str:
+    return "(" + ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields) + ")"
+
+
 class Table:
     """Reads and single write statements. Use a ``Change`` for writes that must survive a stop."""
 
@@ -82,8 +86,7 @@ class Table:
 
         Partition folders that are there already stay unknown to the catalog until ``repair``.
         """
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        statement = f"CREATE TABLE IF NOT EXISTS {_checked(name)} ({columns}) USING {_checked(storage_format)}"
+        statement = f"CREATE TABLE IF NOT EXISTS {_checked(name)} {_declared(schema)} USING {_checked(storage_format)}"
         if partition_column:
             statement += f" PARTITIONED BY ({quoted(partition_column)})"
         if location:
@@ -91,6 +94,15 @@ class Table:
         spark.sql(statement, {"location": location})
         return cls(spark, name)
 
+    def with_columns_of(self, schema: StructType) -> Table:
+        """This table, given the columns of ``schema`` that it lacks. Stored rows read as null in them."""
+        present = {name.lower() for name in self.schema.names}
+        new = [field for field in schema if field.name.lower() not in present]
+        if not new:
+            return self
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS {_declared(new)}")
+        return Table(self.spark, self.name)
+
     def read(self) -> DataFrame:
         """All rows. The partition column comes last."""
         return self.spark.table(self.name)
@@ -103,6 +115,12 @@ class Table:
         """The rows that ``append`` has written to ``partitions`` under ``file_prefix``."""
         return self.read_partitions(partitions).where(F.col("_metadata.file_name").startswith(file_prefix))
 
+    def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The ``partition``, ``file_name`` and ``file_size`` of each data file. No stored column is decoded."""
+        rows = self.read() if partitions is None else self.read_partitions(partitions)
+        described = f"{self._partition_name} AS partition", "_metadata.file_name", "_metadata.file_size"
+        return rows.selectExpr(*described).distinct()
+
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a stored or aligned row belongs to one of ``partitions``. It is never null."""
         # One SQL text instead of a call to the JVM per value; in hex, no value needs escaping.
@@ -130,6 +148,11 @@ class Table:
         aligned = align_by_name(rows, self.schema)
         return with_partition_values(aligned, self.partition_column) if self.partition_column else aligned
 
+    def align_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Only the ``keys`` of ``rows``, in the types that they have in this table."""
+        names = all_quoted(keys)
+        return align_by_name(rows.select(*names), self.read().select(*names).schema)
+
     def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
         """Add ``rows`` in new files whose names start with ``file_prefix``. Existing files stay as they are."""
         self._insert(rows, overwrite=False, file_prefix=file_prefix)

@@ -2,10 +2,13 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 
+from keepstep import FrameSource, Load, LoadSettings, Mode, Rule
 from keepstep.bounded import local_frame
 from keepstep.jobs.tables import SCHEMAS, table_path
 from keepstep.session import new_id
@@ -86,3 +89,36 @@ def assert_equals_sql(frame, sql, data_dir):
     assert [column[:2] for column in fetch("DESCRIBE actual")] == [column[:2] for column in fetch("DESCRIBE expected")]
     assert fetch("FROM actual EXCEPT ALL FROM expected") == []
     assert fetch("FROM expected EXCEPT ALL FROM actual") == []
+
+
+EVENTS = "id int, changed timestamp_ntz, note string"
+STORED_EVENTS = f"{EVENTS}, day string"
+
+
+def march(day, hour=12):
+    return datetime(2024, 3, day, hour)
+
+
+def with_days(events):
+    """Rows of ``EVENTS`` as the load of ``event_settings`` stores them."""
+    return [(*row, row[1] and row[1].date().isoformat()) for row in events]
+
+
+def event_settings(space, reference="2024-03-01 12:00:00", **differences):
+    """A keyed, incremental load of ``EVENTS`` into day partitions."""
+    settings = LoadSettings(
+        source_table="events",
+        cast_query="select *, string(date(changed)) as day from",
+        update_column="changed",
+        selection_rule=Rule.TIMESTAMP,
+        reference_file=space.reference_file(reference),
+        mode=Mode.UPSERT,
+        primary_key=("id",),
+        partition_column="day",
+        target_table=f"{space.database}.events",
+    )
+    return replace(settings, **differences)
+
+
+def event_load(space, settings, events):
+    return Load(space.spark, settings, FrameSource(local_frame(space.spark, events, EVENTS)))
