@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from keepstep.bounded import collect_at_most
-from keepstep.plans import upkeep
+from keepstep.plans import dry_run, upkeep
 from keepstep.plans.load import Load
 from keepstep.plans.many import run_loads
 from keepstep.plans.repeated import catch_up
@@ -57,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("paths", nargs="*", metavar="SETTINGS_FILE", help="a properties file with one load")
     action = parser.add_argument_group("instead of the regular run").add_mutually_exclusive_group().add_argument
     action("--preview", type=int, metavar="ROWS", help="print the first pending rows and write nothing")
+    action("--plan", action="store_true", help="print what the upsert would do to each partition and write nothing")
+    action("--compare", action="store_true", help="print each partition's counts in source and target")
     action("--catch-up", type=float, metavar="DAYS", help="load a backlog in slices of so many days")
     action("--backfill", type=_days, metavar="DAY,...", help="reload these yyyy-MM-dd partitions")
     action("--repair-drift", action="store_true", help="replace the partitions that differ from the source")
@@ -83,11 +85,14 @@ def _act(load: Load, action: str, value: object) -> DataFrame | None:
     match action:
         case "preview":
             return load.preview(value)
+        case "plan":
+            return dry_run.plan_upsert(load)
+        case "compare":
+            return dry_run.compare_with_source(load)
         case "catch_up":
             return catch_up(load, timedelta(days=value))
         case "repair_drift":
-            table = load.target()
-            return upkeep.repair_drift(table, load.named_for(table, load.batch(None)), settings.staging_database)
+            return upkeep.repair_drift(load.target(), load.wanted(), settings.staging_database)
         case "merge_files":
             return upkeep.merge_small_files(load.target(), staging_database=settings.staging_database)
         case "backfill":

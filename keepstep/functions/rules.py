@@ -59,11 +59,17 @@ class Rule(StrEnum):
         """The exclusive bound for the text of a reference value.
 
         A malformed number counts as zero, which reloads nearly everything; a malformed time gives null.
-        The month is that of the day before, so a run on the first reads the whole past month again.
         """
         value = self.parse(reference)
         if self.is_numeric:
             return F.when(reference.isNotNull(), F.coalesce(value, F.lit(0)))
+        return self.step_back(value)
+
+    def step_back(self, value: Column) -> Column:
+        """The exclusive bound for a typed reference value.
+
+        The month is that of the day before, so a run on the first reads the whole past month again.
+        """
         if not self.overlaps:
             return value
         start = value.cast("date")

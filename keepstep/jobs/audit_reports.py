@@ -1,4 +1,4 @@
-"""Reports on the audit trail and its warehouse copy. None of them writes anything."""
+"""Reports on the audit trail and its warehouse copy. None of them changes a table."""
 
 from __future__ import annotations
 
@@ -44,6 +44,12 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.missed_rows(times, target, KEY, "created", LAST_LOAD)
 
 
+def late_commit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per writing application, how many entries it committed so late that each time rule could miss them."""
+    entries = read_table(spark, data_dir, "audit_source")
+    return reconcile.rows_at_risk(entries, "created", "committed_at", ["audit_created_by_module"])
+
+
 def approx_partition_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored day, its rows against its estimated distinct ids: a cheap check for double loads."""
     return estimates.partition_key_counts(read_table(spark, data_dir, "audit_target"), KEY, "datestamp")

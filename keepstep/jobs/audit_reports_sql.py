@@ -62,3 +62,13 @@ FROM audit_source s
 WHERE (created IS NULL OR created <= TIMESTAMP '2024-03-01 09:30:00.25')
     AND NOT EXISTS (SELECT 1 FROM audit_target t WHERE t.audit_id = s.audit_id)
 """
+
+ENTRIES_AT_RISK = """
+SELECT audit_created_by_module, count(*) AS row_count,
+    count(*) - count(*) FILTER (created > committed_at) AS at_risk_timestamp,
+    count(*) - count(*) FILTER (created + INTERVAL 1 SECOND > committed_at::DATE) AS at_risk_day,
+    count(*) - count(*) FILTER (created + INTERVAL 1 SECOND > date_trunc('month', committed_at::DATE - 1))
+        AS at_risk_month,
+    max(committed_at::DATE - created::DATE)::INT AS longest_delay_days
+FROM audit_source GROUP BY audit_created_by_module
+"""

@@ -13,6 +13,7 @@ from keepstep.jobs.workspace import Workspace
 from keepstep.plans.dry_run import check_settings, pending_rows
 from keepstep.plans.many import OUTCOME_COLUMNS, run_loads
 from keepstep.plans.upkeep import rebuild_reference
+from keepstep.session import tuned_session
 from keepstep.sources import small_files
 from keepstep.sources.extract import FrameSource
 from keepstep.sources.reference_file import read_reference
@@ -78,7 +79,7 @@ def sync_all_configured_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads that name the same target change the same table, one after another. Each gets its own copy
     of its reference file: a shared one would make a load skip whatever the load before it took.
     """
-    space = Workspace(spark, data_dir)
+    space = Workspace(tuned_session(spark), data_dir)
     for name, layout in WAREHOUSE.items():
         space.store(_in_one_database(name), space.read(name.partition(".")[2]), *layout)
 
@@ -92,7 +93,7 @@ def sync_all_configured_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         target = row.target_table and f"{space.database}.{_in_one_database(row.target_table)}"
         texts[row.load_name] = row.asDict() | {"reference_file": reference_file, "target_table": target}
 
-    outcomes = run_loads(spark, texts, lambda _, settings: FrameSource(space.read(settings.source_table)))
+    outcomes = run_loads(space.spark, texts, lambda _, settings: FrameSource(space.read(settings.source_table)))
     return local_frame(spark, outcomes, OUTCOME_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from keepstep.operators.versions import keep_latest, last_deliveries
 from keepstep.plans import modes
 from keepstep.plans.load import Load
 from keepstep.plans.settings import LoadSettings, Mode
-from keepstep.plans.upkeep import snapshot_affected
+from keepstep.plans.upkeep import merge_small_files, snapshot_affected
 from keepstep.sinks.change import Change
 from keepstep.sinks.table import create_database
 from keepstep.sources.extract import FrameSource
@@ -58,6 +58,15 @@ def append_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def append_then_merge_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all landed rows to their days, merge the small files that this leaves, and return the target."""
+    target = Workspace(spark, data_dir).target("vip_target", "datestamp")
+    with Change(target) as change:
+        modes.append(change, read_batches(spark, data_dir).drop("batch_no"))
+    merge_small_files(target)
+    return target.read()
+
+
 def overwrite_batch_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the days for which rows have landed, without matching any ids, and return the target."""
     target = Workspace(spark, data_dir).target("vip_target", "datestamp")

@@ -17,6 +17,8 @@ UPSERTED_WITH_LATEST_ROWS = upserted(latest(LANDED_ROWS))
 
 TARGET_WITH_LANDED_ROWS = f"SELECT * FROM vip_target UNION ALL {LANDED_ROWS}"
 
+DAYS_WITH_LANDED_ROWS = f"{STORED_TARGET} UNION ALL {LANDED_ROWS}"
+
 DAYS_OVERWRITTEN_BY_BATCHES = f"""
 WITH batch AS ({LANDED_ROWS})
 SELECT * FROM ({STORED_TARGET}) t

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from keepstep.jobs.member_loads import KEY
 from keepstep.jobs.tables import read_table
 from keepstep.jobs.workspace import Workspace
-from keepstep.operators.checks import post_load_checks
 from keepstep.plans import modes
+from keepstep.plans.load import check_loaded
 from keepstep.plans.text_load import load_lines
 from keepstep.sinks.change import Change
 from keepstep.sinks.table import Table
 from keepstep.sources.delimited import LineFormat, read_lines
 
-log = logging.getLogger(__name__)
-
 MEMBER_LINES = LineFormat(
     fields=("usrname", "id", "brand", "viplevel", "vipstartdate", "vipstatus", "datestamp"),
     number_fields=("id",),
@@ -42,7 +38,4 @@ def upsert_and_check(members: Table, batch: DataFrame) -> Row:
     """Upsert ``batch``, then log and return whether all its rows are found and whether ids are unique."""
     with Change(members) as change:
         modes.upsert(change, batch, KEY)
-    report = post_load_checks(members.read(), batch, KEY, "vipstartdate").first()
-    level = logging.INFO if report.batch_found and report.keys_unique else logging.WARNING
-    log.log(level, "checks of %s: %s", members.name, report.asDict())
-    return report
+    return check_loaded(members, batch, KEY, "vipstartdate")

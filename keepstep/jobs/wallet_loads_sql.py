@@ -1,16 +1,25 @@
 """What the wallet loads return, in DuckDB SQL."""
 
 
-def _upserted(condition: str) -> str:
+def _upserted(condition: str, columns: str = "* EXCLUDE (turnover)") -> str:
     return f"""
-    WITH batch AS (SELECT * EXCLUDE (turnover) FROM wallet_source WHERE {condition})
+    WITH batch AS (SELECT {columns} FROM wallet_source WHERE {condition})
     SELECT * FROM wallet_target t
     WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.id = t.id AND b.currency = t.currency)
-    UNION ALL SELECT * FROM batch
+    UNION ALL BY NAME SELECT * FROM batch
+    """
+
+
+def _losses(name: str, target_type: str) -> str:
+    return f"""
+    SELECT '{name}' AS column_name, '{target_type}' AS target_type, count(given) AS filled_rows,
+        count(given) - count(stored) AS refused_rows, count(*) FILTER (stored <> given) AS altered_rows
+    FROM (SELECT {name} AS given, try_cast(round({name}, 2) AS {target_type}) AS stored FROM wallet_source)
     """
 
 
 UPSERTED_BY_COUNTER = _upserted("change_no > 800000000")
+UPSERTED_WITH_TURNOVER = _upserted("change_no > 800000000", "*")
 UPSERTED_BY_LATER_COUNTER = _upserted("change_no > 850000000")
 UPSERTED_BY_CHANGE_TIME = _upserted("change_epoch > 1709285400.25")
 
@@ -35,3 +44,8 @@ FROM (
 )
 GROUP BY book_month HAVING bool_or(hit)
 """
+
+LOSSES_PER_COLUMN = f"""
+{_losses("id", "int")} UNION ALL {_losses("balance", "decimal(9,2)")}
+UNION ALL {_losses("change_no", "int")} UNION ALL {_losses("turnover", "decimal(18,2)")}
+"""

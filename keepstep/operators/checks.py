@@ -1,4 +1,4 @@
-"""Checks of a loaded table. They report what they find and never raise."""
+"""Checks before and after a load. They report what they find and never raise."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keepstep.functions.names import all_quoted, column
 from keepstep.functions.partitions import partition_value
-from keepstep.operators.matching import has_key
+from keepstep.operators.matching import has_key, with_keys_in
+from keepstep.operators.measures import shortlist
 
 
 def post_load_checks(loaded: DataFrame, batch: DataFrame, keys: Sequence[str], update: str) -> DataFrame:
@@ -53,11 +55,13 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], partition: str, update:
     """One row per key that comes more than once, with what tells copies from versions.
 
     Columns: the key, ``row_count``, ``distinct_rows``, ``partition_count``, the ``newest`` update value
-    and the number of ``newest_rows`` that have it.
+    and the number of ``newest_rows`` that have it. The repeated keys are found first, from the key
+    columns alone, so that only their rows are compared in full.
     """
     key_names = all_quoted(keys)
-    keyed = rows.where(has_key(keys))
-    variants = keyed.groupBy(*all_quoted(rows.columns)).agg(F.count("*").alias("_copies"))
+    counts = rows.where(has_key(keys)).groupBy(*key_names).agg(F.count("*").alias("_rows"))
+    concerned = with_keys_in(rows, shortlist(counts.where(F.col("_rows") > 1).drop("_rows")), keys)
+    variants = concerned.groupBy(*all_quoted(rows.columns)).agg(F.count("*").alias("_copies"))
     versions = variants.groupBy(*key_names, column(update).alias("_update")).agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
     )
@@ -68,14 +72,35 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], partition: str, update:
         F.zeroifnull(F.max_by("_rows", "_update")).alias("newest_rows"),
     )
     # The struct makes the null partition count as one.
-    spread = keyed.groupBy(*key_names).agg(
+    spread = concerned.groupBy(*key_names).agg(
         F.count_distinct(F.struct(partition_value(rows, partition))).alias("partition_count")
     )
-    return (
-        repeated.where(F.col("row_count") > 1)
-        .join(spread, list(keys))
-        .select(*key_names, "row_count", "distinct_rows", "partition_count", "newest", "newest_rows")
-    )
+    figures = "row_count", "distinct_rows", "partition_count", "newest", "newest_rows"
+    return repeated.join(spread, list(keys)).select(*key_names, *figures)
+
+
+def cast_losses(rows: DataFrame, schema: StructType) -> DataFrame:
+    """One row per column of ``schema``: what storing ``rows`` in its type would cost. It takes one scan.
+
+    Columns: ``column_name``, ``target_type``, the ``filled_rows`` that have a value, the ``refused_rows``
+    whose value is malformed or too large for the type, and the ``altered_rows`` whose value would be
+    stored but not read back the same, as after rounding.
+    """
+    figures = []
+    for field in schema:
+        value = column(field.name)
+        stored = value.try_cast(field.dataType)
+        read_back = stored.try_cast(rows.select(value).schema[0].dataType)
+        figures.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("target_type"),
+                F.count(value).alias("filled_rows"),
+                (F.count(value) - F.count(stored)).alias("refused_rows"),
+                F.count_if(stored.isNotNull() & ~value.eqNullSafe(read_back)).alias("altered_rows"),
+            )
+        )
+    return rows.agg(F.array(*figures).alias("_columns")).select(F.inline("_columns"))
 
 
 def _total(name: str) -> Column:

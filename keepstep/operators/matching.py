@@ -25,14 +25,17 @@ _KEY = "_matched_key"
 
 @dataclass(frozen=True)
 class Match:
-    """Picks the rows that meet ``condition`` with some row of ``lookup``.
+    """Picks the rows whose ``columns`` meet ``condition`` with some row of ``lookup``.
 
-    ``within`` is a plain filter that all of them pass, so that a scan can skip files.
+    ``within`` is a plain filter that all of them pass, so that a scan can skip files. If the lookup
+    ``is_broadcast``, the rows stay in the tasks that read them.
     """
 
+    columns: Sequence[str]
     lookup: DataFrame
     condition: list[Column]
     within: Column
+    is_broadcast: bool
 
     def picked(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that match."""
@@ -50,12 +53,12 @@ def has_key(keys: Sequence[str]) -> Column:
 
 def by_keys(others: DataFrame | Measured, keys: Sequence[str], null_safe: Sequence[str] = ()) -> Match:
     """Matches the rows whose key occurs in ``others``."""
-    condition = _same_key(keys, null_safe)
+    columns, condition = [*keys, *null_safe], _same_key(keys, null_safe)
     if not isinstance(others, Measured):
-        return Match(_packed_keys(others, keys, null_safe).distinct(), condition, F.lit(True))
-    packed = _packed_keys(others.rows, keys, null_safe)
-    small = others.fits_broadcast([*keys, *null_safe])
-    return Match(F.broadcast(packed) if small else packed.distinct().hint("merge"), condition, others.may_hold(keys))
+        return Match(columns, _packed_keys(others, keys, null_safe).distinct(), condition, F.lit(True), False)
+    packed, small = _packed_keys(others.rows, keys, null_safe), others.fits_broadcast(columns)
+    lookup = F.broadcast(packed) if small else packed.distinct().hint("merge")
+    return Match(columns, lookup, condition, others.may_hold(keys), small)
 
 
 def with_keys_in(
@@ -92,7 +95,7 @@ def not_yet_in(batch: Measured, table: DataFrame, keys: Sequence[str], null_safe
 
 
 def flag_keys_in(
-    rows: DataFrame, others: DataFrame | Measured, keys: Sequence[str], flag: str, null_safe: Sequence[str] = ()
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
     """All ``rows``, plus the column ``flag``: whether their key occurs in ``others``. It is never null."""
     match = by_keys(others, keys, null_safe)

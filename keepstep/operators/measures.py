@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from keepstep.functions.names import column, quoted
+from keepstep.session import bytes_setting, pinned
 
+# ``spark.sql.autoBroadcastJoinThreshold`` can raise this limit, or switch broadcasts off.
 MAX_BROADCAST_BYTES = 32 << 20
 
 # What a row takes in memory apart from its values, and what a value takes apart from its text.
@@ -49,8 +51,8 @@ class Measured:
         """Whether the named columns are small enough to send to every executor, and the session allows that."""
         text = sum(self.figures.get(f"bytes of {name.lower()}") or 0 for name in names)
         size = self.row_count * (_ROW_BYTES + _VALUE_BYTES * len(names)) + text
-        switched_off = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return size <= MAX_BROADCAST_BYTES and not switched_off
+        allowed = bytes_setting(self.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        return allowed >= 0 and size <= max(allowed, MAX_BROADCAST_BYTES)
 
 
 def measures(rows: DataFrame) -> list[Column]:
@@ -68,3 +70,8 @@ def measures(rows: DataFrame) -> list[Column]:
 def measure(rows: DataFrame) -> Measured:
     """Measure ``rows`` without copying them. They must not be able to change, like the files of a micro-batch."""
     return Measured(rows, rows.agg(*measures(rows)).first().asDict())
+
+
+def shortlist(rows: DataFrame) -> Measured:
+    """Compute and measure ``rows`` now, so that a second pass can fetch just the stored rows that they name."""
+    return measure(pinned(rows))

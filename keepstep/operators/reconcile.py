@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from keepstep.functions.names import all_quoted, column
 from keepstep.functions.partitions import with_partition_values
 from keepstep.functions.rules import Rule
-from keepstep.operators.matching import has_key, without_keys_in
-from keepstep.operators.measures import Measured
+from keepstep.operators.matching import has_key, with_keys_in, without_keys_in
+from keepstep.operators.measures import Measured, measure
+from keepstep.session import pinned
 
 _IN_SOURCE = "_in_source"
 
@@ -26,38 +27,29 @@ def compare_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     ``keys`` must be a true primary key of ``source``; the target may repeat it or lack it.
     ``verdict`` is the first that applies of ``missing`` (only in the source), ``extra`` (only in the
     target), ``changed`` and ``repeated``. ``changed_columns`` lists where the target rows of a changed
-    key differ from the source row. Values are compared exactly, with null equal to null.
+    key differ from the source row. Null equals null.
+
+    A first pass shuffles only keys and 64-bit row hashes. Whole rows are then compared for just the
+    keys whose hashes differ, unless these are too many to broadcast.
     """
+    key_names, in_source = all_quoted(keys), F.col(_IN_SOURCE)
     values = sorted(name for name in source.columns if name in target.columns and name not in keys)
-    flags = {name: f"_differs_{number}" for number, name in enumerate(values)}
-    originals = source.select(*all_quoted(keys), *(column(name).alias(flag) for name, flag in flags.items()))
-    compared = target.join(originals, list(keys), "left").select(
-        *all_quoted(keys),
-        F.lit(False).alias(_IN_SOURCE),
-        *((~column(name).eqNullSafe(F.col(flag))).alias(flag) for name, flag in flags.items()),
-    )
-    source_keys = source.select(*all_quoted(keys), F.lit(True).alias(_IN_SOURCE))
-    per_key = (
-        compared.unionByName(source_keys, allowMissingColumns=True)
-        .groupBy(*all_quoted(keys))
-        .agg(
-            F.bool_or(_IN_SOURCE).alias(_IN_SOURCE),
-            F.count_if(~F.col(_IN_SOURCE)).alias("target_rows"),
-            F.concat_ws(",", *(F.when(F.bool_or(flag), name) for name, flag in flags.items())).alias("_changed"),
-        )
-    )
+    hashed = _stacked(source, target, [*keys, *values]).withColumn("_hash", _row_hash(values))
+    stored = F.count_if(~in_source)
     verdict = (
-        F.when(F.col("target_rows") == 0, "missing")
-        .when(~F.col(_IN_SOURCE), "extra")
-        .when(F.col("_changed") != "", "changed")
-        .when(F.col("target_rows") > 1, "repeated")
+        F.when(stored == 0, "missing")
+        .when(~F.bool_or(in_source), "extra")
+        .when(F.min("_hash") < F.max("_hash"), "changed")
+        .when(stored > 1, "repeated")
     )
-    return per_key.select(
-        *all_quoted(keys),
-        verdict.alias("verdict"),
-        "target_rows",
-        F.when(verdict == "changed", F.col("_changed")).alias("changed_columns"),
-    ).where(F.col("verdict").isNotNull())
+    per_key = hashed.groupBy(*key_names).agg(verdict.alias("verdict"), stored.alias("target_rows"))
+    verdicts = pinned(per_key.where(F.col("verdict").isNotNull()))
+
+    changed = measure(verdicts.where(F.col("verdict") == "changed").select(*key_names))
+    if changed.fits_broadcast(keys):
+        source, target = with_keys_in(source, changed, keys), with_keys_in(target, changed, keys)
+    others = verdicts.where(F.col("verdict") != "changed")
+    return _changes(source, target, keys, values).unionByName(others, allowMissingColumns=True)
 
 
 def compare_partition_counts(
@@ -93,9 +85,7 @@ def drifted_partitions(source: DataFrame, target: DataFrame, partition: str) ->
     """
     both = with_partition_values(_stacked(source, target, target.columns), partition)
     in_source = F.col(_IN_SOURCE)
-    # The hash skips nulls, so it is also told which values are null.
-    content = [part for name in target.columns for part in (column(name), column(name).isNull())]
-    hashes = [F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in (1, 2)]
+    hashes = [_row_hash(target.columns, seed).cast("decimal(20,0)") for seed in (1, 2)]
     first, second = (F.sum(F.when(in_source, value).otherwise(-value)) for value in hashes)
     sums = both.groupBy(column(partition)).agg(
         F.count_if(in_source).alias("source_rows"),
@@ -121,11 +111,49 @@ def missed_rows(
     return without_keys_in(overlooked, target, keys).withColumn("recovered_by", remedy)
 
 
+def rows_at_risk(source: DataFrame, update: str, committed: str, group: Sequence[str] = ()) -> DataFrame:
+    """Per ``group``, how many rows each time rule could miss, to choose a rule before any row is lost.
+
+    At worst, a run just before a row's ``committed`` time moves the reference value up to that time.
+    Columns: the group, ``row_count``, ``at_risk_timestamp``, ``at_risk_day``, ``at_risk_month`` and
+    ``longest_delay_days``, in calendar days. No rule ever fetches a row without an update value.
+    """
+    changed, visible = column(update), column(committed)
+    at_risk = (
+        F.count_if(changed.isNull() | (changed <= rule.step_back(visible))).alias(f"at_risk_{rule}")
+        for rule in Rule
+        if rule.is_time
+    )
+    delay = F.date_diff(visible.cast("date"), changed.cast("date"))
+    return source.groupBy(*all_quoted(group)).agg(
+        F.count("*").alias("row_count"), *at_risk, F.max(delay).alias("longest_delay_days")
+    )
+
+
 def deleted_keys(source: DataFrame | Measured, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``target`` that ``source`` no longer has. Keys with a null part can't be judged."""
     return without_keys_in(target.select(*all_quoted(keys)).where(has_key(keys)), source, keys)
 
 
+def _changes(source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The rows of ``compare_rows`` whose verdict is ``changed``, found by comparing the values themselves."""
+    originals = source.select(*all_quoted(keys), F.struct(*all_quoted(values)).alias("_original"))
+    differing = (F.when(F.bool_or(~column(name).eqNullSafe(F.col("_original")[name])), name) for name in values)
+    # Grouping by a struct leaves Spark free to split a hot key in the join before it.
+    return (
+        target.join(originals.hint("merge"), list(keys))
+        .groupBy(F.struct(*all_quoted(keys)).alias("_key"))
+        .agg(F.count("*").alias("target_rows"), F.concat_ws(",", *differing).alias("changed_columns"))
+        .where(F.col("changed_columns") != "")
+        .select("_key.*", F.lit("changed").alias("verdict"), "target_rows", "changed_columns")
+    )
+
+
+def _row_hash(names: Sequence[str], seed: int = 1) -> Column:
+    # The hash skips nulls, so it is also told which values are null.
+    return F.xxhash64(F.lit(seed), *(part for name in names for part in (column(name).isNull(), column(name))))
+
+
 def _stacked(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
     columns = all_quoted(dict.fromkeys(names))
     return source.select(*columns, F.lit(True).alias(_IN_SOURCE)).unionByName(

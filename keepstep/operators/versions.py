@@ -42,9 +42,9 @@ def outdated(contested: Measured, group: Sequence[str], order: str) -> Match:
     """
     same_group = [column(name).eqNullSafe(F.col(f"_group_{number}")) for number, name in enumerate(group)]
     older = column(order).isNull() | (column(order) < F.col("_newest"))
-    groups = contested.rows
-    lookup = F.broadcast(groups) if contested.fits_broadcast(groups.columns) else groups.hint("merge")
-    return Match(lookup, [*same_group, older], F.lit(True))
+    small = contested.fits_broadcast(contested.rows.columns)
+    lookup = F.broadcast(contested.rows) if small else contested.rows.hint("merge")
+    return Match([*group, order], lookup, [*same_group, older], F.lit(True), small)
 
 
 def upserted(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking over a whole table of configured loads without running any.
+"""Looking at what loads would do without running them: one in detail, or a whole table of them.
 
 ``loads`` has one row per load: its ``load_name`` and its settings as text columns.
 ``reference_files`` has one row per file: its ``file_path`` and its whole ``file_text``.
@@ -14,13 +14,37 @@ from pyspark.sql import functions as F
 from keepstep.bounded import collect_at_most
 from keepstep.functions.rules import Rule
 from keepstep.functions.text import first_line, is_absent
+from keepstep.operators.impact import partition_plan
 from keepstep.operators.ranges import count_above
-from keepstep.plans.settings import Mode
+from keepstep.operators.reconcile import compare_partition_counts
+from keepstep.plans.load import Load
+from keepstep.plans.settings import Mode, SettingsError
+from keepstep.sinks.table import Table
 
 # Bounds become literals of one query. Loads are set up by hand, so there are far fewer than this.
 MAX_BOUNDS = 10_000
 
 
+def plan_upsert(load: Load) -> DataFrame:
+    """Per partition, the rows that the next run of a keyed upsert would remove and add, and the ``effect``."""
+    settings = load.settings
+    if settings.mode is not Mode.UPSERT or not settings.primary_key:
+        raise SettingsError("flag", "only an upsert with a key can be planned")
+    table = load.target()
+    batch = table.align(load.named_for(table, load.batch(load.increment())))
+    return partition_plan(table.read(), batch, settings.primary_key, _partition_column(table))
+
+
+def compare_with_source(load: Load) -> DataFrame:
+    """Per partition, the row counts and newest update values of source and target, and whether they agree."""
+    settings = load.settings
+    if not settings.primary_key or not settings.update_column:
+        raise SettingsError("primary_key", "a comparison needs key and update column")
+    table = load.target()
+    sides = table.align(load.wanted()), table.read()
+    return compare_partition_counts(*sides, settings.primary_key, _partition_column(table), settings.update_column)
+
+
 def check_settings(loads: DataFrame, reference_files: DataFrame) -> DataFrame:
     """Per ``load_name``, its ``load_mode``, or else the first ``fault`` for which it would be refused."""
     partition_flag, overwrite_flag = F.lower("partition_flag"), F.lower("overwrite_flag")
@@ -77,6 +101,12 @@ def pending_rows(
     )
 
 
+def _partition_column(table: Table) -> str:
+    if not table.partition_column:
+        raise SettingsError("partition_column", f"{table.name} isn't partitioned")
+    return table.partition_column
+
+
 def _with_reference_value(loads: DataFrame, reference_files: DataFrame) -> DataFrame:
     values = reference_files.select(
         F.col("file_path").alias("reference_file"), first_line(F.col("file_text")).alias("reference_value")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.bounded import evaluate
 from keepstep.functions.names import all_quoted
+from keepstep.operators.checks import post_load_checks
 from keepstep.operators.measures import Measured
 from keepstep.operators.shaping import cast_extract, first_rows
 from keepstep.operators.versions import keep_latest
@@ -17,7 +19,7 @@ from keepstep.plans import modes
 from keepstep.plans.settings import LoadSettings, Mode, SettingsError
 from keepstep.sinks import journal
 from keepstep.sinks.change import Change
-from keepstep.sinks.journal import JournalEntry, StepListener
+from keepstep.sinks.journal import JournalEntry, Step, StepListener
 from keepstep.sinks.table import Table, create_database
 from keepstep.sources.extract import UPDATE_VALUE, FrameSource, Increment, Source
 from keepstep.sources.jdbc import JdbcSource
@@ -28,12 +30,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a run did. ``reference`` is the value it left behind, or ``None`` for a full load."""
+    """What a run did.
+
+    ``reference`` is the value it left behind, or ``None`` for a full load. ``checks`` is the row of
+    ``post_load_checks``, if the settings asked for it.
+    """
 
     table: Table
     batch_rows: int
     reference: str | None
     change: JournalEntry
+    checks: Row | None = None
 
 
 def open_source(spark: SparkSession, settings: LoadSettings) -> Source:
@@ -45,6 +52,14 @@ def open_source(spark: SparkSession, settings: LoadSettings) -> Source:
     )
 
 
+def check_loaded(table: Table, batch: DataFrame, keys: Sequence[str], update: str) -> Row:
+    """The ``post_load_checks`` of ``batch`` in ``table``. A failed check is logged as a warning."""
+    report = post_load_checks(table.read(), batch, keys, update).first()
+    level = logging.INFO if report.batch_found and report.keys_unique else logging.WARNING
+    log.log(level, "checks of %s: %s", table.name, report.asDict())
+    return report
+
+
 class Load:
     """Runs or previews the load that ``settings`` describe. ``source`` stands in for the configured one."""
 
@@ -80,11 +95,15 @@ class Load:
         """The rows of ``increment``, or of the whole source, as they would be loaded."""
         return self._cast(self.source.extract(self.settings.select_columns, increment))
 
+    def wanted(self) -> DataFrame:
+        """What the target would hold after a full reload."""
+        return self.named_for(self.target(), self.batch(None))
+
     def source_keys(self) -> DataFrame:
         """The keys of all source rows, as they would be loaded. Spark fetches no column that they don't need."""
         if not self.settings.primary_key:
             raise SettingsError("primary_key", "the load has no key")
-        return self.named_for(self.target(), self.batch(None)).select(*all_quoted(self.settings.primary_key))
+        return self.wanted().select(*all_quoted(self.settings.primary_key))
 
     def preview(self, rows: int = 10) -> DataFrame:
         """The first pending rows by update value and key, as they would be loaded. Nothing is written."""
@@ -111,13 +130,22 @@ class Load:
             extract = extract.observe(newest, increment.rule.next_reference(F.col(UPDATE_VALUE)).alias("value"))
         batch = self._cast(extract)
 
-        table = self.open_target(batch)
-        with Change(table, settings.staging_database, on_step) as change:
-            staged = change.settle(self.named_for(table, batch))
-            self._apply(change, staged)
+        table, checks = self.open_target(batch), None
+
+        def check_while_staged(step: Step) -> None:
+            nonlocal checks
+            if step is Step.BOOKMARKED and settings.check_after_load:
+                checks = check_loaded(table, applied.rows, settings.primary_key, settings.update_column)
+            on_step(step)
+
+        with Change(table, settings.staging_database, check_while_staged) as change:
+            applied = staged = change.settle(self.named_for(table, batch))
+            if settings.deduplicate_batch:
+                applied = change.settle(keep_latest(staged.rows, settings.primary_key, settings.update_column))
+            self._apply(change, applied)
             if increment and staged.row_count and (value := newest.get["value"]) is not None:
                 change.bookmark(settings.reference_file, value)
-        return LoadResult(table, staged.row_count, self.reference(), change.committed)
+        return LoadResult(table, staged.row_count, self.reference(), change.committed, checks)
 
     def target(self) -> Table:
         """The target as it stands. It must exist."""
@@ -155,12 +183,13 @@ class Load:
     def _check_columns(self, names: list[str]) -> None:
         """Refuse settings that name columns which the target doesn't have."""
         settings = self.settings
-        needed = {"primary_key": () if settings.mode is Mode.REPLACE else settings.primary_key}
+        by_version = settings.deduplicate_batch or settings.check_after_load
+        needed = {"primary_key": settings.primary_key if by_version or settings.mode is not Mode.REPLACE else ()}
         if settings.mode.is_partitioned:
             needed["partition_column"] = (settings.partition_column,)
         if settings.mode is Mode.KEEP_LATEST:
             needed["keep_latest_by"] = settings.version_group
-        if settings.mode is Mode.KEEP_LATEST or settings.deduplicate_batch:
+        if settings.mode is Mode.KEEP_LATEST or by_version:
             needed["update_column"] = (settings.update_column,)
         present = {name.lower() for name in names}
         for setting, columns in needed.items():
@@ -169,8 +198,6 @@ class Load:
 
     def _apply(self, change: Change, batch: Measured) -> None:
         settings, keys = self.settings, self.settings.primary_key
-        if settings.deduplicate_batch:
-            batch = change.settle(keep_latest(batch.rows, keys, settings.update_column))
         match settings.mode:
             case Mode.UPSERT:
                 modes.upsert(change, batch, keys)

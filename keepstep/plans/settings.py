@@ -69,6 +69,7 @@ class LoadSettings:
     deduplicate_batch: bool = False
     match_by_position: bool = False
     add_new_columns: bool = False
+    check_after_load: bool = False
 
     storage_format: str = "orc"
     target_location: str | None = None
@@ -92,8 +93,9 @@ class LoadSettings:
         )
         if self.mode is Mode.KEEP_LATEST:
             _require(self.version_group, "primary_key", "keeping the latest rows needs a key to group by")
-        if self.deduplicate_batch:
-            _require(self.primary_key and self.update_column, "deduplicate_batch", "it needs key and update column")
+        has_versions = self.primary_key and self.update_column
+        _require(has_versions or not self.deduplicate_batch, "deduplicate_batch", "it needs key and update column")
+        _require(has_versions or not self.check_after_load, "check_after_load", "it needs key and update column")
         if self.add_new_columns:
             _require(not self.match_by_position, "add_new_columns", "new columns can only be told by their names")
         _require(not self.cast_query or ends_in_from(self.cast_query), "cast_query", "it must end in 'from'")
@@ -142,7 +144,7 @@ _PLAIN_SETTINGS = (
     "staging_database",
 )
 _NAME_LISTS = ("primary_key", "keep_latest_by")
-_SWITCHES = ("strict_reference", "deduplicate_batch", "match_by_position", "add_new_columns")
+_SWITCHES = ("strict_reference", "deduplicate_batch", "match_by_position", "add_new_columns", "check_after_load")
 _DATABASE_SETTINGS = ("jdbc_url", "jdbc_user", "jdbc_password", "jdbc_driver_class", "jdbc_jar")
 
 # Every name that ``from_text`` knows. ``update_column_type`` is only a note: the type comes from the source.

@@ -53,7 +53,7 @@ def repair_drift(table: Table, wanted: DataFrame, staging_database: str | None =
     if not table.partition_column:
         raise SettingsError("partition_column", f"{table.name} has no partitions to compare; replace it instead")
     with Change(table, staging_database) as change:
-        drifted = pinned(drifted_partitions(table.align(wanted), table.read(), table.partition_column))
+        drifted = pinned(drifted_partitions(table.align(wanted), change.table.read(), table.partition_column))
         modes.reload_partitions(change, wanted, table.partitions_of(drifted))
     before, after = F.col("target_rows"), F.col("source_rows")
     effect = F.when(before == 0, "created").when(after == 0, "emptied").otherwise("rewritten")
@@ -69,7 +69,7 @@ def purge_deleted(table: Table, source: DataFrame, keys: Sequence[str], staging_
     """Remove the rows whose key ``source`` no longer has. Only its key columns are read, once."""
     with Change(table, staging_database) as change:
         present = change.stage(table.align_keys(source, keys))
-        modes.delete_keys(change, deleted_keys(present, table.read(), keys), keys)
+        modes.delete_keys(change, deleted_keys(present, change.table.read(), keys), keys)
 
 
 def merge_small_files(table: Table, small_bytes: int = 1 << 20, staging_database: str | None = None) -> DataFrame:
@@ -78,12 +78,12 @@ def merge_small_files(table: Table, small_bytes: int = 1 << 20, staging_database
     No row changes. Returns one row for each of them: the ``partition``, ``files_before`` and ``files_after``.
     """
     with Change(table, staging_database) as change:
-        counts = table.files().groupBy("partition").agg(
+        counts = change.table.files().groupBy("partition").agg(
             F.count("*").alias("files"), F.count_if(F.col("file_size") < small_bytes).alias("small")
         )
         scattered = counts.where(F.col("small") > 1).drop("small")
         before = dict(collect_at_most(scattered, MAX_PARTITIONS, f"partitions in {table.name}"))
-        modes.reload_partitions(change, table.read_partitions(before), before)
+        modes.reload_partitions(change, change.table.read_partitions(before), before)
     after = table.files(before).groupBy("partition").agg(F.count("*").alias("files_after"))
     report = [(name, before[name], files) for name, files in after.collect()]
     return local_frame(table.spark, report, "partition string, files_before bigint, files_after bigint")

@@ -1,4 +1,4 @@
-"""Session helpers: starting Spark, the cluster's shared folder and per-write settings."""
+"""Session helpers: starting Spark, the cluster's shared folder, and settings that don't leak to the caller."""
 
 from __future__ import annotations
 
@@ -8,11 +8,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that can only be made at the start. A load is many short statements, whose generated code is
+# worth keeping, and recording each column's call site would take several calls to the JVM.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Spark's own thresholds go by compressed bytes. The rows of a hot key compress so well that they slip under them.
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+}
+
 
 def build_session(app_name: str = "keepstep", *, metastore: bool = True) -> SparkSession:
     """Start a session for running loads. Master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return (builder.enableHiveSupport() if metastore else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
+    return tuned_session((builder.enableHiveSupport() if metastore else builder).getOrCreate())
 
 
 def new_id() -> str:
@@ -41,22 +56,39 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same catalog that has the SQL settings of ``spark`` plus ``settings``.
+def private_session(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on the same catalog with the SQL settings of ``spark``, over ``defaults`` and under ``settings``.
 
-    Some write behaviour, such as dynamic partition overwrite, can only be chosen per session. Changing
-    it on a shared session would leak into whatever other threads are writing at that moment.
+    Some behaviour, such as dynamic partition overwrite, can only be chosen per session. Changing it on
+    a shared session would leak into whatever other threads are writing at that moment.
     """
     private = spark.newSession()
-    inherited = dict(private.sql("SET").collect())
-    for name, shown in spark.sql("SET").collect():
-        if inherited.get(name) != shown:
-            private.conf.set(name, spark.conf.get(name))
-    for name, value in settings.items():
+    inherited, chosen = (dict(session.sql("SET").collect()) for session in (private, spark))
+    given = {name.removeprefix("spark.hadoop.") for name in chosen}
+    unset = {name: value for name, value in (defaults or {}).items() if name not in given}
+    # SET hides the values of secrets, so they are asked for by name.
+    changed = {name: spark.conf.get(name) for name, shown in chosen.items() if inherited.get(name) != shown}
+    for name, value in {**unset, **changed, **settings}.items():
         private.conf.set(name, value)
     return private
 
 
+def tuned_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A ``private_session`` whose defaults suit loads. They change plans, never results."""
+    # Spark would start a task for each partition folder, which takes longer than listing it.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+    return private_session(spark, settings or {}, _SKEW_SETTINGS | listing)
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """The number of bytes that a setting such as ``64m`` stands for; negative if it is switched off."""
+    text = spark.conf.get(name)
+    return -1 if text.startswith("-") else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+
+
 def in_session(rows: DataFrame, other: SparkSession) -> DataFrame:
     """The same ``rows``, to be computed under the settings of the ``other`` session."""
     view = f"keepstep_{new_id()}"

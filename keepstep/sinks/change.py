@@ -9,16 +9,22 @@ from types import TracebackType
 
 from pyspark.sql import DataFrame
 
-from keepstep.operators.matching import Match
+from keepstep.functions.names import all_quoted
+from keepstep.operators.matching import Match, by_keys
 from keepstep.operators.measures import Measured
+from keepstep.session import tuned_session
 from keepstep.sinks import journal
 from keepstep.sinks.journal import JournalEntry, Step, StepListener
+from keepstep.sinks.layout import TASK_SIZE
 from keepstep.sinks.staging import Staged, StagingArea
 from keepstep.sinks.table import Partition, Table
 
 # A plain DataFrame is read once, into a staging table. Measured rows can't change and may be read again.
 Batch = DataFrame | Measured
 
+# Whatever the caller's settings, a hot key in a change's joins is cut into tasks no larger than the others.
+_JOIN_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true", TASK_SIZE: "4m"}
+
 
 class Change:
     """Collects a change inside a ``with`` block and commits it at the block's end::
@@ -37,9 +43,10 @@ class Change:
     def __init__(
         self, table: Table, staging_database: str | None = None, on_step: StepListener = journal.log_step
     ) -> None:
-        self.table = table
+        self.table = table.seen_from(tuned_session(table.spark, _JOIN_SETTINGS))
         self.committed: JournalEntry | None = None
-        self._staging = StagingArea.open(table.spark, staging_database)
+        self._target = table
+        self._staging = StagingArea.open(self.table.spark, staging_database)
         self._on_step = on_step
         self._batches: set[str] = set()
         self._added: list[Staged] = []
@@ -48,8 +55,7 @@ class Change:
         self._bookmarks: dict[str, str] = {}
 
     def __enter__(self) -> Change:
-        journal.resume(self.table, self._on_step)
-        self.table.refresh()
+        journal.resume(self._target, self._on_step)
         return self
 
     def __exit__(
@@ -103,40 +109,61 @@ class Change:
         self._bookmarks[path] = value
 
     def _commit(self) -> None:
-        existing = self.table.partitions()
-        shrinking = self._partitions_losing_rows(existing - self._cleared)
-        replaced = (self._cleared & existing) | shrinking
-
-        staged = list(self._added)
-        if shrinking:
-            staged.append(self._staging.stage(self._removal.others(self.table.read_partitions(shrinking))))
-        filled = self._partitions_of(staged)
+        entry = self._decide()
+        journal.record(self._target, entry)
+        self._on_step(Step.RECORDED)
+        journal.apply(self._target, entry, self._on_step)
+        self.committed = entry
 
+    def _decide(self) -> JournalEntry:
+        """Stage the rows that stay in rewritten partitions, and say what becomes of each partition."""
+        existing, filled = self.table.partitions(), self._partitions_of(self._added)
+        staying = existing - self._cleared
+        rewritten, removal = self._locate(self._removal) if self._removal and staying else (set(), None)
+        if not self.table.is_native:
+            # After a stop, nothing would tell which part of an append had arrived.
+            rewritten |= filled & staying
+
+        staged, grouped = [part.name for part in self._added], None
+        if rewritten:
+            rows = self.table.read_partitions(rewritten)
+            kept = self._staging.stage(removal.others(rows) if removal else rows)
+            if rewritten - filled:
+                filled |= self._partitions_of([kept])
+            if removal and not removal.is_broadcast:
+                staged.append(kept.name)
+            else:
+                grouped = kept.name
+
+        replaced = (self._cleared & existing) | rewritten
+        appended = filled - replaced
         # A new partition can be written either way, so it never causes a second write.
-        overwritten, growing = filled & replaced, filled - replaced
-        if overwritten and not growing & existing:
-            overwritten, growing = filled, set()
-
-        entry = JournalEntry(
+        if not self.table.is_native or (filled & replaced and not appended & existing):
+            appended = set()
+        return JournalEntry(
             run_id=self._staging.run_id,
             staging_database=self._staging.database,
-            staged=[part.name for part in staged],
-            overwritten=_in_order(overwritten),
-            appended=_in_order(growing),
+            staged=staged,
+            grouped=grouped,
+            overwritten=_in_order(filled - appended),
+            appended=_in_order(appended),
             emptied=_in_order(replaced - filled),
             bookmarks=self._bookmarks,
         )
-        journal.record(self.table, entry)
-        self._on_step(Step.RECORDED)
-        journal.apply(self.table, entry, self._on_step)
-        self.committed = entry
 
-    def _partitions_losing_rows(self, partitions: set[Partition]) -> set[Partition]:
-        """Those of ``partitions`` that hold a row to remove. Only the matched columns are read."""
-        if not self._removal or not partitions:
-            return set()
-        candidates = self.table.read().where(~self.table.is_in(self._cleared))
-        return self.table.partitions_of(self._removal.picked(candidates))
+    def _locate(self, removal: Match) -> tuple[set[Partition], Match]:
+        """The partitions that hold a row to remove, and the cheapest match that picks those rows.
+
+        Only the matched columns are read. Most keys of a large batch tend to be new, so those that are
+        found may be few enough to broadcast after all, and then no whole stored row is shuffled.
+        """
+        table = self.table
+        picked = removal.picked(table.read().where(~table.is_in(self._cleared)))
+        if removal.is_broadcast:
+            return table.partitions_of(picked), removal
+        names = dict.fromkeys(name.lower() for name in (*removal.columns, table.partition_column) if name)
+        found = self._staging.stage(picked.select(*all_quoted(names)).distinct())
+        return self._partitions_of([found]), by_keys(found, (), null_safe=removal.columns)
 
     def _partitions_of(self, staged: list[Staged]) -> set[Partition]:
         filled = [part.rows for part in staged if part.row_count]

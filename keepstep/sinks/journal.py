@@ -47,11 +47,16 @@ def log_step(step: Step) -> None:
 
 @dataclass(frozen=True)
 class JournalEntry:
-    """What a run has decided to do. ``staged`` are the tables with the rows for the listed partitions."""
+    """What a run has decided to do.
+
+    ``staged`` are the tables with the rows for the listed partitions. ``grouped`` names one more, of
+    rows for overwritten partitions that still lie together as they were stored.
+    """
 
     run_id: str
     staging_database: str
     staged: list[str]
+    grouped: str | None
     overwritten: list[Partition]
     appended: list[Partition]
     emptied: list[Partition]
@@ -86,7 +91,8 @@ def apply(table: Table, entry: JournalEntry, on_step: StepListener, *, repeated:
     """Carry out a recorded entry, move its bookmarks and clear it away."""
     spark = table.spark
     if entry.overwritten:
-        table.overwrite_partitions(_staged_rows(table, entry, entry.overwritten))
+        grouped = spark.table(entry.grouped) if entry.grouped else None
+        table.overwrite_partitions(_staged_rows(table, entry, entry.overwritten), grouped)
     on_step(Step.OVERWRITTEN)
 
     if entry.appended:
@@ -108,6 +114,8 @@ def apply(table: Table, entry: JournalEntry, on_step: StepListener, *, repeated:
 
 
 def _staged_rows(table: Table, entry: JournalEntry, partitions: list[Partition]) -> DataFrame:
+    if not entry.staged:
+        return table.spark.table(entry.grouped).limit(0)
     parts = (table.spark.table(name).select(*all_quoted(table.schema.names)) for name in entry.staged)
     return reduce(DataFrame.union, parts).where(table.is_in(partitions))
 

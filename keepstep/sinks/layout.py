@@ -7,35 +7,50 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from keepstep.functions.names import column
-from keepstep.session import in_session, private_session
+from keepstep.session import bytes_setting, in_session, private_session
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
-_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SMALLEST_SPLIT = 4 << 20
 
+# The session's settings and the table's options both take precedence over these.
+_WRITE_DEFAULTS = {
+    # A task with no more partitions than this streams its rows out instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Dictionaries for text that seldom repeats would take half of an ORC write's time.
+    "orc.dictionary.key.threshold": "0.1",
+    # Each open ORC file holds several such buffers per column.
+    "orc.compress.size": "65536",
+}
 
-def for_writing(rows: DataFrame, partition_column: str | None, settings: Mapping[str, str]) -> DataFrame:
+
+def for_writing(
+    rows: DataFrame, partition_column: str | None, settings: Mapping[str, str], grouped: DataFrame | None = None
+) -> DataFrame:
     """``rows`` arranged for a write under the given session ``settings``.
 
     Each small partition goes to a single task and so gets one file. A large one is split over as many
-    tasks as its size calls for, which a plain ``repartition`` by the column wouldn't do.
+    tasks as its size calls for, which a plain ``repartition`` by the column wouldn't do. The ``grouped``
+    rows lie together by partition already and join the write without a shuffle.
     """
     if partition_column:
         settings = {
             "spark.sql.adaptive.enabled": "true",
             # Opening a file costs more than filling a small one, so even a small write uses all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            _TASK_SIZE: str(_task_bytes(rows)),
+            TASK_SIZE: str(_task_bytes(rows)),
             **settings,
         }
         rows = rows.hint("rebalance", column(partition_column))
-    return in_session(rows, private_session(rows.sparkSession, settings))
+    if grouped is not None:
+        rows = rows.unionByName(grouped)
+    return in_session(rows, private_session(rows.sparkSession, settings, _WRITE_DEFAULTS))
 
 
 def _task_bytes(rows: DataFrame) -> int:
     """The session's task size, lowered where a hot partition of that size would leave most cores idle."""
     spark = rows.sparkSession
-    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_SIZE))
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(usual, max(_SMALLEST_SPLIT, estimate // spark.sparkContext.defaultParallelism))
+    per_core = estimate // spark.sparkContext.defaultParallelism
+    return min(bytes_setting(spark, TASK_SIZE), max(_SMALLEST_SPLIT, per_core))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -57,8 +59,20 @@ def _declared(fields: Iterable[StructField]) -> str:
     return "(" + ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields) + ")"
 
 
+def _shows_files(rows: DataFrame) -> bool:
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 class Table:
-    """Reads and single write statements. Use a ``Change`` for writes that must survive a stop."""
+    """Reads and single write statements. Use a ``Change`` for writes that must survive a stop.
+
+    A table ``is_native`` if Spark reads and writes its files itself, as with ORC and Parquet. The files
+    of one that goes through a Hive SerDe, such as a text table, can be neither named nor told apart.
+    """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         details = json.loads(spark.sql(f"DESCRIBE EXTENDED {_checked(name)} AS JSON").collect()[0][0])
@@ -71,6 +85,7 @@ class Table:
         self.partition_column: str | None = next(iter(partition_columns), None)
         self.location: str = details["location"]
         self.is_external = details["type"] == "EXTERNAL"
+        self.is_native = details.get("provider") != "hive" or _shows_files(spark.table(name))
 
     @classmethod
     def create(
@@ -94,6 +109,12 @@ class Table:
         spark.sql(statement, {"location": location})
         return cls(spark, name)
 
+    def seen_from(self, spark: SparkSession) -> Table:
+        """This table, to be read and written under the settings of another session on the same catalog."""
+        other = copy.copy(self)
+        other.spark = spark
+        return other
+
     def with_columns_of(self, schema: StructType) -> Table:
         """This table, given the columns of ``schema`` that it lacks. Stored rows read as null in them."""
         present = {name.lower() for name in self.schema.names}
@@ -105,7 +126,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. The partition column comes last."""
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        if self.is_native or not self.partition_column:
+            return rows
+        # A SerDe gives the null partition's folder name as its value.
+        return with_partition_values(rows, self.partition_column)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the named partitions. The files of all others aren't even listed."""
@@ -117,6 +142,8 @@ class Table:
 
     def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The ``partition``, ``file_name`` and ``file_size`` of each data file. No stored column is decoded."""
+        if not self.is_native:
+            raise ValueError(f"{self.name} is read through a Hive SerDe, which doesn't show its files")
         rows = self.read() if partitions is None else self.read_partitions(partitions)
         described = f"{self._partition_name} AS partition", "_metadata.file_name", "_metadata.file_size"
         return rows.selectExpr(*described).distinct()
@@ -157,9 +184,12 @@ class Table:
         """Add ``rows`` in new files whose names start with ``file_prefix``. Existing files stay as they are."""
         self._insert(rows, overwrite=False, file_prefix=file_prefix)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition for which there is a row. ``rows`` must not be read from this table."""
-        self._insert(rows, overwrite=True, file_prefix="part")
+    def overwrite_partitions(self, rows: DataFrame, grouped: DataFrame | None = None) -> None:
+        """Replace each partition for which there is a row. None of them may be read from this table.
+
+        ``grouped`` are further rows that lie together by partition already and need no shuffle.
+        """
+        self._insert(rows, overwrite=True, grouped=grouped)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Remove the partitions with their rows. An overwrite never does this to one that gets no rows."""
@@ -207,14 +237,18 @@ class Table:
             if odd := evaluate(self.spark, differs)[0]:
                 raise ValueError(f"{self.name} has partitions that Spark would spell differently: {odd}")
 
-    def _insert(self, rows: DataFrame, *, overwrite: bool, file_prefix: str) -> None:
+    def _insert(
+        self, rows: DataFrame, *, overwrite: bool, file_prefix: str = "part", grouped: DataFrame | None = None
+    ) -> None:
         settings = {
             OVERWRITE_MODE: "dynamic",
             "hive.exec.dynamic.partition.mode": "nonstrict",
+            "spark.sql.hive.convertInsertingPartitionedTable": "true",
+            "spark.sql.hive.convertInsertingUnpartitionedTable": "true",
             "mapreduce.output.basename": file_prefix,
             # Under the default id, the output that a killed write left behind would be committed too.
             "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
         }
         columns = rows.select(*all_quoted(self.schema.names))
-        for_writing(columns, self.partition_column, settings).write.insertInto(self.name, overwrite)
+        for_writing(columns, self.partition_column, settings, grouped).write.insertInto(self.name, overwrite)
         self.refresh()

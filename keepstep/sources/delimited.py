@@ -27,7 +27,9 @@ def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name"), F.col("value").alias("raw_line"))
+    # Spark gives the name as it stands in a URI. Decoding that would turn a plus sign into a blank.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,7 @@
-"""The reference value of an incremental load: the first line of a text file, up to which it has loaded."""
+"""The reference value of an incremental load: the first line of a text file, up to which it has loaded.
+
+The path may also name the output folder of another job, whose first file then counts.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +15,10 @@ from keepstep.sources import small_files
 
 def read_reference(spark: SparkSession, path: str) -> str | None:
     """The untrimmed first line of the file, or ``None`` if the file is missing or empty."""
-    text = small_files.read_text(spark, path)
+    text = small_files.read_text(spark, small_files.first_file(spark, path))
     return re.match(FIRST_LINE, text)[0] if text else None
 
 
 def write_reference(spark: SparkSession, path: str, value: str) -> None:
     """Make ``value`` the content of the file, creating its folders as needed."""
-    small_files.write_text(spark, path, value + "\n")
+    small_files.write_text(spark, small_files.first_file(spark, path), value + "\n")

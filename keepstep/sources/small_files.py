@@ -19,6 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def first_file(spark: SparkSession, path: str) -> str:
+    """``path``, or if that is a folder such as Spark writes, the path of its first data file with content."""
+    files, location = _locate(spark, path)
+    if not files.isDirectory(location):
+        return path
+    filled = (entry.getPath().getName() for entry in files.listStatus(location) if entry.isFile() and entry.getLen())
+    name = min((name for name in filled if not name.startswith(("_", "."))), default="part-00000")
+    return f"{path.rstrip('/')}/{name}"
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The UTF-8 content of the file at ``path``, or ``None`` if there is no such file."""
     files, location = _locate(spark, path)

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keepstep.jobs.workspace import Workspace
+from keepstep.session import START_SETTINGS
 from tests import odd_tables
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -14,10 +16,9 @@ def spark(tmp_path_factory):
         # A task may fail once, as on a cluster.
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=START_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
@@ -42,3 +43,10 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture
 def space(spark, odd_dir):
     return Workspace(spark, odd_dir)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Makes small test rows take the way of those that are too many to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

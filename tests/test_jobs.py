@@ -42,6 +42,7 @@ EXPECTED = {
     audit_reports.reconcile_audit_rows: audit_reports_sql.DISAGREEING_IDS,
     audit_reports.reconcile_partition_counts: audit_reports_sql.COUNTS_PER_DAY,
     audit_reports.late_rows_missed: audit_reports_sql.MISSED_ENTRIES,
+    audit_reports.late_commit_risk: audit_reports_sql.ENTRIES_AT_RISK,
     member_loads.sync_vip_partitioned_upsert: member_loads_sql.UPSERTED_SINCE_LAST_LOAD,
     member_loads.sync_vip_partition_overwrite: member_loads_sql.DAYS_OVERWRITTEN_BY_SOURCE,
     member_loads.sync_vip_keep_latest_per_id: member_loads_sql.LATEST_PER_ID,
@@ -53,6 +54,7 @@ EXPECTED = {
     member_loads.duplicate_keys_report: member_loads_sql.REPEATED_IDS,
     member_batches.sync_vip_string_rule: member_batches_sql.UPSERTED_ABOVE_LAST_TEXT,
     member_batches.append_unpartitioned: member_batches_sql.TARGET_WITH_LANDED_ROWS,
+    member_batches.append_then_merge_files: member_batches_sql.DAYS_WITH_LANDED_ROWS,
     member_batches.overwrite_batch_partitions: member_batches_sql.DAYS_OVERWRITTEN_BY_BATCHES,
     member_batches.delete_batch_keys: member_batches_sql.TARGET_WITHOUT_LANDED_IDS,
     member_batches.upsert_deduplicated_batch: member_batches_sql.UPSERTED_WITH_LATEST_ROWS,
@@ -63,10 +65,12 @@ EXPECTED = {
     member_files.text_line_faults: member_files_sql.FAULTY_LINES,
     wallet_loads.sync_wallet_int_rule: wallet_loads_sql.UPSERTED_BY_COUNTER,
     wallet_loads.sync_wallet_double_rule: wallet_loads_sql.UPSERTED_BY_CHANGE_TIME,
+    wallet_loads.sync_wallet_new_column: wallet_loads_sql.UPSERTED_WITH_TURNOVER,
     wallet_loads.sync_from_config_file: wallet_loads_sql.UPSERTED_BY_LATER_COUNTER,
     wallet_loads.compact_target_in_place: wallet_loads_sql.LATEST_PER_WALLET,
     wallet_loads.purge_deleted_keys: wallet_loads_sql.TARGET_WITHOUT_DELETED_WALLETS,
     wallet_loads.affected_partitions: wallet_loads_sql.MATCHES_PER_MONTH,
+    wallet_loads.cast_loss_report: wallet_loads_sql.LOSSES_PER_COLUMN,
     configured_loads.validate_load_settings: configured_loads_sql.MODE_OR_FAULT,
     configured_loads.pending_rows_time_rules: configured_loads_sql.PENDING_BY_TIME,
     configured_loads.pending_rows_number_rules: configured_loads_sql.PENDING_BY_NUMBER,

@@ -210,3 +210,12 @@ def test_a_reference_file_can_be_edited_by_hand(spark, tmp_path):
 
     path.write_bytes("\N{BYTE ORDER MARK} 3 \r\nset by hand".encode())
     assert read_reference(spark, str(path)) == " 3 "
+
+
+def test_a_reference_value_may_lie_in_the_output_folder_of_another_job(spark, tmp_path):
+    for name, text in {"_SUCCESS": "done", "part-0": "", "part-1": "5\n", "part-2": "6\n"}.items():
+        (tmp_path / name).write_text(text)
+    assert read_reference(spark, str(tmp_path)) == "5"
+
+    write_reference(spark, str(tmp_path), "7")
+    assert read_reference(spark, str(tmp_path)) == "7"

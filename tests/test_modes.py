@@ -71,6 +71,7 @@ ON_PARTITIONS = {
         overwritten_one_by_one,
     ),
 }
+MATCHING_KEYS = ("delete", "overwrite", "keep latest, skipping", "upsert by delivery")
 CASES = [(name, None) for name in ON_ANY_TABLE] + [(name, "day") for name in ON_ANY_TABLE | ON_PARTITIONS]
 
 
@@ -88,6 +89,17 @@ def test_mode_with_a_batch_and_then_an_empty_one(spark, space, name, partition_c
         assert table.partitions() == ({row[2] for row in rows} if partition_column else {None})
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name, partition_column", [("upsert", None), *((name, "day") for name in MATCHING_KEYS)])
+def test_mode_with_keys_that_are_too_many_to_broadcast(spark, space, name, partition_column):
+    apply, model = (ON_ANY_TABLE | ON_PARTITIONS)[name]
+    rows, batch = random_rows(3, 30, [None, *"abcdefgh"]), random_rows(4, 10, [None, "a", "new"])
+    table = stored(space, rows, DDL, partition_column)
+    with Change(table) as change:
+        apply(change, local_frame(spark, batch, DDL))
+    assert bag(table.read()) == bag(model(rows, batch))
+
+
 def test_insert_missing_adds_each_new_key_once_and_touches_no_file(spark, space):
     table = stored(space, [(1, 1, "a"), (None, 1, "a")], DDL, "day")
     files = data_files(table)

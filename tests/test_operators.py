@@ -1,15 +1,17 @@
 """Key matching, versions, checks and comparisons against plain Python, on composite keys with nulls."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keepstep.bounded import local_frame
 from keepstep.operators import checks, impact, matching, ranges, reconcile, versions
 from keepstep.operators.measures import measure
-from tests.support import bag
+from tests.support import bag, session_settings
 
 DDL = "id int, `cur.rency` string, version int, day string"
 KEYS = ["id", "cur.rency"]
@@ -97,6 +99,32 @@ def test_post_load_checks_pass_on_a_clean_load(spark, rows):
     assert tuple(checks.post_load_checks(frame, frame, KEYS, "version").first()) == (*[len(rows)] * 5, True, True)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few changes", "too many to broadcast"])
+def test_rows_are_compared_key_by_key(spark, sides, threshold):
+    target, batch, _, _ = sides
+    source = {row[:2]: row for row in [*batch, *target[:9], (9, "a", 1, "x")] if None not in row[:2]}
+    target = [*target, *[(9, "a", 1, "x")] * 2]
+    expected = []
+    for key in {row[:2] for row in target} | set(source):
+        copies, original = [row for row in target if row[:2] == key], source.get(key)
+        if not copies or not original:
+            expected.append((*key, "extra" if copies else "missing", len(copies), None))
+        elif names := [name for name, at in (("day", 3), ("version", 2)) if {r[at] for r in copies} != {original[at]}]:
+            expected.append((*key, "changed", len(copies), ",".join(names)))
+        elif len(copies) > 1:
+            expected.append((*key, "repeated", len(copies), None))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        frames = local_frame(spark, source.values(), DDL), local_frame(spark, target, DDL)
+        assert bag(reconcile.compare_rows(*frames, KEYS)) == bag(expected)
+
+
+def test_cast_losses_tell_refused_values_from_altered_ones(spark):
+    rows = local_frame(spark, [("7", 0.5), ("007", 2.0), ("seven", 1e30), (None, math.nan)], "CODE string, rate double")
+    losses = checks.cast_losses(rows, StructType.fromDDL("code int, rate int"))
+    assert bag(losses) == bag([("code", "int", 3, 1, 1), ("rate", "int", 4, 2, 1)])
+
+
 def test_drift_is_seen_although_counts_are_equal(spark):
     ddl = "a string, b string, day string"
     same = [("a", "b", "same"), (None, None, "same")]

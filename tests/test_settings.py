@@ -98,6 +98,7 @@ def test_the_dry_run_and_a_real_load_find_the_same_first_fault(spark, request, t
         ("staging_database", "a b"),
         ("connections", "many"),
         ("deduplicate_batch", "true"),
+        ("check_after_load", "true"),
         ("strict_reference", "yes"),
     ],
 )
@@ -133,6 +134,15 @@ def test_the_command_runs_a_load_and_reports_it(command, target):
     assert bag(target.read()) == bag(with_days(STALE + SOURCE[1:]))
 
 
+@pytest.mark.parametrize("copies", [0, 1])
+def test_the_command_reports_the_checks_of_a_load(spark, command, text, target, copies):
+    target.append(local_frame(spark, with_days(STALE) * copies, STORED_EVENTS))
+    text["check_after_load"] = "true"
+    status, [report] = command()
+
+    assert (status, report["batch_found"], report["keys_unique"]) == (0, True, not copies)
+
+
 def test_the_command_fails_on_refused_settings(command, text, target):
     text["selection_rule"] = "week"
     status, [report] = command()
@@ -145,6 +155,8 @@ def test_the_command_fails_on_refused_settings(command, text, target):
     "arguments, lines, rows",
     [
         (["--preview", "1"], 1, STALE),
+        (["--plan"], 3, STALE),
+        (["--compare"], 3, STALE),
         (["--catch-up", "2"], 2, STALE + SOURCE[1:]),
         (["--backfill", "2024-03-01,2024-03-09"], 0, SOURCE[::2]),
         (["--repair-drift"], 3, SOURCE),

@@ -56,7 +56,8 @@ def test_a_row_moves_between_typed_partitions(spark, space, data_type, old, new)
 
 def test_folders_that_spark_would_spell_differently_are_refused(spark, space):
     spark.range(1).write.orc(space.path("months/month=01"))
-    table = space.create("months", local_frame(spark, [], "id bigint, month int").schema, "month", "orc", space.path("months"))
+    schema = local_frame(spark, [], "id bigint, month int").schema
+    table = space.create("months", schema, "month", location=space.path("months"))
     table.repair()
 
     with pytest.raises(ValueError, match=r"spell differently: \['01'\]"), Change(table) as change:
