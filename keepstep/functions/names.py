@@ -21,3 +21,8 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 def column(name: str) -> Column:
     """The column called exactly ``name``."""
     return F.col(quoted(name))
+
+
+def distinct_names(names: Iterable[str | None]) -> list[str]:
+    """``names`` without the absent ones and without repeats in any case, as when a key is also the partition."""
+    return list({name.lower(): name for name in names if name}.values())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keepstep.functions.names import all_quoted, column
+from keepstep.functions.names import all_quoted, column, distinct_names
 from keepstep.functions.partitions import partition_value
 from keepstep.operators.matching import has_key, with_keys_in
 from keepstep.operators.measures import shortlist
@@ -21,7 +21,7 @@ def post_load_checks(loaded: DataFrame, batch: DataFrame, keys: Sequence[str], u
     ``batch_found`` says that there are as many pairs as batch rows, ``keys_unique`` that there are as
     many keys as loaded rows. Pairs are counted as products of group sizes, never listed.
     """
-    version = list(dict.fromkeys([*keys, update]))
+    version = distinct_names([*keys, update])
     both = batch.select(*all_quoted(version), F.lit(True).alias("_in_batch")).unionByName(
         loaded.select(*all_quoted(version), F.lit(False).alias("_in_batch"))
     )

@@ -4,7 +4,8 @@ A null in one of ``keys`` never matches. In the ``null_safe`` columns, null is a
 
 Keys that are ``Measured`` and small are broadcast, and the other side isn't shuffled. All others are
 first made distinct by a map-side aggregate, so a hot key among them costs one row. A hot key on the
-other side is split over many tasks by adaptive execution.
+other side is split over many tasks by adaptive execution. That goes by compressed bytes and overlooks
+a hot key that comes without other columns, so callers aggregate such rows before looking them up.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.names import all_quoted, column
+from keepstep.functions.names import all_quoted, column, distinct_names
 from keepstep.operators.measures import Measured
 
 _KEY = "_matched_key"
@@ -82,16 +83,18 @@ def without_keys_in(
     return by_keys(others, keys, null_safe).others(rows)
 
 
+def narrowed_to(table: DataFrame, batch: Measured, keys: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``, and as few others as is possible without a shuffle."""
+    match = by_keys(batch, keys, null_safe)
+    return match.picked(table) if match.is_broadcast else table.where(match.within)
+
+
 def not_yet_in(batch: Measured, table: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:
     """``without_keys_in`` for a ``table`` that may be far larger than the ``batch``.
 
-    An anti join can't broadcast its left side, so a small batch first narrows the table down to its keys.
+    An anti join can't broadcast its left side, so the batch first narrows the table down.
     """
-    if batch.fits_broadcast([*keys, *null_safe]):
-        known = with_keys_in(table, batch, keys, null_safe)
-    else:
-        known = table.where(batch.may_hold(keys))
-    return without_keys_in(batch.rows, known, keys, null_safe)
+    return without_keys_in(batch.rows, narrowed_to(table, batch, keys, null_safe), keys, null_safe)
 
 
 def flag_keys_in(
@@ -113,7 +116,7 @@ def _packed_keys(rows: DataFrame, keys: Sequence[str], null_safe: Sequence[str])
     if not keys and not null_safe:
         raise ValueError("matching needs at least one key column")
     usable = rows.where(has_key(keys)) if keys else rows
-    return usable.select(F.struct(*all_quoted(dict.fromkeys([*keys, *null_safe]))).alias(_KEY))
+    return usable.select(F.struct(*all_quoted(distinct_names([*keys, *null_safe]))).alias(_KEY))
 
 
 def _same_key(keys: Sequence[str], null_safe: Sequence[str]) -> list[Column]:

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegralType, StringType
+from pyspark.sql.types import BinaryType, DecimalType, IntegralType, StringType
 
 from keepstep.functions.names import column, quoted
 from keepstep.session import bytes_setting, pinned
@@ -56,11 +56,11 @@ class Measured:
 
 
 def measures(rows: DataFrame) -> list[Column]:
-    """Aggregates for the row count, the range of each whole-number column and the bytes of each text column."""
+    """Aggregates for the row count, the range of each exact number column and the bytes of each text column."""
     aggregates = {"rows": "count(*)"}
     for field in rows.schema:
         name = quoted(field.name)
-        if isinstance(field.dataType, IntegralType):
+        if isinstance(field.dataType, IntegralType | DecimalType):
             aggregates[f"range of {field.name.lower()}"] = f"array(min({name}), max({name}))"
         elif isinstance(field.dataType, StringType | BinaryType):
             aggregates[f"bytes of {field.name.lower()}"] = f"sum(octet_length({name}))"

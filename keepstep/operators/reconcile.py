@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.functions.names import all_quoted, column
+from keepstep.functions.names import all_quoted, column, distinct_names
 from keepstep.functions.partitions import with_partition_values
 from keepstep.functions.rules import Rule
-from keepstep.operators.matching import has_key, with_keys_in, without_keys_in
+from keepstep.operators.matching import has_key, narrowed_to, without_keys_in
 from keepstep.operators.measures import Measured, measure
 from keepstep.session import pinned
 
@@ -46,10 +46,8 @@ def compare_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     verdicts = pinned(per_key.where(F.col("verdict").isNotNull()))
 
     changed = measure(verdicts.where(F.col("verdict") == "changed").select(*key_names))
-    if changed.fits_broadcast(keys):
-        source, target = with_keys_in(source, changed, keys), with_keys_in(target, changed, keys)
-    others = verdicts.where(F.col("verdict") != "changed")
-    return _changes(source, target, keys, values).unionByName(others, allowMissingColumns=True)
+    changes = _changes(narrowed_to(source, changed, keys), narrowed_to(target, changed, keys), keys, values)
+    return changes.unionByName(verdicts.where(F.col("verdict") != "changed"), allowMissingColumns=True)
 
 
 def compare_partition_counts(
@@ -132,7 +130,7 @@ def rows_at_risk(source: DataFrame, update: str, committed: str, group: Sequence
 
 def deleted_keys(source: DataFrame | Measured, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``target`` that ``source`` no longer has. Keys with a null part can't be judged."""
-    return without_keys_in(target.select(*all_quoted(keys)).where(has_key(keys)), source, keys)
+    return without_keys_in(target.select(*all_quoted(keys)).where(has_key(keys)).distinct(), source, keys)
 
 
 def _changes(source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -155,7 +153,7 @@ def _row_hash(names: Sequence[str], seed: int = 1) -> Column:
 
 
 def _stacked(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
-    columns = all_quoted(dict.fromkeys(names))
+    columns = all_quoted(distinct_names(names))
     return source.select(*columns, F.lit(True).alias(_IN_SOURCE)).unionByName(
         target.select(*columns, F.lit(False).alias(_IN_SOURCE))
     )

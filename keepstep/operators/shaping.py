@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from keepstep.functions.names import all_quoted, column, quoted
+from keepstep.functions.names import all_quoted, column, distinct_names, quoted
 
 _ENDS_IN_FROM = re.compile(r"\bfrom\s*\Z", re.IGNORECASE)
 _BOUNDED_TEXT = re.compile(r"(?:var)?char\((\d+)\)")
@@ -19,11 +19,10 @@ _BOUNDED_TEXT = re.compile(r"(?:var)?char\((\d+)\)")
 
 def lower_case_names(rows: DataFrame) -> DataFrame:
     """``rows`` under lower-case column names. Names that then collide are refused."""
-    names = [name.lower() for name in rows.columns]
-    colliding = sorted(name for name, uses in Counter(names).items() if uses > 1)
-    if colliding:
+    lowered = _lowered(rows)
+    if colliding := _repeated(lowered.columns):
         raise ValueError(f"column names collide in lower case: {', '.join(colliding)}")
-    return rows if names == rows.columns else rows.toDF(*names)
+    return lowered
 
 
 def ends_in_from(query: str) -> bool:
@@ -40,10 +39,13 @@ def select_from(rows: DataFrame, query: str) -> DataFrame:
 
 
 def cast_extract(extract: DataFrame, cast_query: str | None = None) -> DataFrame:
-    """Lower-case an extract's names and run the cast query over it, if there is one."""
+    """Lower-case an extract's names and run the cast query over it, if there is one.
+
+    The query may repeat a name, since its columns can be matched to a table by position.
+    """
     rows = lower_case_names(extract)
     if cast_query and cast_query.strip():
-        return lower_case_names(select_from(rows, cast_query))
+        return _lowered(select_from(rows, cast_query))
     return rows
 
 
@@ -59,7 +61,7 @@ def with_load_stamp(rows: DataFrame, source_name: str, loaded_at: datetime | Non
 
 def first_rows(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
     """The first ``count`` rows by ``order``. The other columns break ties, so the choice is repeatable."""
-    return rows.orderBy(*all_quoted(dict.fromkeys([*order, *rows.columns]))).limit(count)
+    return rows.orderBy(*all_quoted(distinct_names([*order, *rows.columns]))).limit(count)
 
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -68,16 +70,25 @@ def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     Spark inserts by position and only objects if types clash. A column missing on either side is
     refused, so that a changed source is noticed instead of being loaded in part.
     """
-    rows = lower_case_names(rows)
+    rows = _lowered(rows)
     given = {field.name: field for field in rows.schema}
     wanted = [name.lower() for name in schema.names]
     missing = [name for name in wanted if name not in given]
-    unknown = [name for name in given if name not in wanted]
+    unknown = [name for name in given if name not in wanted] + _repeated(rows.columns)
     if missing or unknown:
         raise ValueError(f"the batch doesn't fit the table: it lacks {missing} and adds {unknown}")
     return rows.select(*(_fitted(given[field.name.lower()], field) for field in schema))
 
 
+def _lowered(rows: DataFrame) -> DataFrame:
+    names = [name.lower() for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def _repeated(names: Sequence[str]) -> list[str]:
+    return sorted(name for name, uses in Counter(names).items() if uses > 1)
+
+
 def _fitted(given: StructField, wanted: StructField) -> Column | str:
     """``given`` converted so that storing it under ``wanted`` can no longer fail."""
     bounded = _BOUNDED_TEXT.fullmatch(wanted.metadata.get("__CHAR_VARCHAR_TYPE_STRING", ""))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import all_quoted, column
@@ -26,10 +26,15 @@ def keep_latest(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     return with_unique_keys_in(rows, greatest, [order], null_safe=group)
 
 
-def contested_groups(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """The groups from which ``keep_latest`` would take a row, for use with ``outdated``."""
+def contested_groups(rows: DataFrame, group: Sequence[str], order: str, having: Column | None = None) -> DataFrame:
+    """The groups from which ``keep_latest`` would take a row, for use with ``outdated``.
+
+    With ``having``, only groups count in which some row meets that condition.
+    """
     value = column(order)
     contested = (F.count(value) < F.count("*")) | (F.min(value) < F.max(value))
+    if having is not None:
+        contested &= F.bool_or(having)
     keys = [column(name).alias(f"_group_{number}") for number, name in enumerate(group)]
     groups = rows.groupBy(*keys).agg(F.max(value).alias("_newest"), contested.alias("_contested"))
     return groups.where("_contested").drop("_contested")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.bounded import collect_at_most
+from keepstep.functions.names import distinct_names
 from keepstep.functions.rules import Rule
 from keepstep.functions.text import first_line, is_absent
 from keepstep.operators.impact import partition_plan
@@ -19,6 +20,7 @@ from keepstep.operators.ranges import count_above
 from keepstep.operators.reconcile import compare_partition_counts
 from keepstep.plans.load import Load
 from keepstep.plans.settings import Mode, SettingsError
+from keepstep.session import pinned
 from keepstep.sinks.table import Table
 
 # Bounds become literals of one query. Loads are set up by hand, so there are far fewer than this.
@@ -31,8 +33,10 @@ def plan_upsert(load: Load) -> DataFrame:
     if settings.mode is not Mode.UPSERT or not settings.primary_key:
         raise SettingsError("flag", "only an upsert with a key can be planned")
     table = load.target()
-    batch = table.align(load.named_for(table, load.batch(load.increment())))
-    return partition_plan(table.read(), batch, settings.primary_key, _partition_column(table))
+    keys, partition = settings.primary_key, _partition_column(table)
+    batch = load.named_for(table, load.batch(load.increment()))
+    places = table.align_keys(batch, distinct_names([*keys, partition]))
+    return partition_plan(table.read(), pinned(places), keys, partition)
 
 
 def compare_with_source(load: Load) -> DataFrame:

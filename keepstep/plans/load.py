@@ -33,23 +33,25 @@ class LoadResult:
     """What a run did.
 
     ``reference`` is the value it left behind, or ``None`` for a full load. ``checks`` is the row of
-    ``post_load_checks``, if the settings asked for it.
+    ``post_load_checks``, if the settings asked for it. ``resumed`` says that it first finished a
+    stopped run, whose rows it doesn't count.
     """
 
     table: Table
     batch_rows: int
     reference: str | None
     change: JournalEntry
-    checks: Row | None = None
+    checks: Row | None
+    resumed: bool
 
 
 def open_source(spark: SparkSession, settings: LoadSettings) -> Source:
     """The configured source: a table of the database if there is one, else a table that Spark knows."""
     if settings.database is None:
         return FrameSource(spark.table(settings.source_table))
-    return JdbcSource(
-        spark, settings.database, settings.source_table, settings.split_column, settings.connections
-    )
+    if settings.split_column is None and settings.connections > 1:
+        log.warning("%s is read through one connection; name a split_column to use more", settings.source_table)
+    return JdbcSource(spark, settings.database, settings.source_table, settings.split_column, settings.connections)
 
 
 def check_loaded(table: Table, batch: DataFrame, keys: Sequence[str], update: str) -> Row:
@@ -108,13 +110,15 @@ class Load:
     def preview(self, rows: int = 10) -> DataFrame:
         """The first pending rows by update value and key, as they would be loaded. Nothing is written."""
         batch = self.batch(self.increment())
+        if self.spark.catalog.tableExists(self.settings.target_table):
+            batch = self.named_for(self.target(), batch)
         order = [name.lower() for name in (self.settings.update_column or "", *self.settings.primary_key)]
         return first_rows(batch, rows, [name for name in order if name in batch.columns])
 
-    def resume(self, on_step: StepListener = journal.log_step) -> None:
-        """Finish a run that stopped on the target. That may move the reference value."""
-        if self.spark.catalog.tableExists(self.settings.target_table):
-            journal.resume(Table(self.spark, self.settings.target_table), on_step)
+    def resume(self, on_step: StepListener = journal.log_step) -> bool:
+        """Finish a run that stopped on the target, and say whether there was one. That may move the reference value."""
+        name = self.settings.target_table
+        return self.spark.catalog.tableExists(name) and journal.resume(Table(self.spark, name), on_step) is not None
 
     def run(self, before: str | None = None, on_step: StepListener = journal.log_step) -> LoadResult:
         """Load the pending rows, or those of them below ``before``, and then move the reference value.
@@ -123,7 +127,7 @@ class Load:
         all come from that one extract, however the source changes meanwhile.
         """
         settings = self.settings
-        self.resume(on_step)
+        resumed = self.resume(on_step)
         increment = self.increment(before)
         extract, newest = self.source.extract(settings.select_columns, increment), Observation()
         if increment:
@@ -145,7 +149,7 @@ class Load:
             self._apply(change, applied)
             if increment and staged.row_count and (value := newest.get["value"]) is not None:
                 change.bookmark(settings.reference_file, value)
-        return LoadResult(table, staged.row_count, self.reference(), change.committed, checks)
+        return LoadResult(table, staged.row_count, self.reference(), change.committed, checks, resumed)
 
     def target(self) -> Table:
         """The target as it stands. It must exist."""

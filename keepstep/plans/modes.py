@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keepstep.operators.matching import by_keys, has_key, not_yet_in, one_per_key, with_keys_in
+from keepstep.operators.matching import by_keys, has_key, narrowed_to, not_yet_in, one_per_key
 from keepstep.operators.measures import Measured
 from keepstep.operators.versions import contested_groups, last_overwrites, outdated
 from keepstep.sinks.change import Batch, Change
@@ -62,7 +63,7 @@ def append_keep_latest(
     stored, batch = change.table.read(), change.settle(batch)
     if skip_stored:
         batch = change.settle(not_yet_in(batch, stored, [order], null_safe=skip_stored))
-    _merge_versions(change, batch, stored.unionByName(batch.rows), group, order)
+    _merge_versions(change, batch, contested_groups(stored.unionByName(batch.rows), group, order), group, order)
 
 
 def compact(change: Change, group: Sequence[str], order: str) -> None:
@@ -96,8 +97,9 @@ def upsert_by_delivery(change: Change, batch: Batch, keys: Sequence[str], delive
     precedes all others. Keys that the batch doesn't have are left alone.
     """
     batch = change.settle(batch)
-    rivals = with_keys_in(change.table.read(), batch, keys).unionByName(batch.rows.where(has_key(keys)))
-    _merge_versions(change, batch, rivals, keys, delivery)
+    stored = narrowed_to(change.table.read(), batch, keys).withColumn("_arriving", F.lit(False))
+    rivals = stored.unionByName(batch.rows.withColumn("_arriving", has_key(keys)))
+    _merge_versions(change, batch, contested_groups(rivals, keys, delivery, F.col("_arriving")), keys, delivery)
 
 
 def overwrite_by_delivery(change: Change, batch: Batch, keys: Sequence[str], delivery: str) -> None:
@@ -113,9 +115,9 @@ def _remove_keys(change: Change, rows: Measured, keys: Sequence[str]) -> None:
         change.remove(by_keys(rows, keys))
 
 
-def _merge_versions(change: Change, batch: Measured, rivals: DataFrame, group: Sequence[str], order: str) -> None:
-    """Add ``batch``, leaving out every stored or batch row that is outdated among the ``rivals``."""
-    contested = change.stage(contested_groups(rivals, group, order))
+def _merge_versions(change: Change, batch: Measured, groups: DataFrame, group: Sequence[str], order: str) -> None:
+    """Add ``batch``, leaving out every stored or batch row that is outdated in one of the contested ``groups``."""
+    contested = change.stage(groups)
     losers = outdated(contested, group, order)
     if not contested.row_count:
         change.add(batch)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can only be made at the start. A load is many short statements, whose generated code is
@@ -66,11 +68,14 @@ def private_session(
     """
     private = spark.newSession()
     inherited, chosen = (dict(session.sql("SET").collect()) for session in (private, spark))
+    for name, _ in chosen.items() - inherited.items():
+        # A later getOrCreate can leave start-up settings on a session, where they are idle and can't be set.
+        with suppress(AnalysisException):
+            # SET hides the values of secrets, so they are asked for by name.
+            private.conf.set(name, spark.conf.get(name))
     given = {name.removeprefix("spark.hadoop.") for name in chosen}
     unset = {name: value for name, value in (defaults or {}).items() if name not in given}
-    # SET hides the values of secrets, so they are asked for by name.
-    changed = {name: spark.conf.get(name) for name, shown in chosen.items() if inherited.get(name) != shown}
-    for name, value in {**unset, **changed, **settings}.items():
+    for name, value in {**unset, **settings}.items():
         private.conf.set(name, value)
     return private
 

@@ -9,7 +9,7 @@ from types import TracebackType
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.names import all_quoted
+from keepstep.functions.names import all_quoted, distinct_names
 from keepstep.operators.matching import Match, by_keys
 from keepstep.operators.measures import Measured
 from keepstep.session import tuned_session
@@ -117,24 +117,21 @@ class Change:
 
     def _decide(self) -> JournalEntry:
         """Stage the rows that stay in rewritten partitions, and say what becomes of each partition."""
-        existing, filled = self.table.partitions(), self._partitions_of(self._added)
+        existing = self.table.partitions()
         staying = existing - self._cleared
         rewritten, removal = self._locate(self._removal) if self._removal and staying else (set(), None)
         if not self.table.is_native:
             # After a stop, nothing would tell which part of an append had arrived.
-            rewritten |= filled & staying
+            rewritten |= self._partitions_of(self._added) & staying
 
-        staged, grouped = [part.name for part in self._added], None
+        staged, grouped = list(self._added), None
         if rewritten:
             rows = self.table.read_partitions(rewritten)
-            kept = self._staging.stage(removal.others(rows) if removal else rows)
-            if rewritten - filled:
-                filled |= self._partitions_of([kept])
-            if removal and not removal.is_broadcast:
-                staged.append(kept.name)
-            else:
-                grouped = kept.name
+            staged.append(self._staging.stage(removal.others(rows) if removal else rows))
+            if not removal or removal.is_broadcast:
+                grouped = staged[-1].name
 
+        filled = self._partitions_of(staged)
         replaced = (self._cleared & existing) | rewritten
         appended = filled - replaced
         # A new partition can be written either way, so it never causes a second write.
@@ -143,7 +140,7 @@ class Change:
         return JournalEntry(
             run_id=self._staging.run_id,
             staging_database=self._staging.database,
-            staged=staged,
+            staged=[part.name for part in staged if part.name != grouped],
             grouped=grouped,
             overwritten=_in_order(filled - appended),
             appended=_in_order(appended),
@@ -158,11 +155,11 @@ class Change:
         found may be few enough to broadcast after all, and then no whole stored row is shuffled.
         """
         table = self.table
-        picked = removal.picked(table.read().where(~table.is_in(self._cleared)))
+        candidates = table.read().where(~table.is_in(self._cleared))
         if removal.is_broadcast:
-            return table.partitions_of(picked), removal
-        names = dict.fromkeys(name.lower() for name in (*removal.columns, table.partition_column) if name)
-        found = self._staging.stage(picked.select(*all_quoted(names)).distinct())
+            return table.partitions_of(removal.picked(candidates)), removal
+        names = distinct_names([*removal.columns, table.partition_column])
+        found = self._staging.stage(removal.picked(candidates.select(*all_quoted(names)).distinct()))
         return self._partitions_of([found]), by_keys(found, (), null_safe=removal.columns)
 
     def _partitions_of(self, staged: list[Staged]) -> set[Partition]:

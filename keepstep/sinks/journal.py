@@ -98,7 +98,7 @@ def apply(table: Table, entry: JournalEntry, on_step: StepListener, *, repeated:
     if entry.appended:
         rows, prefix = _staged_rows(table, entry, entry.appended), f"run-{entry.run_id}"
         if repeated:
-            rows = rows.exceptAll(table.read_files(entry.appended, prefix))
+            rows = _still_to_append(table, rows, table.read_files(entry.appended, prefix))
         table.append(rows, prefix)
     on_step(Step.APPENDED)
 
@@ -120,5 +120,14 @@ def _staged_rows(table: Table, entry: JournalEntry, partitions: list[Partition])
     return reduce(DataFrame.union, parts).where(table.is_in(partitions))
 
 
+def _still_to_append(table: Table, rows: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``rows`` without those that have ``arrived``. Counting settles all but the partitions written in part."""
+    due, written = table.rows_per_partition(rows), table.rows_per_partition(arrived)
+    missing = rows.where(~table.is_in(written))
+    if unfinished := [name for name, count in written.items() if count < due[name]]:
+        return missing.union(rows.where(table.is_in(unfinished)).exceptAll(arrived.where(table.is_in(unfinished))))
+    return missing
+
+
 def _view(table: Table) -> str:
     return f"{table.name}__pending"

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.names import column
+from keepstep.functions.names import all_quoted, column
 from keepstep.session import bytes_setting, in_session, private_session
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -18,8 +18,6 @@ _SMALLEST_SPLIT = 4 << 20
 _WRITE_DEFAULTS = {
     # A task with no more partitions than this streams its rows out instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Dictionaries for text that seldom repeats would take half of an ORC write's time.
-    "orc.dictionary.key.threshold": "0.1",
     # Each open ORC file holds several such buffers per column.
     "orc.compress.size": "65536",
 }
@@ -44,7 +42,7 @@ def for_writing(
         }
         rows = rows.hint("rebalance", column(partition_column))
     if grouped is not None:
-        rows = rows.unionByName(grouped)
+        rows = grouped.select(*all_quoted(rows.columns)).union(rows)
     return in_session(rows, private_session(rows.sparkSession, settings, _WRITE_DEFAULTS))
 
 

@@ -160,15 +160,18 @@ class Table:
         """The partitions that the catalog lists."""
         if not self.partition_column:
             return {None}
-        folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        names = {unquote(folder.partition("=")[2]) for (folder,) in folders}
+        names = {unquote(folder.partition("=")[2]) for folder in self._listed_folders()}
         self._check_spelling(names - {NULL_FOLDER})
         return {None if name == NULL_FOLDER else name for name in names}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the stored or aligned ``rows`` belong to."""
-        names = rows.selectExpr(self._partition_name).distinct()
-        return {name for (name,) in collect_at_most(names, MAX_PARTITIONS, f"partitions for {self.name}")}
+        return set(self.rows_per_partition(rows))
+
+    def rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of the stored or aligned ``rows`` belong to each partition."""
+        counts = rows.selectExpr(f"{self._partition_name} AS name").groupBy("name").count()
+        return dict(collect_at_most(counts, MAX_PARTITIONS, f"partitions for {self.name}"))
 
     def align(self, rows: DataFrame) -> DataFrame:
         """``rows`` as this table would return them: in its column order and types, matched by name."""
@@ -214,7 +217,8 @@ class Table:
 
     def repair(self) -> None:
         """Add the partition folders that the catalog lacks, rewriting no data, and show all new files."""
-        if self.partition_column and small_files.exists(self.spark, self.location):
+        # A recovery visits every partition and offers it to the catalog, so it runs only when one is new.
+        if self.partition_column and self._stored_folders() - self._listed_folders():
             self.spark.catalog.recoverPartitions(self.name)
         else:
             self.refresh()
@@ -228,6 +232,12 @@ class Table:
         """SQL for the name of a row's partition."""
         return f"string({quoted(self.partition_column) if self.partition_column else 'NULL'})"
 
+    def _listed_folders(self) -> set[str]:
+        return {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _stored_folders(self) -> set[str]:
+        return {name for name in small_files.list_names(self.spark, self.location) if "=" in name}
+
     def _check_spelling(self, names: set[str]) -> None:
         """Refuse a folder such as ``month=01``: Spark would write ``month=1`` beside it, not over it."""
         data_type = self.schema[self.partition_column].dataType

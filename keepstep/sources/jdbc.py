@@ -10,9 +10,9 @@ from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepstep.functions.rules import Rule
-from keepstep.operators.estimates import split_points
 from keepstep.sources import small_files
 from keepstep.sources.extract import UPDATE_VALUE, Increment
 
@@ -103,17 +103,21 @@ class JdbcSource:
         return self._read_ranges(select, where, cuts).drop(_SPLIT_VALUE)
 
     def _find_cuts(self, lowest: Value | None, highest: Value | None, where: list[str]) -> Sequence[Value]:
-        """Cuts of equal row count for whole numbers, whose sequences have gaps; else of equal width."""
-        if lowest is None:
+        """Cuts of equal row count, from a pass over the split column alone.
+
+        Cuts of equal width would leave most rows to one connection, as keys have gaps and times have peaks.
+        """
+        if lowest is None or self.connections == 1:
             return []
         if isinstance(lowest, str):
             raise ValueError(f"{self.split_column} is text, so the cuts between its ranges must be given")
         steps = range(1, self.connections)
-        if not isinstance(lowest, int | Decimal):
-            return [lowest + (highest - lowest) * step / self.connections for step in steps]
-        start, width = math.floor(lowest), math.ceil(highest - lowest)
-        even = [start + width * step // self.connections for step in steps]
-        return split_points(self._read_ranges([], where, even), _SPLIT_VALUE, self.connections)
+        if isinstance(lowest, int | Decimal):
+            even = [math.floor(lowest) + math.ceil(highest - lowest) * step // self.connections for step in steps]
+        else:
+            even = [lowest + (highest - lowest) * step / self.connections for step in steps]
+        quantiles = F.percentile_approx(_SPLIT_VALUE, [step / self.connections for step in steps])
+        return self._read_ranges([], where, even).agg(quantiles).first()[0] or []
 
     def _read_ranges(self, select: list[str], where: list[str], cuts: Sequence[Value]) -> DataFrame:
         select = [*select, f"{self.split_column} AS {_SPLIT_VALUE}"]

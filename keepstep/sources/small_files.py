@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of everything in the folder at ``path``, which need not exist."""
+    files, location = _locate(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+
 def first_file(spark: SparkSession, path: str) -> str:
     """``path``, or if that is a folder such as Spark writes, the path of its first data file with content."""
     files, location = _locate(spark, path)

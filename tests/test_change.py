@@ -88,6 +88,18 @@ def test_half_committed_writes_are_completed(spark, space, table):
     assert_finished(space, table)
 
 
+def test_an_append_that_arrived_in_part_is_completed_without_doubling_equal_rows(spark, space):
+    table = stored(space, [(None, "same", "a")], DDL)
+    files = data_files(table)
+    with pytest.raises(Stopped), Change(table, on_step=stop_at(Step.APPENDED)) as change:
+        modes.append(change, spark.range(8, numPartitions=4).selectExpr("NULL id", "'same' note", "'a' day"))
+    (lost, _), *arrived = data_files(table) - files
+    lost.unlink()
+
+    journal.resume(table)
+    assert arrived and table.read().count() == 9
+
+
 def test_the_next_change_finishes_the_stopped_one_first(spark, space, table):
     with pytest.raises(Stopped):
         upsert(space, table, stop_at(Step.OVERWRITTEN))

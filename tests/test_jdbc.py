@@ -57,6 +57,13 @@ def test_ranges_have_equal_row_counts_despite_gaps(spark, database):
     assert list(sizes) == pytest.approx([25] * 8, abs=1)
 
 
+def test_ranges_of_a_time_have_equal_row_counts_despite_an_outlier(spark, database):
+    times = [datetime(1971, 1, 1), *(march(day) for day in range(11, 30))]
+    add_events(spark, database, "dated", [(1, time, "") for time in times])
+    extract = JdbcSource(spark, database, "dated", "changed", 4).extract()
+    assert list(bag(extract.select(F.spark_partition_id())).values()) == [5] * 4
+
+
 def test_text_is_split_at_given_cuts(spark, database):
     with pytest.raises(ValueError, match="must be given"):
         JdbcSource(spark, database, "samples", "note").extract()

@@ -22,7 +22,7 @@ from keepstep.jobs import (
     wallet_loads,
     wallet_loads_sql,
 )
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, duckdb_on
 
 EXPECTED = {
     audit_loads.sync_audit_incremental: audit_loads_sql.UPSERTED_SINCE_LAST_LOAD,
@@ -99,3 +99,21 @@ def test_load_stamp_is_one_utc_time_within_the_run(spark, odd_dir):
     assert started <= datetime.strptime(stamp, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC) <= datetime.now(UTC)
     others = "SELECT * EXCLUDE (vipstartdate), 'vip_source' AS source_name FROM vip_source"
     assert_equals_sql(stamped.drop("loaded_at"), others, odd_dir)
+
+
+def test_configured_loads_take_what_their_dry_runs_announce(spark, sample_dir):
+    outcomes = {row.load_name: row for row in configured_loads.sync_all_configured_loads(spark, sample_dir).collect()}
+    query = duckdb_on(sample_dir).sql
+    faults = dict(query(f"SELECT load_name, fault FROM ({configured_loads_sql.MODE_OR_FAULT})").fetchall())
+    pending = {
+        name: rows
+        for sql in (configured_loads_sql.PENDING_BY_TIME, configured_loads_sql.PENDING_BY_NUMBER)
+        for name, rows in query(f"SELECT load_name, pending_rows FROM ({sql})").fetchall()
+    }
+
+    assert outcomes.keys() == faults.keys()
+    for name, outcome in outcomes.items():
+        if fault := faults[name] or (pending.get(name, 0) is None and "reference_value"):
+            assert (outcome.status, outcome.problem.partition(":")[0]) == ("refused", fault)
+        else:
+            assert (outcome.status, outcome.batch_rows) == ("loaded", pending.get(name, outcome.batch_rows))

@@ -60,7 +60,8 @@ def test_a_restarted_load_ends_like_an_undisturbed_one(spark, space, settings, t
         event_load(space, settings, SOURCE).run(on_step=stop_at(point))
     assert (read_reference(spark, settings.reference_file) == NEWEST) == (point is Step.BOOKMARKED)
 
-    assert event_load(space, settings, SOURCE).run().reference == NEWEST
+    result = event_load(space, settings, SOURCE).run()
+    assert (result.reference, result.resumed) == (NEWEST, point is not Step.STAGED)
     assert bag(target.read()) == bag(LOADED)
     assert len(table_names(spark, space.database)) == 1
 
@@ -164,7 +165,9 @@ def test_columns_can_be_matched_by_position(space, settings, target):
     with pytest.raises(ValueError, match="doesn't fit"):
         event_load(space, unnamed, SOURCE).run()
 
-    event_load(space, replace(unnamed, match_by_position=True), SOURCE).run()
+    load = event_load(space, replace(unnamed, match_by_position=True), SOURCE)
+    assert load.preview().columns == target.schema.names
+    load.run()
     assert bag(target.read()) == bag(LOADED)
 
 

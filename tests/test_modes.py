@@ -1,6 +1,7 @@
 """Each way of applying a batch, against the same steps on Python lists."""
 
 import random
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -118,6 +119,23 @@ def test_a_batch_of_only_null_keys_removes_nothing(spark, space):
     assert bag(table.read()) == bag([(None, 1, "a"), (1, 1, "a"), (None, 1, None)])
 
 
+def test_decimal_keys_match_to_the_last_digit(spark, space):
+    ddl, wide = "id decimal(38,10), day string", "9" * 28
+    below, key, above = (Decimal(f"{wide}.000000000{digit}") for digit in "123")
+    table = stored(space, [(below, "a"), (key, "b"), (above, "c")], ddl, "day")
+    with Change(table) as change:
+        modes.upsert(change, local_frame(spark, [(key, "d")], ddl), ["id"])
+    assert bag(table.read()) == bag([(below, "a"), (key, "d"), (above, "c")])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_partition_column_may_be_part_of_the_key(spark, space):
+    table = stored(space, [(1, 1, "a"), (1, 1, "b"), (1, 1, None)], DDL, "day")
+    with Change(table) as change:
+        modes.upsert(change, local_frame(spark, [(1, 2, "a"), (1, 2, None)], DDL), ["ID", "DAY"])
+    assert bag(table.read()) == bag([(1, 2, "a"), (1, 1, "b"), (1, 1, None), (1, 2, None)])
+
+
 def test_a_table_without_outdated_rows_is_not_rewritten(spark, space):
     table = stored(space, [(1, 2, "a"), (1, 2, "tie"), (2, 1, "a")], DDL)
     files = data_files(table)

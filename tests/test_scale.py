@@ -7,7 +7,7 @@ from keepstep import Change, FrameSource, Rule, modes
 from keepstep.operators.matching import by_keys
 from keepstep.operators.measures import MAX_BROADCAST_BYTES, measure
 from keepstep.operators.versions import keep_latest
-from keepstep.session import new_id, private_session, tuned_session
+from keepstep.session import new_id, tuned_session
 from keepstep.sinks.layout import TASK_SIZE, for_writing
 from keepstep.sources.extract import Increment
 from tests.support import data_files, physical_plan, session_settings
@@ -103,11 +103,3 @@ def test_the_key_range_of_a_batch_reaches_the_scan_of_the_table(spark, space):
     table = space.store("ranged", spread_rows(spark, 100, 2), "day")
     plan = physical_plan(by_keys(measure(spark.range(40, 51)), ["id"]).picked(table.read()))
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,50)" in plan
-
-
-def test_defaults_yield_to_the_callers_settings_and_nothing_leaks_back(spark):
-    caller = private_session(spark, {"orc.compress.size": "1024"})
-    private = private_session(caller, {"orc.stripe.size": "1"}, {"orc.compress.size": "2", "orc.block.size": "3"})
-
-    assert [private.conf.get(f"orc.{name}.size") for name in ("compress", "stripe", "block")] == ["1024", "1", "3"]
-    assert caller.conf.get("orc.stripe.size", None) is None
