@@ -5,7 +5,7 @@ A null in one of ``keys`` never matches. In the ``null_safe`` columns, null is a
 Keys that are ``Measured`` and small are broadcast, and the other side isn't shuffled. All others are
 first made distinct by a map-side aggregate, so a hot key among them costs one row. A hot key on the
 other side is split over many tasks by adaptive execution. That goes by compressed bytes and overlooks
-a hot key that comes without other columns, so callers aggregate such rows before looking them up.
+a hot key that comes without other columns, so ``Match.tally`` is there for such lookups.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class Match:
     """Picks the rows whose ``columns`` meet ``condition`` with some row of ``lookup``.
 
     ``within`` is a plain filter that all of them pass, so that a scan can skip files. If the lookup
-    ``is_broadcast``, the rows stay in the tasks that read them.
+    ``is_broadcast``, the rows stay in the tasks that read them. If not, it holds each key only once.
     """
 
     columns: Sequence[str]
@@ -46,6 +46,15 @@ class Match:
         """Those of ``rows`` that don't match."""
         return rows.join(self.lookup, self.condition, "left_anti")
 
+    def tally(self, rows: DataFrame, partition: str | None) -> DataFrame:
+        """The distinct ``columns`` and ``partition`` of the matching ``rows``, each with its number of ``_rows``."""
+        names, count = all_quoted(distinct_names([*self.columns, partition])), F.count("*").alias("_rows")
+        if self.is_broadcast:
+            return self.picked(rows).groupBy(*names).agg(count)
+        # Counting first shrinks a hot key. Spark might move a semi join ahead of that, but not an inner one.
+        counted = rows.where(self.within).groupBy(*names).agg(count)
+        return counted.join(self.lookup, self.condition).select(*names, "_rows")
+
 
 def has_key(keys: Sequence[str]) -> Column:
     """Whether no part of the key is null."""

@@ -15,7 +15,7 @@ from keepstep.functions.names import all_quoted, column, distinct_names
 from keepstep.functions.partitions import with_partition_values
 from keepstep.functions.rules import Rule
 from keepstep.operators.matching import has_key, narrowed_to, without_keys_in
-from keepstep.operators.measures import Measured, measure
+from keepstep.operators.measures import measure
 from keepstep.session import pinned
 
 _IN_SOURCE = "_in_source"
@@ -128,9 +128,10 @@ def rows_at_risk(source: DataFrame, update: str, committed: str, group: Sequence
     )
 
 
-def deleted_keys(source: DataFrame | Measured, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def deleted_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``target`` that ``source`` no longer has. Keys with a null part can't be judged."""
-    return without_keys_in(target.select(*all_quoted(keys)).where(has_key(keys)).distinct(), source, keys)
+    per_key = _stacked(source, target, keys).where(has_key(keys)).groupBy(*all_quoted(keys))
+    return per_key.agg(F.bool_or(_IN_SOURCE).alias(_IN_SOURCE)).where(~F.col(_IN_SOURCE)).drop(_IN_SOURCE)
 
 
 def _changes(source: DataFrame, target: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

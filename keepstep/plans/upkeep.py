@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keepstep.bounded import collect_at_most, local_frame
 from keepstep.functions.names import column
 from keepstep.functions.rules import Rule
-from keepstep.operators.matching import flag_keys_in, with_keys_in
+from keepstep.operators.matching import by_keys, flag_keys_in
 from keepstep.operators.reconcile import deleted_keys, drifted_partitions
 from keepstep.plans import modes
 from keepstep.plans.load import Load
@@ -68,8 +68,7 @@ def repair_drift(table: Table, wanted: DataFrame, staging_database: str | None =
 def purge_deleted(table: Table, source: DataFrame, keys: Sequence[str], staging_database: str | None = None) -> None:
     """Remove the rows whose key ``source`` no longer has. Only its key columns are read, once."""
     with Change(table, staging_database) as change:
-        present = change.stage(table.align_keys(source, keys))
-        modes.delete_keys(change, deleted_keys(present, change.table.read(), keys), keys)
+        modes.delete_keys(change, deleted_keys(table.align_keys(source, keys), change.table.read(), keys), keys)
 
 
 def merge_small_files(table: Table, small_bytes: int = 1 << 20, staging_database: str | None = None) -> DataFrame:
@@ -94,7 +93,8 @@ def snapshot_affected(table: Table, batch: DataFrame, keys: Sequence[str], snaps
 
     The rows that would go are marked ``superseded``. An earlier snapshot under that name is replaced.
     """
-    affected = table.read_partitions(table.partitions_of(with_keys_in(table.read(), batch, keys)))
+    matched = by_keys(batch, keys).tally(table.read(), table.partition_column)
+    affected = table.read_partitions(table.partitions_of(matched))
     marked = flag_keys_in(affected, batch, keys, "superseded")
     marked.write.saveAsTable(snapshot_table, format="orc", mode="overwrite")
     return table.spark.table(snapshot_table)

@@ -9,9 +9,8 @@ from types import TracebackType
 
 from pyspark.sql import DataFrame
 
-from keepstep.functions.names import all_quoted, distinct_names
 from keepstep.operators.matching import Match, by_keys
-from keepstep.operators.measures import Measured
+from keepstep.operators.measures import Measured, measure
 from keepstep.session import tuned_session
 from keepstep.sinks import journal
 from keepstep.sinks.journal import JournalEntry, Step, StepListener
@@ -76,8 +75,12 @@ class Change:
 
     def settle(self, batch: Batch) -> Measured:
         """``batch`` in the table's columns and types, matched by name, and safe to read several times."""
+        if self._is_ready(batch):
+            return batch
         if isinstance(batch, Measured):
-            return batch if self._is_ready(batch) else replace(batch, rows=self.table.align(batch.rows))
+            rows = self.table.align(batch.rows)
+            # The figures only hold as long as no column is cast.
+            return replace(batch, rows=rows) if set(rows.dtypes) == set(batch.rows.dtypes) else measure(rows)
         staged = self.stage(self.table.align(batch))
         self._batches.add(staged.name)
         return staged
@@ -158,8 +161,7 @@ class Change:
         candidates = table.read().where(~table.is_in(self._cleared))
         if removal.is_broadcast:
             return table.partitions_of(removal.picked(candidates)), removal
-        names = distinct_names([*removal.columns, table.partition_column])
-        found = self._staging.stage(removal.picked(candidates.select(*all_quoted(names)).distinct()))
+        found = self._staging.stage(removal.tally(candidates, table.partition_column))
         return self._partitions_of([found]), by_keys(found, (), null_safe=removal.columns)
 
     def _partitions_of(self, staged: list[Staged]) -> set[Partition]:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from keepstep.jobs.workspace import Workspace
 from keepstep.session import START_SETTINGS
 from tests import odd_tables
-from tests.support import session_settings
+from tests.support import QUICK_JVM, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} {QUICK_JVM}")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         # A zone with a daylight-saving gap in March 2024, in which zoneless times must not shift.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -13,6 +13,9 @@ from keepstep.bounded import local_frame
 from keepstep.jobs.tables import SCHEMAS, table_path
 from keepstep.session import new_id
 
+# On so few rows, the optimizing compiler and a concurrent collector cost more time than they save.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 class Stopped(Exception):
     """Raised to end a run part-way."""

@@ -10,7 +10,7 @@ from keepstep import Step, Table
 from keepstep.bounded import local_frame
 from keepstep.jobs.workspace import Workspace
 from keepstep.session import START_SETTINGS
-from tests.support import STORED_EVENTS, Stopped, bag, event_load, event_settings, march, stop_at
+from tests.support import QUICK_JVM, STORED_EVENTS, Stopped, bag, event_load, event_settings, march, stop_at
 
 STORED = [
     (1, None, "moves", "2024-02-01"),
@@ -29,7 +29,7 @@ def start_metastore_session(home):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": f"{home}/warehouse",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_JVM}",
         "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:metastore;create=true",
     }
     builder.config(map=settings).getOrCreate().sparkContext.setLogLevel("OFF")

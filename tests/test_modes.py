@@ -8,6 +8,7 @@ import pytest
 
 from keepstep import Change, modes
 from keepstep.bounded import local_frame
+from keepstep.operators.measures import measure
 from tests.support import bag, data_files, stored
 
 DDL = "id int, version int, day string"
@@ -119,6 +120,14 @@ def test_a_batch_of_only_null_keys_removes_nothing(spark, space):
     assert bag(table.read()) == bag([(None, 1, "a"), (1, 1, "a"), (None, 1, None)])
 
 
+def test_a_measured_batch_is_matched_by_its_keys_as_they_are_stored(spark, space):
+    table = stored(space, [(1, 1, "a")], DDL, "day")
+    batch = local_frame(spark, [(Decimal("1.5"), 2, "b")], "id decimal(2,1), version int, day string")
+    with Change(table) as change:
+        modes.insert_missing(change, measure(batch), ["id"])
+    assert bag(table.read()) == bag([(1, 1, "a")])
+
+
 def test_decimal_keys_match_to_the_last_digit(spark, space):
     ddl, wide = "id decimal(38,10), day string", "9" * 28
     below, key, above = (Decimal(f"{wide}.000000000{digit}") for digit in "123")

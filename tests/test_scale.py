@@ -10,7 +10,7 @@ from keepstep.operators.versions import keep_latest
 from keepstep.session import new_id, tuned_session
 from keepstep.sinks.layout import TASK_SIZE, for_writing
 from keepstep.sources.extract import Increment
-from tests.support import data_files, physical_plan, session_settings
+from tests.support import bag, data_files, physical_plan, session_settings
 
 # Sizes under which a few thousand rows count as large.
 TINY_TASKS = {
@@ -86,6 +86,14 @@ def test_a_hot_key_is_split_over_several_tasks(spark, operator):
     assert "skew=true" in physical_plan(result)
 
 
+def test_bare_keys_are_counted_before_they_are_joined(spark):
+    tally = by_keys(spark.range(2), ["id"]).tally(skewed_rows(spark), "day")
+    plan = physical_plan(tally)
+
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert bag(tally) == bag([(0, "0", 10_000), (1, "2", 1)])
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, space):
     with session_settings(spark, {TASK_SIZE: "200k"}):
         table = space.store("skewed", skewed_rows(spark), "day")
