@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from keepstep.functions.names import all_quoted, column, distinct_names
 from keepstep.functions.partitions import partition_value
-from keepstep.operators.matching import has_key, with_keys_in
+from keepstep.operators.matching import has_key, narrowed_to
 from keepstep.operators.measures import shortlist
 
 
@@ -56,11 +56,11 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], partition: str, update:
 
     Columns: the key, ``row_count``, ``distinct_rows``, ``partition_count``, the ``newest`` update value
     and the number of ``newest_rows`` that have it. The repeated keys are found first, from the key
-    columns alone, so that only their rows are compared in full.
+    columns alone. If they are few enough to broadcast, only their rows are compared in full.
     """
     key_names = all_quoted(keys)
     counts = rows.where(has_key(keys)).groupBy(*key_names).agg(F.count("*").alias("_rows"))
-    concerned = with_keys_in(rows, shortlist(counts.where(F.col("_rows") > 1).drop("_rows")), keys)
+    concerned = narrowed_to(rows, shortlist(counts.where(F.col("_rows") > 1).drop("_rows")), keys)
     variants = concerned.groupBy(*all_quoted(rows.columns)).agg(F.count("*").alias("_copies"))
     versions = variants.groupBy(*key_names, column(update).alias("_update")).agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
@@ -76,7 +76,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], partition: str, update:
         F.count_distinct(F.struct(partition_value(rows, partition))).alias("partition_count")
     )
     figures = "row_count", "distinct_rows", "partition_count", "newest", "newest_rows"
-    return repeated.join(spread, list(keys)).select(*key_names, *figures)
+    return repeated.where(F.col("row_count") > 1).join(spread, list(keys)).select(*key_names, *figures)
 
 
 def cast_losses(rows: DataFrame, schema: StructType) -> DataFrame:
