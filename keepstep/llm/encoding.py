@@ -14,8 +14,13 @@ from tokenizers import Tokenizer
 from keepstep.llm.words import AS_WRITTEN, Words, hashes_of, offsets_of, ranges
 
 # The cache is emptied when it holds more token ids than this.
-_CACHED_IDS = 6_000_000
-_TEXTS_PER_CALL = 4_096
+_CACHED_IDS = 12_000_000
+_TEXTS_PER_CALL = 512
+
+# The tokenizer spends more on starting a text than on a word, so new words go to it in lines, each followed
+# by a mark that is a word of one token.
+_WORDS_PER_LINE = 24
+_MARK = "`"
 
 _PROBE = "It's 12  words,\tgive or\ntake -- café ́ ΣΟΣ 中文. "
 
@@ -61,6 +66,15 @@ class Encoder:
         ids = [one.ids for call in calls for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``, in lines unless the marks then fail to tell the words apart."""
+        lines = (words[start : start + _WORDS_PER_LINE] for start in range(0, len(words), _WORDS_PER_LINE))
+        ids, _ = self._encode_each([f" {_MARK} ".join([*line, ""]) for line in lines])
+        ends = np.flatnonzero(np.isin(ids, self._encode_each([_MARK])[0]))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _entries(self, vocabulary: pa.Array) -> np.ndarray:
         """The cache entry of each word, after encoding those that are new."""
         if len(self._ids) + len(self._hashes) > _CACHED_IDS:
@@ -72,10 +86,13 @@ class Encoder:
 
         entries = np.empty(len(hashes), np.int32)
         entries[order] = self._entry_of[places]
-        entries[order[new]] = len(self._offsets) - 1 + np.arange(new.sum())
-        ids, offsets = self._encode_each(vocabulary.take(order[new]).to_numpy(zero_copy_only=False).tolist())
-        self._offsets = np.concatenate((self._offsets, (len(self._ids) + offsets[1:]).astype(np.int32)))
-        self._ids = np.concatenate((self._ids, ids))
+        marked = np.asarray(pc.match_substring(vocabulary, _MARK))[order]
+        for codes, encode in ((order[new & ~marked], self._encode_words), (order[new & marked], self._encode_each)):
+            if len(codes):
+                ids, offsets = encode(vocabulary.take(codes).to_numpy(zero_copy_only=False).tolist())
+                entries[codes] = len(self._offsets) - 1 + np.arange(len(codes))
+                self._offsets = np.concatenate((self._offsets, (len(self._ids) + offsets[1:]).astype(np.int32)))
+                self._ids = np.concatenate((self._ids, ids))
         self._hashes = np.insert(self._hashes, places[new], hashes[order[new]])
         self._entry_of = np.insert(self._entry_of, places[new], entries[order[new]])
         return entries
