@@ -6,11 +6,11 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.bounded import collect_at_most
 from keepstep.plans import dry_run, upkeep
 from keepstep.plans.load import Load
 from keepstep.plans.many import run_loads
@@ -18,7 +18,7 @@ from keepstep.plans.repeated import catch_up
 from keepstep.plans.settings import SettingsError
 from keepstep.plans.settings_file import read_settings, read_settings_text
 from keepstep.session import build_session
-from keepstep.sinks.table import MAX_PARTITIONS
+from keepstep.sinks import journal
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     action("--backfill", type=_days, metavar="DAY,...", help="reload these yyyy-MM-dd partitions")
     action("--repair-drift", action="store_true", help="replace the partitions that differ from the source")
     action("--purge-deleted", action="store_true", help="remove the keys that the source no longer has")
-    action("--merge-files", action="store_true", help="rewrite the partitions that lie in many small files")
+    action("--merge-files", action="store_const", const=0, help="rewrite the partitions that lie in many small files")
+    action("--merge-files-below", dest="merge_files", type=int, metavar="MB", help="the same, for files below a size")
+    action("--pending", action="store_true", help="print the change that a stopped run has left unfinished")
+    action("--finish-pending", action="store_true", help="finish that change and load nothing new")
     action("--rebuild-reference", action="store_true", help="write the reference file anew from the target")
     return parser
 
@@ -94,7 +97,12 @@ def _act(load: Load, action: str, value: object) -> DataFrame | None:
         case "repair_drift":
             return upkeep.repair_drift(load.target(), load.wanted(), settings.staging_database)
         case "merge_files":
-            return upkeep.merge_small_files(load.target(), staging_database=settings.staging_database)
+            return upkeep.merge_small_files(load.target(), value << 20, settings.staging_database)
+        case "pending":
+            if entry := journal.pending_entry(load.target()):
+                print(json.dumps(asdict(entry)))
+        case "finish_pending":
+            load.resume()
         case "backfill":
             upkeep.backfill_days(load, value)
         case "purge_deleted":
@@ -106,5 +114,5 @@ def _act(load: Load, action: str, value: object) -> DataFrame | None:
 
 def _print(report: DataFrame | None) -> None:
     if report is not None:
-        for row in collect_at_most(report, MAX_PARTITIONS, "lines to print"):
+        for row in report.toLocalIterator():
             print(json.dumps(row.asDict(), default=str))

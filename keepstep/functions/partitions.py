@@ -11,6 +11,10 @@ from keepstep.functions.names import column
 # The folder name under which Spark stores rows whose partition value is null or empty.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The longest name that file systems give a folder, and the characters that take three bytes in one.
+MAX_FOLDER_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
 
 def partition_value(rows: DataFrame, name: str) -> Column:
     """The partition that each of ``rows`` is stored in: empty text shares the null partition."""
@@ -20,6 +24,22 @@ def partition_value(rows: DataFrame, name: str) -> Column:
     return value
 
 
+def fits_folder(value: Column, name: str) -> Column:
+    """Whether the text ``value`` of the partition column ``name`` is short enough to name a folder."""
+    room, size = MAX_FOLDER_BYTES - len(f"{name}=".encode()), F.octet_length(value)
+    return value.isNull() | (3 * size <= room) | (size + 2 * F.regexp_count(value, F.lit(_ESCAPED)) <= room)
+
+
+def storable_partition(rows: DataFrame, name: str) -> Column:
+    """``partition_value``, or an error if no folder could be named after it."""
+    value = partition_value(rows, name)
+    if not isinstance(rows.schema[name].dataType, StringType):
+        return value
+    complaint = F.lit(f"a value of {name} is too long to name a partition folder of {MAX_FOLDER_BYTES} bytes: ")
+    refusal = F.raise_error(F.concat(complaint, F.substring(column(name), 1, 40), F.lit("...")))
+    return F.when(fits_folder(column(name), name), value).otherwise(refusal)
+
+
 def with_partition_values(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` with their partition column as it would be read back from a partitioned table."""
     return rows.withColumn(name, partition_value(rows, name))

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keepstep.functions.numbers import decimal_number, finite, whole_number
+from keepstep.functions.text import first_line
 from keepstep.functions.times import exact_time, microsecond_text
 
 
@@ -77,15 +78,34 @@ class Rule(StrEnum):
             start = F.trunc(F.date_sub(start, 1), "month")
         return start.cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
 
+    def comparable(self, update_value: Column) -> Column:
+        """An update value of any type as this rule orders it. Unlike its reference value, a counter may be wide."""
+        return update_value.try_cast("decimal(38, 9)" if self is Rule.INT else self.value_type)
+
     def next_reference(self, update_value: Column) -> Column:
-        """Aggregate: the greatest update value as text that ``parse`` reads back without loss.
+        """Aggregate: the greatest update value as the text of a reference value.
 
         NaN and infinity are passed over, since no later row could ever exceed them.
         """
-        if self.is_time:
-            return microsecond_text(F.max(update_value.try_cast("timestamp_ntz")))
+        greatest = F.max(self._remembered(update_value))
+        return microsecond_text(greatest) if self.is_time else greatest.cast("string")
+
+    def may_recur(self, update_value: Column, reference: Column) -> Column:
+        """Whether an extracted row may have been loaded already by the run that stored the text ``reference``.
+
+        That is so within an overlap, and wherever a reference value can't hold all of an update value:
+        for wide counters, fractions, NaN, nanoseconds and line breaks.
+        """
+        value = self._remembered(update_value)
+        if self is Rule.STRING:
+            return first_line(value.cast("string")) == reference
+        return F.coalesce(value <= self.parse(reference), F.lit(True))
+
+    def _remembered(self, update_value: Column) -> Column:
+        """As much of an update value as a reference value keeps. Text is left in the order of its source."""
+        if self is Rule.STRING:
+            return update_value
+        value = self.comparable(update_value)
         if self is Rule.INT:
-            return F.floor(F.max(update_value)).cast("string")
-        if self is Rule.DOUBLE:
-            return F.max(finite(update_value.try_cast("double"))).cast("string")
-        return F.max(update_value).cast("string")
+            return F.floor(value)
+        return finite(value) if self is Rule.DOUBLE else value

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepstep.bounded import collect_at_most, local_frame
+from keepstep.bounded import local_frame
 from keepstep.functions.rules import Rule
 from keepstep.functions.times import exact_time
 from keepstep.jobs.tables import read_table
@@ -18,8 +18,6 @@ from keepstep.sources import small_files
 from keepstep.sources.extract import FrameSource
 from keepstep.sources.reference_file import read_reference
 
-MAX_LOADS = 10_000
-
 # The partition column and storage format of each warehouse table that exists before the loads run.
 WAREHOUSE = {
     "lake.audit_target": ("datestamp", "orc"),
@@ -86,7 +84,7 @@ def sync_all_configured_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     loads, files = _configuration(spark, data_dir)
     configured = loads.join(files, F.col("reference_file") == F.col("file_path"), "left").orderBy("load_name")
     texts = {}
-    for number, row in enumerate(collect_at_most(configured, MAX_LOADS, "configured loads")):
+    for number, row in enumerate(configured.toLocalIterator()):
         reference_file = space.path(f"state/{number}.txt")
         if row.file_text is not None:
             small_files.write_text(spark, reference_file, row.file_text)

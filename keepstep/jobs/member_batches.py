@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from keepstep.operators import estimates, impact
 from keepstep.operators.versions import keep_latest, last_deliveries
 from keepstep.plans import modes
 from keepstep.plans.load import Load
+from keepstep.plans.many import Outcome, apply_deliveries
 from keepstep.plans.settings import LoadSettings, Mode
 from keepstep.plans.upkeep import merge_small_files, snapshot_affected
 from keepstep.sinks.change import Change
-from keepstep.sinks.table import create_database
+from keepstep.sinks.table import Table, create_database
 from keepstep.sources.extract import FrameSource
 
 LAST_LOAD_TEXT = "2024-03-01 09:30:00"
@@ -33,6 +36,17 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_day(read_table(spark, data_dir, "vip_batches"))
 
 
+def deliveries(landed: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each batch, without their number, by a name such as ``batch 3`` and in rising order."""
+    numbers = sorted(number for (number,) in landed.select("batch_no").distinct().collect())
+    return {f"batch {number}": landed.where(F.col("batch_no") == number).drop("batch_no") for number in numbers}
+
+
+def upsert_deliveries(members: Table, landed: DataFrame) -> list[Outcome]:
+    """Upsert each landed batch as a load of its own, going on past any that fails, and tell how each ended."""
+    return apply_deliveries(members, deliveries(landed), partial(modes.upsert, keys=KEY))
+
+
 def sync_vip_string_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed rows whose start date, compared as text, is above the last load's."""
     space = Workspace(spark, data_dir)

@@ -11,6 +11,13 @@ FROM vip_batches
 """
 LANDED_ROWS = f"SELECT * EXCLUDE (batch_no) FROM ({NUMBERED_ROWS})"
 
+
+def upserted_in_turn(numbered: str) -> str:
+    """The target after upserting each batch of the query ``numbered``, in rising order."""
+    last = "id IS NULL OR batch_no = max(batch_no) OVER (PARTITION BY id)"
+    return upserted(f"SELECT * EXCLUDE (batch_no) FROM ({numbered}) QUALIFY {last}")
+
+
 UPSERTED_ABOVE_LAST_TEXT = upserted(f"{LANDED_ROWS} WHERE vipstartdate > '2024-03-01 09:30:00'")
 
 UPSERTED_WITH_LATEST_ROWS = upserted(latest(LANDED_ROWS))

@@ -17,6 +17,7 @@ from keepstep.sources.delimited import LineFormat, read_lines
 MEMBER_LINES = LineFormat(
     fields=("usrname", "id", "brand", "viplevel", "vipstartdate", "vipstatus", "datestamp"),
     number_fields=("id",),
+    partition_field="datestamp",
 )
 
 

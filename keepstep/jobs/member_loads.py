@@ -10,15 +10,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepstep.functions.names import quoted
 from keepstep.functions.rules import Rule
-from keepstep.jobs.tables import LAST_LOAD, read_table
+from keepstep.jobs.tables import LAST_LOAD, NEVER_LOADED, read_table, table_path
 from keepstep.jobs.workspace import Workspace
 from keepstep.operators import checks
 from keepstep.operators.shaping import cast_extract, with_load_stamp
-from keepstep.operators.versions import upserted
 from keepstep.plans import modes
+from keepstep.plans.load import Load
 from keepstep.plans.settings import LoadSettings, Mode
+from keepstep.plans.settings_file import read_settings, write_settings_text
 from keepstep.sinks.change import Change
+from keepstep.sinks.table import Table
 from keepstep.sources.extract import FrameSource, Increment
 from keepstep.sources.reference_file import write_reference
 
@@ -28,11 +31,15 @@ CAST_QUERY = (
     "left(cast(vipstartdate as string), 19) as vipstartdate, "
     "left(cast(vipstartdate as string), 10) as datestamp from"
 )
+POSITIONAL_CAST_QUERY = (
+    "select usrname as account, id, brand, viplevel, left(cast(vipstartdate as string), 19), "
+    "vipstatus, to_date(vipstartdate) from"
+)
 
 
-def member_settings(space: Workspace, mode: Mode) -> LoadSettings:
-    """The member load in ``mode``, with a copy of ``vip_target`` laid out to suit that mode as its target."""
-    target = space.target("vip_target", "datestamp" if mode.is_partitioned else None)
+def member_settings(space: Workspace, mode: Mode, target: Table | None = None) -> LoadSettings:
+    """The member load in ``mode``. By default its ``target`` is a copy of ``vip_target`` laid out to suit that mode."""
+    target = target or space.target("vip_target", "datestamp" if mode.is_partitioned else None)
     return LoadSettings(
         source_table="vip_source",
         cast_query=CAST_QUERY,
@@ -71,6 +78,26 @@ def sync_vip_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sync(spark, data_dir, Mode.REPLACE)
 
 
+def sync_by_position(spark: SparkSession, data_dir: str, cast_query: str = POSITIONAL_CAST_QUERY) -> DataFrame:
+    """Upsert all dated members by a settings file with dotted names, whose columns fill the target's in order."""
+    space = Workspace(spark, data_dir)
+    path = space.path("members.properties")
+    text = {
+        "oracle.table.name": f"parquet.{quoted(table_path(data_dir, 'vip_source'))}",
+        "oracle.update.column": "vipstartdate",
+        "oracle.data.selection.rule": "timestamp",
+        "hdfs.date.file.location": space.reference_file(NEVER_LOADED),
+        "hive.query.with.columns.casted": cast_query,
+        "primarykey": "id",
+        "hive.partition.column": "datestamp",
+        "hive.partition.flag": "true",
+        "hive.overwrite.flag": "false",
+        "hive.table.name.withschema": space.target("vip_target", "datestamp").name,
+    }
+    write_settings_text(spark, path, text)
+    return Load(spark, read_settings(spark, path)).run().table.read()
+
+
 def sync_keep_latest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the keep-latest load with the day rule twice from the same value. Rows read again aren't doubled."""
     space = Workspace(spark, data_dir)
@@ -101,8 +128,7 @@ def post_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     source = FrameSource(read_table(spark, data_dir, "vip_source"))
     pending = source.extract(increment=Increment("vipstartdate", Rule.TIMESTAMP, LAST_LOAD))
     batch = cast_extract(pending, CAST_QUERY)
-    loaded = upserted(read_table(spark, data_dir, "vip_target"), batch, KEY)
-    report = checks.post_load_checks(loaded, batch, KEY, "vipstartdate")
+    report = checks.upsert_checks(read_table(spark, data_dir, "vip_target"), batch, KEY, "vipstartdate")
     return report.withColumnRenamed("distinct_keys", "distinct_ids")
 
 

@@ -27,6 +27,8 @@ def latest(rows: str, group: str = "id") -> str:
 
 UPSERTED_SINCE_LAST_LOAD = upserted(_PENDING)
 
+UPSERTED_WITH_ALL_DATED = upserted(f"{SOURCE_AS_STORED} WHERE s.vipstartdate > TIMESTAMP '1971-01-01'")
+
 DAYS_OVERWRITTEN_BY_SOURCE = f"""
 WITH batch AS ({SOURCE_AS_STORED})
 SELECT * FROM ({STORED_TARGET}) t

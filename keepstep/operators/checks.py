@@ -21,6 +21,18 @@ def post_load_checks(loaded: DataFrame, batch: DataFrame, keys: Sequence[str], u
     ``batch_found`` says that there are as many pairs as batch rows, ``keys_unique`` that there are as
     many keys as loaded rows. Pairs are counted as products of group sizes, never listed.
     """
+    return _checks(loaded, batch, keys, update, pending=False)
+
+
+def upsert_checks(target: DataFrame, batch: DataFrame, keys: Sequence[str], update: str) -> DataFrame:
+    """The ``post_load_checks`` that an upsert of ``batch`` into ``target`` would give, without doing it.
+
+    Both sides are read once and only counted, so there is no join, and a hot key shrinks where it is read.
+    """
+    return _checks(target, batch, keys, update, pending=True)
+
+
+def _checks(loaded: DataFrame, batch: DataFrame, keys: Sequence[str], update: str, *, pending: bool) -> DataFrame:
     version = distinct_names([*keys, update])
     both = batch.select(*all_quoted(version), F.lit(True).alias("_in_batch")).unionByName(
         loaded.select(*all_quoted(version), F.lit(False).alias("_in_batch"))
@@ -28,17 +40,21 @@ def post_load_checks(loaded: DataFrame, batch: DataFrame, keys: Sequence[str], u
     per_version = both.groupBy(*all_quoted(version)).agg(
         F.count_if("_in_batch").alias("_sent"), F.count_if(~F.col("_in_batch")).alias("_stored")
     )
-    sent, stored = F.col("_sent"), F.col("_stored")
+    # After an upsert, a key of the batch has exactly the batch's rows.
+    sent, stored = F.col("_sent"), F.col("_sent" if pending else "_stored")
     paired = has_key(version) & (stored > 0)
     sums = {
         "batch_rows": sent,
         "matched_pairs": F.when(paired, sent * stored),
         "found_rows": F.when(paired, sent),
-        "total_rows": stored,
+        "total_rows": F.col("_stored"),
     }
     per_key = per_version.groupBy(*all_quoted(keys)).agg(
         *(F.sum(value).alias(name) for name, value in sums.items())
     )
+    if pending:
+        kept = F.when(has_key(keys) & (F.col("batch_rows") > 0), 0).otherwise(F.col("total_rows"))
+        per_key = per_key.withColumn("total_rows", kept + F.col("batch_rows"))
     totals = per_key.agg(
         *(_total(name) for name in sums),
         F.count_if(has_key(keys) & (F.col("total_rows") > 0)).alias("distinct_keys"),

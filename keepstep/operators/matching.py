@@ -110,8 +110,17 @@ def flag_keys_in(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
     """All ``rows``, plus the column ``flag``: whether their key occurs in ``others``. It is never null."""
-    match = by_keys(others, keys, null_safe)
-    return rows.join(match.lookup, match.condition, "left").withColumn(flag, F.col(_KEY).isNotNull()).drop(_KEY)
+    match, keyed = by_keys(others, keys, null_safe), has_key(keys)
+    # Null keys match nothing, but a join would send them all to one task.
+    joined = rows.where(keyed).join(match.lookup, match.condition, "left")
+    flagged = joined.withColumn(flag, F.col(_KEY).isNotNull()).drop(_KEY)
+    return flagged.union(rows.where(~keyed).withColumn(flag, F.lit(False)))
+
+
+def same_rows(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether both hold the same rows equally often, column by column."""
+    both = rows.selectExpr("struct(*) AS row", "1 AS sign").union(others.selectExpr("struct(*)", "-1"))
+    return both.groupBy("row").agg(F.sum("sign").alias("excess")).where("excess <> 0").isEmpty()
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

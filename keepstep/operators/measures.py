@@ -16,8 +16,9 @@ from pyspark.sql.types import BinaryType, DecimalType, IntegralType, StringType
 from keepstep.functions.names import column, quoted
 from keepstep.session import bytes_setting, pinned
 
-# ``spark.sql.autoBroadcastJoinThreshold`` can raise this limit, or switch broadcasts off.
+# The limit for a session that hasn't set a threshold of its own.
 MAX_BROADCAST_BYTES = 32 << 20
+_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 # What a row takes in memory apart from its values, and what a value takes apart from its text.
 _ROW_BYTES = 16
@@ -51,8 +52,8 @@ class Measured:
         """Whether the named columns are small enough to send to every executor, and the session allows that."""
         text = sum(self.figures.get(f"bytes of {name.lower()}") or 0 for name in names)
         size = self.row_count * (_ROW_BYTES + _VALUE_BYTES * len(names)) + text
-        allowed = bytes_setting(self.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        return allowed >= 0 and size <= max(allowed, MAX_BROADCAST_BYTES)
+        spark = self.rows.sparkSession
+        return size <= (bytes_setting(spark, _THRESHOLD) if spark.conf.get(_THRESHOLD, None) else MAX_BROADCAST_BYTES)
 
 
 def measures(rows: DataFrame) -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepstep.functions.names import all_quoted, column
-from keepstep.operators.matching import Match, has_key, with_unique_keys_in, without_keys_in
+from keepstep.operators.matching import Match, has_key, with_unique_keys_in
 from keepstep.operators.measures import Measured
 
 
@@ -52,11 +52,6 @@ def outdated(contested: Measured, group: Sequence[str], order: str) -> Match:
     return Match([*group, order], lookup, [*same_group, older], F.lit(True), small)
 
 
-def upserted(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What ``target`` holds after an upsert: its rows whose key isn't in ``batch``, plus all of ``batch``."""
-    return without_keys_in(target, batch, keys).unionByName(batch)
-
-
 def last_deliveries(rows: DataFrame, keys: Sequence[str], delivery: str) -> DataFrame:
     """What is left of ``rows`` if they are upserted one ``delivery`` after another.
 

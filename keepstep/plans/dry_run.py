@@ -7,11 +7,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.bounded import collect_at_most
 from keepstep.functions.names import distinct_names
 from keepstep.functions.rules import Rule
 from keepstep.functions.text import first_line, is_absent
@@ -23,8 +23,8 @@ from keepstep.plans.settings import Mode, SettingsError
 from keepstep.session import pinned
 from keepstep.sinks.table import Table
 
-# Bounds become literals of one query. Loads are set up by hand, so there are far fewer than this.
-MAX_BOUNDS = 10_000
+# Bounds become literals of a query, so one scan serves no more than this.
+BOUNDS_PER_SCAN = 1_000
 
 
 def plan_upsert(load: Load) -> DataFrame:
@@ -77,7 +77,7 @@ def pending_rows(
     """What each load that selects by the column ``update`` and one of ``rules`` would take from ``source``.
 
     Columns: ``load_name``, ``reference_value``, ``well_formed``, ``lower_bound``, ``pending_rows`` and
-    ``newest_pending``. A load without a bound has no counts. The source is scanned once for all loads.
+    ``newest_pending``. A load without a bound has no counts. One scan of the source serves a thousand bounds.
     """
     if len({rule.value_type for rule in rules}) != 1:
         raise ValueError("the rules must all have bounds of one type")
@@ -95,9 +95,10 @@ def pending_rows(
     )
 
     distinct = bounded.select("lower_bound").dropna().distinct().orderBy("lower_bound")
-    texts = collect_at_most(distinct.select(F.col("lower_bound").cast("string")), MAX_BOUNDS, "distinct bounds")
+    texts = list(distinct.select(F.col("lower_bound").cast("string")).toLocalIterator())
     bounds = [F.lit(text).cast(rules[0].value_type) for (text,) in texts or [(None,)]]
-    counts = count_above(source, update, bounds)
+    groups = (bounds[start : start + BOUNDS_PER_SCAN] for start in range(0, len(bounds), BOUNDS_PER_SCAN))
+    counts = reduce(DataFrame.union, (count_above(source, update, group) for group in groups))
     return bounded.join(counts, F.col("lower_bound") == F.col("bound"), "left").select(
         *bounded.columns,
         F.when(F.col("lower_bound").isNotNull(), F.zeroifnull("row_count")).alias("pending_rows"),

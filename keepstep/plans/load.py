@@ -6,11 +6,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.bounded import evaluate
-from keepstep.functions.names import all_quoted
+from keepstep.functions.names import all_quoted, distinct_names
+from keepstep.functions.rules import Rule
 from keepstep.operators.checks import post_load_checks
 from keepstep.operators.measures import Measured
 from keepstep.operators.shaping import cast_extract, first_rows
@@ -34,7 +35,7 @@ class LoadResult:
 
     ``reference`` is the value it left behind, or ``None`` for a full load. ``checks`` is the row of
     ``post_load_checks``, if the settings asked for it. ``resumed`` says that it first finished a
-    stopped run, whose rows it doesn't count.
+    stopped run, whose rows it doesn't count. ``warning`` tells of settings that are valid but doubtful.
     """
 
     table: Table
@@ -43,15 +44,22 @@ class LoadResult:
     change: JournalEntry
     checks: Row | None
     resumed: bool
+    warning: str | None
 
 
 def open_source(spark: SparkSession, settings: LoadSettings) -> Source:
     """The configured source: a table of the database if there is one, else a table that Spark knows."""
-    if settings.database is None:
+    if (database := settings.database) is None:
         return FrameSource(spark.table(settings.source_table))
-    if settings.split_column is None and settings.connections > 1:
-        log.warning("%s is read through one connection; name a split_column to use more", settings.source_table)
-    return JdbcSource(spark, settings.database, settings.source_table, settings.split_column, settings.connections)
+    try:
+        source = JdbcSource(spark, database, settings.source_table, settings.split_column, settings.connections)
+    except FileNotFoundError as error:
+        raise SettingsError("jdbc_jar", str(error)) from error
+    if settings.split_column or settings.connections == 1:
+        return source
+    # An increment has an upper bound, so a row whose update value changes can't pass from one range to another.
+    last_resort = () if settings.mode.overwrites else (settings.update_column,)
+    return source.split_by_first(settings.primary_key + last_resort)
 
 
 def check_loaded(table: Table, batch: DataFrame, keys: Sequence[str], update: str) -> Row:
@@ -128,28 +136,32 @@ class Load:
         """
         settings = self.settings
         resumed = self.resume(on_step)
-        increment = self.increment(before)
-        extract, newest = self.source.extract(settings.select_columns, increment), Observation()
-        if increment:
-            extract = extract.observe(newest, increment.rule.next_reference(F.col(UPDATE_VALUE)).alias("value"))
-        batch = self._cast(extract)
-
-        table, checks = self.open_target(batch), None
+        increment, seen = self.increment(before), Observation()
+        extract = self.source.extract(settings.select_columns, increment)
+        table, checks = self.open_target(self._cast(extract)), None
 
         def check_while_staged(step: Step) -> None:
             nonlocal checks
             if step is Step.BOOKMARKED and settings.check_after_load:
-                checks = check_loaded(table, applied.rows, settings.primary_key, settings.update_column)
+                checks = check_loaded(table, versions.rows, settings.primary_key, settings.update_column)
             on_step(step)
 
         with Change(table, settings.staging_database, check_while_staged) as change:
-            applied = staged = change.settle(self.named_for(table, batch))
-            if settings.deduplicate_batch:
-                applied = change.settle(keep_latest(staged.rows, settings.primary_key, settings.update_column))
-            self._apply(change, applied)
-            if increment and staged.row_count and (value := newest.get["value"]) is not None:
-                change.bookmark(settings.reference_file, value)
-        return LoadResult(table, staged.row_count, self.reference(), change.committed, checks, resumed)
+            if increment:
+                extract = change.observed(extract, seen, *self._progress_figures(increment.rule))
+            batch = self._cast(extract)
+            if settings.add_new_columns:
+                change.add_columns(batch.schema)
+            extracted, applied = self._stage(change, self.named_for(table, batch))
+            if settings.check_after_load:
+                names = distinct_names([*settings.primary_key, settings.update_column])
+                versions = change.stage(applied.rows.select(*all_quoted(names)))
+            figures = seen.get if increment and extracted.row_count else {}
+            self._apply(change, applied, figures.get("some_recur", False), figures.get("all_recur", False))
+            if figures.get("newest") is not None:
+                change.bookmark(settings.reference_file, figures["newest"])
+        outcome = extracted.row_count, self.reference(), change.committed, checks, resumed
+        return LoadResult(table, *outcome, self._layout_warning(table))
 
     def target(self) -> Table:
         """The target as it stands. It must exist."""
@@ -166,8 +178,8 @@ class Load:
             self._check_columns(table.schema.names)
             if partition and partition != (table.partition_column or "").lower():
                 raise SettingsError("partition_column", f"the target isn't partitioned by {partition}")
-            if settings.add_new_columns:
-                table = table.with_columns_of(batch.schema)
+            if warning := self._layout_warning(table):
+                log.warning("%s: %s", table.name, warning)
         else:
             self._check_columns(batch.columns)
             if database := settings.target_table.rpartition(".")[0]:
@@ -179,7 +191,32 @@ class Load:
 
     def named_for(self, table: Table, batch: DataFrame) -> DataFrame:
         """``batch`` under the names by which it is matched to ``table``."""
-        return batch.toDF(*table.schema.names) if self.settings.match_by_position else batch
+        if not self.settings.match_by_position:
+            return batch
+        if len(batch.columns) != len(table.schema):
+            raise SettingsError("cast_query", f"it gives {len(batch.columns)} columns for {len(table.schema)}")
+        return batch.toDF(*table.schema.names)
+
+    def _progress_figures(self, rule: Rule) -> list[Column]:
+        """Aggregates of an extract: its ``newest`` value, and whether some or all rows may have been read before."""
+        value = F.col(UPDATE_VALUE)
+        recurs = rule.may_recur(value, F.lit(self.reference()))
+        newest = rule.next_reference(value).alias("newest")
+        return [newest, F.bool_or(recurs).alias("some_recur"), F.bool_and(recurs).alias("all_recur")]
+
+    def _layout_warning(self, table: Table) -> str | None:
+        if table.partition_column and not self.settings.mode.is_partitioned:
+            return f"the partition flag is off, so all partitions by {table.partition_column} are loaded as one table"
+        return None
+
+    def _stage(self, change: Change, batch: DataFrame) -> tuple[Measured, Measured]:
+        """The batch as extracted, and as it is to be applied. One that goes in whole is written in its final form."""
+        settings = self.settings
+        stage = change.settle if settings.mode is Mode.KEEP_LATEST else change.prepare
+        if not settings.deduplicate_batch:
+            return (stage(batch),) * 2
+        extracted = change.settle(batch)
+        return extracted, stage(keep_latest(extracted.rows, settings.primary_key, settings.update_column))
 
     def _cast(self, extract: DataFrame) -> DataFrame:
         return cast_extract(extract.drop(UPDATE_VALUE), self.settings.cast_query)
@@ -200,9 +237,11 @@ class Load:
             if absent := [name for name in columns if name.lower() not in present]:
                 raise SettingsError(setting, f"the target has no column {', '.join(absent)}")
 
-    def _apply(self, change: Change, batch: Measured) -> None:
+    def _apply(self, change: Change, batch: Measured, some_recur: bool, all_recur: bool) -> None:
         settings, keys = self.settings, self.settings.primary_key
         match settings.mode:
+            case Mode.UPSERT if some_recur:
+                modes.upsert_again(change, batch, keys, all_read_before=all_recur)
             case Mode.UPSERT:
                 modes.upsert(change, batch, keys)
             case Mode.PARTITION_OVERWRITE:
@@ -211,5 +250,5 @@ class Load:
                 modes.replace(change, batch)
             case Mode.KEEP_LATEST:
                 group = settings.version_group
-                reread = (keys or group) if settings.selection_rule.overlaps else ()
+                reread = (keys or group) if some_recur or settings.selection_rule.overlaps else ()
                 modes.append_keep_latest(change, batch, group, settings.update_column, skip_stored=reread)

@@ -13,7 +13,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepstep.operators.matching import by_keys, has_key, narrowed_to, not_yet_in, one_per_key
+from keepstep.functions.names import all_quoted
+from keepstep.operators.history import with_end_times
+from keepstep.operators.matching import by_keys, has_key, narrowed_to, not_yet_in, one_per_key, same_rows, with_keys_in
 from keepstep.operators.measures import Measured
 from keepstep.operators.versions import contested_groups, last_overwrites, outdated
 from keepstep.sinks.change import Batch, Change
@@ -39,17 +41,33 @@ def upsert(change: Change, batch: Batch, keys: Sequence[str]) -> None:
     _remove_keys(change, change.add(batch), keys)
 
 
+def upsert_again(change: Change, batch: Batch, keys: Sequence[str], *, all_read_before: bool = False) -> None:
+    """``upsert`` for a batch of which an earlier run may have loaded a part, or perhaps ``all_read_before``.
+
+    No key replaces a keyless row, so it is added only as often as the batch has it more than the table.
+    A batch that was all read before touches no file unless a row has changed.
+    """
+    table, batch = change.table, change.prepare(batch)
+    keyed = has_key(keys) if keys else F.lit(False)
+    keyless = batch.rows.where(~keyed)
+    missing = keyless.exceptAll(table.read_partitions(batch.partitions).where(~keyed))
+    if not keys or (all_read_before and same_rows(batch.rows.where(keyed), with_keys_in(table.read(), batch, keys))):
+        change.add(missing)
+    else:
+        upsert(change, batch if keyless.isEmpty() else batch.rows.where(keyed).union(missing), keys)
+
+
 def overwrite_partitions(change: Change, batch: Batch, keys: Sequence[str] = ()) -> None:
     """Replace the partitions that the batch has rows for, and remove its ``keys`` from all others."""
     added = change.add(batch)
-    change.remove_partitions(change.table.partitions_of(added.rows))
+    change.remove_partitions(added.partitions)
     _remove_keys(change, added, keys)
 
 
-def reload_partitions(change: Change, rows: DataFrame, partitions: Collection[Partition]) -> None:
-    """Give each named partition exactly those of ``rows`` that belong to it, even if that is none."""
+def reload_partitions(change: Change, rows: DataFrame, partitions: Collection[Partition]) -> Measured:
+    """Give each named partition exactly those of ``rows`` that belong to it, even if that is none; return them."""
     change.remove_partitions(partitions)
-    change.add(change.table.align(rows).where(change.table.is_in(partitions)))
+    return change.add(change.table.align(rows).where(change.table.is_in(partitions)))
 
 
 def append_keep_latest(
@@ -110,6 +128,25 @@ def overwrite_by_delivery(change: Change, batch: Batch, keys: Sequence[str], del
     _remove_keys(change, batch, keys)
 
 
+def add_versions(change: Change, batch: DataFrame, keys: Sequence[str], since: str, until: str) -> None:
+    """Add the batch's versions to a history, in which each row holds from ``since`` up to ``until``.
+
+    The batch has all columns but ``until``, and no null in ``keys`` or ``since``. Equal rows are one version.
+    A late one takes its place in time and shortens those before it. Only partitions with a version that
+    gets another end are rewritten, so loading a batch again changes nothing.
+    """
+    names = [name for name in change.table.schema.names if name != until]
+    batch = change.settle(batch.distinct().withColumn(until, F.lit(None)))
+    stored = with_keys_in(change.table.read(), batch, keys).withColumn("_stored", F.lit(True))
+    both = stored.unionByName(batch.rows.withColumn("_stored", F.lit(False)))
+    versions = both.groupBy(*all_quoted(names)).agg(F.max("_stored").alias("_stored"), F.max(until).alias("_before"))
+    ended = with_end_times(versions, keys, since, until)
+    changed = change.stage(ended.where(~F.col("_stored") | ~F.col("_before").eqNullSafe(F.col(until))).drop("_before"))
+    if changed.row_count:
+        change.add(changed.rows.drop("_stored"))
+        change.remove(by_keys(changed, keys, null_safe=[name for name in names if name not in keys]))
+
+
 def _remove_keys(change: Change, rows: Measured, keys: Sequence[str]) -> None:
     if keys and rows.row_count:
         change.remove(by_keys(rows, keys))

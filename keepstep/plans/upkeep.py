@@ -17,8 +17,9 @@ from keepstep.operators.reconcile import deleted_keys, drifted_partitions
 from keepstep.plans import modes
 from keepstep.plans.load import Load
 from keepstep.plans.settings import SettingsError
-from keepstep.session import pinned
+from keepstep.session import bytes_setting, in_session, joining_session, pinned
 from keepstep.sinks.change import Change
+from keepstep.sinks.layout import TASK_SIZE, Spread
 from keepstep.sinks.table import MAX_PARTITIONS, Table
 from keepstep.sources.extract import Increment
 from keepstep.sources.reference_file import write_reference
@@ -50,19 +51,18 @@ def repair_drift(table: Table, wanted: DataFrame, staging_database: str | None =
     Returns one row for each of them: the partition, ``rows_before``, ``rows_after`` and the ``effect``,
     which is ``created``, ``emptied`` or ``rewritten``.
     """
-    if not table.partition_column:
+    if not (partition := table.partition_column):
         raise SettingsError("partition_column", f"{table.name} has no partitions to compare; replace it instead")
     with Change(table, staging_database) as change:
-        drifted = pinned(drifted_partitions(table.align(wanted), change.table.read(), table.partition_column))
-        modes.reload_partitions(change, wanted, table.partitions_of(drifted))
-    before, after = F.col("target_rows"), F.col("source_rows")
-    effect = F.when(before == 0, "created").when(after == 0, "emptied").otherwise("rewritten")
-    return drifted.select(
-        column(table.partition_column),
-        before.alias("rows_before"),
-        after.alias("rows_after"),
-        effect.alias("effect"),
-    )
+        drifted = pinned(drifted_partitions(table.align(wanted), change.table.read(), partition))
+        # The source is read again for the rows and may have moved on, so the report counts what is stored.
+        stored = modes.reload_partitions(change, wanted, table.partitions_of(drifted))
+        counted = drifted.select(column(partition), "target_rows", F.lit(0).alias("stored"))
+        counted = counted.union(stored.rows.select(column(partition), F.lit(0), F.lit(1)))
+        before, after = F.sum("target_rows"), F.sum("stored")
+        effect = F.when(before == 0, "created").when(after == 0, "emptied").otherwise("rewritten")
+        figures = before.alias("rows_before"), after.alias("rows_after"), effect.alias("effect")
+        return pinned(counted.groupBy(column(partition)).agg(*figures))
 
 
 def purge_deleted(table: Table, source: DataFrame, keys: Sequence[str], staging_database: str | None = None) -> None:
@@ -71,20 +71,22 @@ def purge_deleted(table: Table, source: DataFrame, keys: Sequence[str], staging_
         modes.delete_keys(change, deleted_keys(table.align_keys(source, keys), change.table.read(), keys), keys)
 
 
-def merge_small_files(table: Table, small_bytes: int = 1 << 20, staging_database: str | None = None) -> DataFrame:
+def merge_small_files(table: Table, small_bytes: int | None = None, staging_database: str | None = None) -> DataFrame:
     """Rewrite the partitions that have several files below ``small_bytes``, as frequent appends leave them.
 
-    No row changes. Returns one row for each of them: the ``partition``, ``files_before`` and ``files_after``.
+    By default that is an eighth of the session's task size, since a full task's rows shrink when they are
+    encoded. No row changes. Returns one row for each: the ``partition``, ``files_before`` and ``files_after``.
     """
+    small = F.col("file_size") < (small_bytes or bytes_setting(table.spark, TASK_SIZE) // 8)
     with Change(table, staging_database) as change:
-        counts = change.table.files().groupBy("partition").agg(
-            F.count("*").alias("files"), F.count_if(F.col("file_size") < small_bytes).alias("small")
-        )
+        counts = table.files().groupBy("partition").agg(F.count("*").alias("files"), F.count_if(small).alias("small"))
         scattered = counts.where(F.col("small") > 1).drop("small")
-        before = dict(collect_at_most(scattered, MAX_PARTITIONS, f"partitions in {table.name}"))
-        modes.reload_partitions(change, change.table.read_partitions(before), before)
-    after = table.files(before).groupBy("partition").agg(F.count("*").alias("files_after"))
-    report = [(name, before[name], files) for name, files in after.collect()]
+        found = dict(collect_at_most(scattered, MAX_PARTITIONS, f"partitions in {table.name}"))
+        before = {name: found[name] for name in found.keys() & table.partitions()}
+        change.remove_partitions(before)
+        change.add(change.prepare(table.read_partitions(before), Spread.FEWEST_FILES))
+    after = dict(collect_at_most(table.files().groupBy("partition").count(), MAX_PARTITIONS, "partitions"))
+    report = [(name, files, after.get(name, 0)) for name, files in before.items()]
     return local_frame(table.spark, report, "partition string, files_before bigint, files_after bigint")
 
 
@@ -95,8 +97,9 @@ def snapshot_affected(table: Table, batch: DataFrame, keys: Sequence[str], snaps
     """
     matched = by_keys(batch, keys).tally(table.read(), table.partition_column)
     affected = table.read_partitions(table.partitions_of(matched))
-    marked = flag_keys_in(affected, batch, keys, "superseded")
+    marked = in_session(flag_keys_in(affected, batch, keys, "superseded"), joining_session(table.spark))
     marked.write.saveAsTable(snapshot_table, format="orc", mode="overwrite")
+    table.spark.catalog.refreshTable(snapshot_table)
     return table.spark.table(snapshot_table)
 
 

@@ -25,6 +25,12 @@ _SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
 }
 
+_JOIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 def build_session(app_name: str = "keepstep", *, metastore: bool = True) -> SparkSession:
     """Start a session for running loads. Master and resources come from ``spark-submit``."""
@@ -59,14 +65,19 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 
 def private_session(
-    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+    spark: SparkSession,
+    settings: Mapping[str, str],
+    defaults: Mapping[str, str] | None = None,
+    catalog_of: SparkSession | None = None,
 ) -> SparkSession:
-    """A session on the same catalog with the SQL settings of ``spark``, over ``defaults`` and under ``settings``.
+    """A session with the SQL settings of ``spark``, over ``defaults`` and under ``settings``.
+
+    It is on the same catalog, unless it is to have the ``catalog_of`` another session.
 
     Some behaviour, such as dynamic partition overwrite, can only be chosen per session. Changing it on
     a shared session would leak into whatever other threads are writing at that moment.
     """
-    private = spark.newSession()
+    private = (catalog_of or spark).newSession()
     inherited, chosen = (dict(session.sql("SET").collect()) for session in (private, spark))
     for name, _ in chosen.items() - inherited.items():
         # A later getOrCreate can leave start-up settings on a session, where they are idle and can't be set.
@@ -80,12 +91,19 @@ def private_session(
     return private
 
 
-def tuned_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+def tuned_session(
+    spark: SparkSession, settings: Mapping[str, str] | None = None, defaults: Mapping[str, str] | None = None
+) -> SparkSession:
     """A ``private_session`` whose defaults suit loads. They change plans, never results."""
     # Spark would start a task for each partition folder, which takes longer than listing it.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
-    return private_session(spark, settings or {}, _SKEW_SETTINGS | listing)
+    return private_session(spark, settings or {}, {**_SKEW_SETTINGS, **listing, **(defaults or {})})
+
+
+def joining_session(spark: SparkSession) -> SparkSession:
+    """A ``tuned_session`` that cuts a hot key of a join into tasks no larger than the others, whatever was set."""
+    return tuned_session(spark, _JOIN_SETTINGS)
 
 
 def bytes_setting(spark: SparkSession, name: str) -> int:
@@ -96,6 +114,8 @@ def bytes_setting(spark: SparkSession, name: str) -> int:
 
 def in_session(rows: DataFrame, other: SparkSession) -> DataFrame:
     """The same ``rows``, to be computed under the settings of the ``other`` session."""
+    if rows.sparkSession is other:
+        return rows
     view = f"keepstep_{new_id()}"
     rows.createGlobalTempView(view)
     try:

@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import replace
-from functools import reduce
 from types import TracebackType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql.types import StructType
 
 from keepstep.operators.matching import Match, by_keys
 from keepstep.operators.measures import Measured, measure
-from keepstep.session import tuned_session
+from keepstep.session import in_session, joining_session
 from keepstep.sinks import journal
 from keepstep.sinks.journal import JournalEntry, Step, StepListener
-from keepstep.sinks.layout import TASK_SIZE
-from keepstep.sinks.staging import Staged, StagingArea
+from keepstep.sinks.layout import Spread, Writer
+from keepstep.sinks.staging import Prepared, Staged, StagingArea
 from keepstep.sinks.table import Partition, Table
 
 # A plain DataFrame is read once, into a staging table. Measured rows can't change and may be read again.
 Batch = DataFrame | Measured
 
-# Whatever the caller's settings, a hot key in a change's joins is cut into tasks no larger than the others.
-_JOIN_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true", TASK_SIZE: "4m"}
-
 
 class Change:
     """Collects a change inside a ``with`` block and commits it at the block's end::
@@ -33,7 +30,8 @@ class Change:
             change.remove(by_keys(batch, ["id"]))
 
     Removals only concern rows that were stored before. Partitions that lose rows are rewritten, all
-    in one job; those that only gain rows get new files; the others aren't touched.
+    in one job; those that only gain rows get new files; the others aren't touched. Rows are written
+    once, as staged files that the commit then moves into the table.
 
     If the block raises, the table stays as it was. If the commit stops part-way, the next ``Change``
     on the table finishes it first. A table must have one writer at a time.
@@ -42,13 +40,15 @@ class Change:
     def __init__(
         self, table: Table, staging_database: str | None = None, on_step: StepListener = journal.log_step
     ) -> None:
-        self.table = table.seen_from(tuned_session(table.spark, _JOIN_SETTINGS))
+        self.table = table.seen_from(joining_session(table.spark))
         self.committed: JournalEntry | None = None
         self._target = table
-        self._staging = StagingArea.open(self.table.spark, staging_database)
+        self._staging = StagingArea.open(self.table, staging_database)
+        # With the caller's sizes, as the small tasks that suit joins would make small files.
+        self._writer = Writer(table.spark)
         self._on_step = on_step
         self._batches: set[str] = set()
-        self._added: list[Staged] = []
+        self._added: list[Prepared] = []
         self._cleared: set[Partition] = set()
         self._removal: Match | None = None
         self._bookmarks: dict[str, str] = {}
@@ -67,6 +67,10 @@ class Change:
             if self.committed is None and not self._is_recorded():
                 self._staging.drop()
 
+    def observed(self, rows: DataFrame, observation: Observation, *figures: Column) -> DataFrame:
+        """``rows.observe`` for a batch. An observation is only completed by the session that runs the write."""
+        return in_session(rows, self._writer.session).observe(observation, *figures)
+
     def stage(self, rows: DataFrame) -> Staged:
         """Compute ``rows`` once and keep them until the change ends."""
         staged = self._staging.stage(rows)
@@ -85,13 +89,27 @@ class Change:
         self._batches.add(staged.name)
         return staged
 
-    def add(self, batch: Batch) -> Measured:
-        """Add the rows of ``batch``, which may be read from the table itself, and return them as settled."""
-        if not self._is_ready(batch):
-            batch = self.settle(batch.rows if isinstance(batch, Measured) else batch)
-        if batch.row_count:
-            self._added.append(batch)
-        return batch
+    def prepare(self, batch: Batch, spread: Spread = Spread.BY_PARTITION) -> Prepared:
+        """Like ``settle``, for a batch that may be added as it is, which then takes no further write."""
+        if self._is_ready(batch) and isinstance(batch, Prepared):
+            return batch
+        prepared = self._write(self.table.align(batch.rows if isinstance(batch, Measured) else batch), spread)
+        self._batches.add(prepared.name)
+        self._on_step(Step.STAGED)
+        return prepared
+
+    def add(self, batch: Batch) -> Prepared:
+        """Add the rows of ``batch``, which may be read from the table itself, and return them as prepared."""
+        prepared = self.prepare(batch.rows if any(batch is added for added in self._added) else batch)
+        if prepared.row_count:
+            self._added.append(prepared)
+        return prepared
+
+    def add_columns(self, schema: StructType) -> None:
+        """Give the table the columns of ``schema`` that it lacks. This must come before any batch."""
+        if self._batches:
+            raise ValueError("columns must be added before rows")
+        self.table = self.table.widened(schema)
 
     def remove(self, match: Match) -> None:
         """Remove the rows that ``match`` picks, from whichever partitions hold them."""
@@ -123,34 +141,29 @@ class Change:
         existing = self.table.partitions()
         staying = existing - self._cleared
         rewritten, removal = self._locate(self._removal) if self._removal and staying else (set(), None)
-        if not self.table.is_native:
-            # After a stop, nothing would tell which part of an append had arrived.
-            rewritten |= self._partitions_of(self._added) & staying
 
-        staged, grouped = list(self._added), None
+        prepared = list(self._added)
         if rewritten:
-            rows = self.table.read_partitions(rewritten)
-            staged.append(self._staging.stage(removal.others(rows) if removal else rows))
-            if not removal or removal.is_broadcast:
-                grouped = staged[-1].name
+            spread = Spread.AS_READ if removal.is_broadcast else Spread.BY_PARTITION
+            prepared.append(self._write(removal.others(self.table.read_partitions(rewritten)), spread))
 
-        filled = self._partitions_of(staged)
+        filled = set().union(*(part.partitions for part in prepared))
         replaced = (self._cleared & existing) | rewritten
-        appended = filled - replaced
-        # A new partition can be written either way, so it never causes a second write.
-        if not self.table.is_native or (filled & replaced and not appended & existing):
-            appended = set()
         return JournalEntry(
             run_id=self._staging.run_id,
             staging_database=self._staging.database,
-            staged=[part.name for part in staged if part.name != grouped],
-            grouped=grouped,
-            overwritten=_in_order(filled - appended),
-            appended=_in_order(appended),
+            folders=[part.folder for part in prepared if part.row_count],
+            overwritten=_in_order(filled & replaced),
+            appended=_in_order(filled - replaced),
             emptied=_in_order(replaced - filled),
+            locations=list(self.table.unusual_locations(filled & existing).items()),
+            new_columns=self._target.lacking(self.table.schema).toDDL(),
             bookmarks=self._bookmarks,
         )
 
+    def _write(self, rows: DataFrame, spread: Spread) -> Prepared:
+        return self._staging.prepare(rows, self.table, spread, self._writer)
+
     def _locate(self, removal: Match) -> tuple[set[Partition], Match]:
         """The partitions that hold a row to remove, and the cheapest match that picks those rows.
 
@@ -162,13 +175,7 @@ class Change:
         if removal.is_broadcast:
             return table.partitions_of(removal.picked(candidates)), removal
         found = self._staging.stage(removal.tally(candidates, table.partition_column))
-        return self._partitions_of([found]), by_keys(found, (), null_safe=removal.columns)
-
-    def _partitions_of(self, staged: list[Staged]) -> set[Partition]:
-        filled = [part.rows for part in staged if part.row_count]
-        if filled and self.table.partition_column:
-            return self.table.partitions_of(reduce(DataFrame.union, filled))
-        return {None} if filled else set()
+        return table.partitions_of(found.rows), by_keys(found, (), null_safe=removal.columns)
 
     def _is_ready(self, batch: Batch) -> bool:
         """Whether this change has staged ``batch`` in the table's own columns and types."""

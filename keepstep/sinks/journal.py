@@ -1,8 +1,9 @@
 """The journal of a table: the record of a change that is fully staged but perhaps not yet fully applied.
 
-ORC and Parquet tables have no transactions, and a change takes several statements. So the outcome is
-staged first, then written down here, and only then applied, in steps that can all be repeated. Wherever
+ORC and Parquet tables have no transactions, and a change takes several statements. So its files are
+staged first, then written down here, and only then moved in, in steps that can all be repeated. Wherever
 a run stops, the table is either untouched or can be brought to the intended state from this record.
+No row is encoded after the record, so no value can make a recorded change fail.
 
 The record is a view beside the table, so that every writer finds it and only one can exist.
 """
@@ -14,13 +15,12 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from enum import StrEnum
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from keepstep.functions.names import all_quoted
 from keepstep.sinks.staging import StagingArea
 from keepstep.sinks.table import Partition, Table
+from keepstep.sources import small_files
 from keepstep.sources.reference_file import write_reference
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,8 @@ class Step(StrEnum):
 
     STAGED = "staged"
     RECORDED = "recorded"
-    OVERWRITTEN = "overwritten"
-    APPENDED = "appended"
+    CLEARED = "cleared"
+    MOVED = "moved"
     APPLIED = "applied"
     BOOKMARKED = "bookmarked"
 
@@ -49,17 +49,18 @@ def log_step(step: Step) -> None:
 class JournalEntry:
     """What a run has decided to do.
 
-    ``staged`` are the tables with the rows for the listed partitions. ``grouped`` names one more, of
-    rows for overwritten partitions that still lie together as they were stored.
+    The ``folders`` hold the files for the partitions that are ``overwritten`` or ``appended`` to.
+    ``locations`` lists those of them that the catalog keeps in an unusual place. ``new_columns`` is DDL.
     """
 
     run_id: str
     staging_database: str
-    staged: list[str]
-    grouped: str | None
+    folders: list[str]
     overwritten: list[Partition]
     appended: list[Partition]
     emptied: list[Partition]
+    locations: list[tuple[Partition, str]]
+    new_columns: str
     bookmarks: dict[str, str]
 
 
@@ -82,27 +83,28 @@ def resume(table: Table, on_step: StepListener = log_step) -> JournalEntry | Non
     entry = pending_entry(table)
     if entry:
         log.warning("resuming run %s on %s", entry.run_id, table.name)
-        table.repair()
-        apply(table, entry, on_step, repeated=True)
+        apply(table, entry, on_step)
     return entry
 
 
-def apply(table: Table, entry: JournalEntry, on_step: StepListener, *, repeated: bool = False) -> None:
+def apply(table: Table, entry: JournalEntry, on_step: StepListener) -> None:
     """Carry out a recorded entry, move its bookmarks and clear it away."""
-    spark = table.spark
-    if entry.overwritten:
-        grouped = spark.table(entry.grouped) if entry.grouped else None
-        table.overwrite_partitions(_staged_rows(table, entry, entry.overwritten), grouped)
-    on_step(Step.OVERWRITTEN)
-
-    if entry.appended:
-        rows, prefix = _staged_rows(table, entry, entry.appended), f"run-{entry.run_id}"
-        if repeated:
-            rows = _still_to_append(table, rows, table.read_files(entry.appended, prefix))
-        table.append(rows, prefix)
-    on_step(Step.APPENDED)
-
-    table.drop_partitions(entry.emptied)
+    spark, locations = table.spark, dict(entry.locations)
+    if entry.new_columns:
+        table.add_columns(StructType.fromDDL(entry.new_columns))
+
+    # Once a staged file may have moved in, clearing again would lose it.
+    mark = entry.folders and f"{entry.folders[0]}/_CLEARED"
+    if not (mark and small_files.exists(spark, mark)):
+        table.drop_partitions([*entry.overwritten, *entry.emptied])
+        if mark:
+            small_files.write_text(spark, mark, "")
+    on_step(Step.CLEARED)
+
+    table.take_files(entry.folders, locations)
+    on_step(Step.MOVED)
+
+    table.list_partitions([*entry.overwritten, *entry.appended], locations)
     on_step(Step.APPLIED)
 
     for path, value in entry.bookmarks.items():
@@ -110,23 +112,7 @@ def apply(table: Table, entry: JournalEntry, on_step: StepListener, *, repeated:
     on_step(Step.BOOKMARKED)
 
     spark.sql(f"DROP VIEW IF EXISTS {_view(table)}")
-    StagingArea(spark, entry.staging_database, entry.run_id).drop()
-
-
-def _staged_rows(table: Table, entry: JournalEntry, partitions: list[Partition]) -> DataFrame:
-    if not entry.staged:
-        return table.spark.table(entry.grouped).limit(0)
-    parts = (table.spark.table(name).select(*all_quoted(table.schema.names)) for name in entry.staged)
-    return reduce(DataFrame.union, parts).where(table.is_in(partitions))
-
-
-def _still_to_append(table: Table, rows: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``rows`` without those that have ``arrived``. Counting settles all but the partitions written in part."""
-    due, written = table.rows_per_partition(rows), table.rows_per_partition(arrived)
-    missing = rows.where(~table.is_in(written))
-    if unfinished := [name for name, count in written.items() if count < due[name]]:
-        return missing.union(rows.where(table.is_in(unfinished)).exceptAll(arrived.where(table.is_in(unfinished))))
-    return missing
+    StagingArea(table, entry.staging_database, entry.run_id).drop()
 
 
 def _view(table: Table) -> str:

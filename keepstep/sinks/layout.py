@@ -3,52 +3,84 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from enum import Enum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from keepstep.functions.names import all_quoted, column
-from keepstep.session import bytes_setting, in_session, private_session
+from keepstep.functions.names import column
+from keepstep.session import bytes_setting, in_session, tuned_session
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
+# Both trade the task size for speed.
+_HASTE = ("spark.sql.adaptive.coalescePartitions.parallelismFirst", "spark.sql.adaptive.localShuffleReader.enabled")
 _SMALLEST_SPLIT = 4 << 20
 
+_WRITE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Opening a file costs more than filling a small one, so even a small write uses all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 # The session's settings and the table's options both take precedence over these.
 _WRITE_DEFAULTS = {
     # A task with no more partitions than this streams its rows out instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Each open ORC file holds several such buffers per column.
     "orc.compress.size": "65536",
+    # A live source may answer differently when a lost task is repeated. Then no write may mix both answers.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
 
 
+class Spread(Enum):
+    """How rows reach their write tasks."""
+
+    # They lie together by partition already and need no shuffle.
+    AS_READ = auto()
+    # A small partition goes to one task, and a large one to enough of them to keep the cores busy.
+    BY_PARTITION = auto()
+    # Every task gets the session's full task size, even if that leaves cores idle.
+    FEWEST_FILES = auto()
+
+
+class Writer:
+    """A private ``session`` for writes, one after another, with the sizes that ``spark`` has set."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.session = tuned_session(spark, _WRITE_SETTINGS, _WRITE_DEFAULTS)
+        self._task_bytes = bytes_setting(spark, TASK_SIZE)
+
+    def arrange(
+        self, rows: DataFrame, partition_column: str | None, settings: Mapping[str, str], spread: Spread
+    ) -> DataFrame:
+        """``rows`` arranged for the next write, which takes place under ``settings``.
+
+        A large partition is split over as many tasks as its size calls for, which a plain ``repartition``
+        by the column wouldn't do.
+        """
+        by, task_bytes = [column(partition_column)] if partition_column else [], self._task_bytes
+        if spread is Spread.BY_PARTITION:
+            # A hot partition of the full size could leave most cores idle.
+            task_bytes = min(task_bytes, max(_SMALLEST_SPLIT, _bytes_per_core(rows)))
+        if spread is Spread.FEWEST_FILES or (spread is Spread.BY_PARTITION and by):
+            rows = rows.hint("rebalance", *by)
+        sizes = {TASK_SIZE: str(task_bytes), **dict.fromkeys(_HASTE, str(spread is not Spread.FEWEST_FILES))}
+        for name, value in {**sizes, **settings}.items():
+            self.session.conf.set(name, value)
+        return in_session(rows, self.session)
+
+
 def for_writing(
-    rows: DataFrame, partition_column: str | None, settings: Mapping[str, str], grouped: DataFrame | None = None
+    rows: DataFrame, partition_column: str | None, settings: Mapping[str, str], spread: Spread = Spread.BY_PARTITION
 ) -> DataFrame:
-    """``rows`` arranged for a write under the given session ``settings``.
-
-    Each small partition goes to a single task and so gets one file. A large one is split over as many
-    tasks as its size calls for, which a plain ``repartition`` by the column wouldn't do. The ``grouped``
-    rows lie together by partition already and join the write without a shuffle.
-    """
-    if partition_column:
-        settings = {
-            "spark.sql.adaptive.enabled": "true",
-            # Opening a file costs more than filling a small one, so even a small write uses all cores.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            TASK_SIZE: str(_task_bytes(rows)),
-            **settings,
-        }
-        rows = rows.hint("rebalance", column(partition_column))
-    if grouped is not None:
-        rows = grouped.select(*all_quoted(rows.columns)).union(rows)
-    return in_session(rows, private_session(rows.sparkSession, settings, _WRITE_DEFAULTS))
-
-
-def _task_bytes(rows: DataFrame) -> int:
-    """The session's task size, lowered where a hot partition of that size would leave most cores idle."""
-    spark = rows.sparkSession
+    """``rows`` arranged by a ``Writer`` of their own."""
+    return Writer(rows.sparkSession).arrange(rows, partition_column, settings, spread)
+
+
+def _bytes_per_core(rows: DataFrame) -> int:
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    per_core = estimate // spark.sparkContext.defaultParallelism
-    return min(bytes_setting(spark, TASK_SIZE), max(_SMALLEST_SPLIT, per_core))
+    return estimate // rows.sparkSession.sparkContext.defaultParallelism

@@ -9,11 +9,13 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 
 from keepstep.operators.measures import Measured, measures
 from keepstep.session import new_id, shared_folder
-from keepstep.sinks.table import create_database
+from keepstep.sinks.files import Files, staging_suffix
+from keepstep.sinks.layout import Spread, Writer
+from keepstep.sinks.table import Partition, Table, create_database
 
 
 @dataclass(frozen=True)
@@ -23,33 +25,59 @@ class Staged(Measured):
     name: str
 
 
+@dataclass(frozen=True)
+class Prepared(Staged):
+    """Rows staged in ``folder`` as the very files that the target will hold, for the given ``partitions``."""
+
+    folder: str
+    partitions: set[Partition]
+
+
 class StagingArea:
-    """The staging tables of one run. They carry the run's id, so those of other runs are never in the way."""
+    """The staging tables of one run on ``target``. They carry the run's id, so other runs are never in the way."""
 
-    def __init__(self, spark: SparkSession, database: str, run_id: str) -> None:
-        self.spark = spark
+    def __init__(self, target: Table, database: str, run_id: str) -> None:
+        self.spark = target.spark
         self.database = database
         self.run_id = run_id
+        # On the target's file system and out of its readers' sight. Emptying an unpartitioned table removes
+        # everything inside its location, so there the folder lies beside it.
+        self._folder = target.location.rstrip("/") + ("/" if target.partition_column else "") + staging_suffix(run_id)
         self._written = 0
 
     @classmethod
-    def open(cls, spark: SparkSession, database: str | None = None) -> StagingArea:
+    def open(cls, target: Table, database: str | None = None) -> StagingArea:
         """The area for a new run. A database that doesn't exist is created in the shared folder."""
+        spark = target.spark
         if database is None:
             database = "keepstep_staging_" + hashlib.sha256(shared_folder(spark).encode()).hexdigest()[:8]
         if not spark.catalog.databaseExists(database):
             create_database(spark, database, f"{shared_folder(spark)}/{database}")
-        return cls(spark, database, new_id())
+        return cls(target, database, new_id())
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows`` to a new staging table. They are measured on the way, in the same job."""
-        self._written += 1
-        name = f"{self.database}.run_{self.run_id}_{self._written}"
-        seen = Observation()
+        name, seen = self._next_name(), Observation()
         rows.observe(seen, *measures(rows)).write.saveAsTable(name, format="parquet")
         return Staged(self.spark.table(name), seen.get, name)
 
+    def prepare(self, rows: DataFrame, like: Table, spread: Spread, writer: Writer) -> Prepared:
+        """Like ``stage``, in the format and partition layout of the table that ``rows`` are aligned to."""
+        name, seen = self._next_name(), Observation()
+        copy = like.empty_copy(name, f"{self._folder}/rows-{self._written}")
+        copy.arranged(rows, spread, writer=writer).observe(seen, *measures(rows)).write.insertInto(name)
+        copy.refresh()
+        # A plan that turns out to have no rows may be cut short before it observes any.
+        figures = seen.get if Files(self.spark).data_files(copy.location) else {"rows": 0}
+        partitions = copy.partitions() if figures["rows"] else set()
+        return Prepared(copy.read(), figures, name, copy.location, partitions)
+
     def drop(self) -> None:
-        """Drop this run's staging tables."""
+        """Drop this run's staging tables and files."""
         for table in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE 'run_{self.run_id}_*'").collect():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.tableName} PURGE")
+        Files(self.spark).remove_staging(self._folder, self.run_id)
+
+    def _next_name(self) -> str:
+        self._written += 1
+        return f"{self.database}.run_{self.run_id}_{self._written}"

@@ -6,21 +6,20 @@ import copy
 import json
 import re
 import secrets
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
 
-from keepstep.bounded import collect_at_most, evaluate
+from keepstep.bounded import collect_at_most, evaluate, local_frame
 from keepstep.functions.names import all_quoted, quoted
-from keepstep.functions.partitions import NULL_FOLDER, with_partition_values
+from keepstep.functions.partitions import NULL_FOLDER, storable_partition, with_partition_values
 from keepstep.operators.shaping import align_by_name
-from keepstep.session import private_session
-from keepstep.sinks.layout import OVERWRITE_MODE, for_writing
-from keepstep.sources import small_files
+from keepstep.session import new_id
+from keepstep.sinks.files import Files, for_each
+from keepstep.sinks.layout import OVERWRITE_MODE, Spread, Writer
 
 # A partition is named by its value as text, or by None for null. An unpartitioned table has only that one.
 Partition = str | None
@@ -28,12 +27,8 @@ Partition = str | None
 # More partitions than this in one load mean that the partition column was ill chosen.
 MAX_PARTITIONS = 1_000_000
 
-# Spark finds the null partition of a numeric column only by its folder's name, which strict casts refuse.
-_CLEARING_SETTINGS = {
-    OVERWRITE_MODE: "static",
-    "spark.sql.legacy.skipTypeValidationOnAlterPartition": "true",
-    "spark.sql.storeAssignmentPolicy": "legacy",
-}
+# The table properties that decide how its files are written.
+_FORMAT_PROPERTIES = ("orc.", "parquet.", "avro.", "compression", "serialization.", "skip.")
 
 _NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
@@ -59,20 +54,13 @@ def _declared(fields: Iterable[StructField]) -> str:
     return "(" + ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields) + ")"
 
 
-def _shows_files(rows: DataFrame) -> bool:
-    try:
-        rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return False
-    return True
+def _partition_named(folder: str) -> Partition:
+    value = unquote(folder.partition("=")[2])
+    return None if value == NULL_FOLDER else value
 
 
 class Table:
-    """Reads and single write statements. Use a ``Change`` for writes that must survive a stop.
-
-    A table ``is_native`` if Spark reads and writes its files itself, as with ORC and Parquet. The files
-    of one that goes through a Hive SerDe, such as a text table, can be neither named nor told apart.
-    """
+    """Reads and single write statements. Use a ``Change`` for writes that must survive a stop."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         details = json.loads(spark.sql(f"DESCRIBE EXTENDED {_checked(name)} AS JSON").collect()[0][0])
@@ -85,7 +73,10 @@ class Table:
         self.partition_column: str | None = next(iter(partition_columns), None)
         self.location: str = details["location"]
         self.is_external = details["type"] == "EXTERNAL"
-        self.is_native = details.get("provider") != "hive" or _shows_files(spark.table(name))
+        self._is_hive = details.get("provider") == "hive"
+        self._has_statistics = "statistics" in details
+        properties = details.get("table_properties", {})
+        self._format = {key: value for key, value in properties.items() if key.startswith(_FORMAT_PROPERTIES)}
 
     @classmethod
     def create(
@@ -96,12 +87,16 @@ class Table:
         partition_column: str | None = None,
         storage_format: str = "orc",
         location: str | None = None,
+        *,
+        hive_syntax: bool = False,
     ) -> Table:
         """The table ``name``, created unless it exists. With a ``location`` it is external.
 
+        With ``hive_syntax`` it is declared with ``STORED AS``, which needs a Hive metastore.
         Partition folders that are there already stay unknown to the catalog until ``repair``.
         """
-        statement = f"CREATE TABLE IF NOT EXISTS {_checked(name)} {_declared(schema)} USING {_checked(storage_format)}"
+        statement = f"CREATE TABLE IF NOT EXISTS {_checked(name)} {_declared(schema)}"
+        statement += f" {'STORED AS' if hive_syntax else 'USING'} {_checked(storage_format)}"
         if partition_column:
             statement += f" PARTITIONED BY ({quoted(partition_column)})"
         if location:
@@ -115,44 +110,65 @@ class Table:
         other.spark = spark
         return other
 
-    def with_columns_of(self, schema: StructType) -> Table:
-        """This table, given the columns of ``schema`` that it lacks. Stored rows read as null in them."""
+    def empty_copy(self, name: str, location: str) -> Table:
+        """A new external table whose files would fit this one."""
+        pairs = ", ".join(f"{json.dumps(key)} = {json.dumps(value)}" for key, value in self._format.items())
+        statement = f"CREATE TABLE {_checked(name)} LIKE {self.name} LOCATION :location"
+        self.spark.sql(statement + (f" TBLPROPERTIES ({pairs})" if pairs else ""), {"location": location})
+        other = Table(self.spark, name)
+        other.add_columns(self.schema)
+        return other
+
+    def lacking(self, schema: StructType) -> StructType:
+        """The columns of ``schema`` that this table doesn't have."""
         present = {name.lower() for name in self.schema.names}
-        new = [field for field in schema if field.name.lower() not in present]
-        if not new:
-            return self
-        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS {_declared(new)}")
-        return Table(self.spark, self.name)
+        return StructType([field for field in schema.toNullable() if field.name.lower() not in present])
+
+    def widened(self, schema: StructType) -> Table:
+        """This table as it would read after ``add_columns``. The catalog stays as it is."""
+        other, at = copy.copy(self), len(self.schema) - bool(self.partition_column)
+        other.schema = StructType([*self.schema[:at], *self.lacking(schema), *self.schema[at:]])
+        return other
+
+    def add_columns(self, schema: StructType) -> None:
+        """Give this table the columns of ``schema`` that it lacks. Stored rows read as null in them."""
+        if new := self.lacking(schema):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS {_declared(new)}")
+            self.schema = self.spark.table(self.name).schema
 
     def read(self) -> DataFrame:
         """All rows. The partition column comes last."""
         rows = self.spark.table(self.name)
-        if self.is_native or not self.partition_column:
-            return rows
-        # A SerDe gives the null partition's folder name as its value.
-        return with_partition_values(rows, self.partition_column)
+        if len(rows.columns) < len(self.schema):
+            rows = rows.to(self.schema)
+        if self._is_hive and self.partition_column:
+            # A SerDe gives the null partition's folder name as its value.
+            return with_partition_values(rows, self.partition_column)
+        return rows
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the named partitions. The files of all others aren't even listed."""
         return self.read().where(self.is_in(partitions))
 
-    def read_files(self, partitions: Collection[Partition], file_prefix: str) -> DataFrame:
-        """The rows that ``append`` has written to ``partitions`` under ``file_prefix``."""
-        return self.read_partitions(partitions).where(F.col("_metadata.file_name").startswith(file_prefix))
-
-    def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The ``partition``, ``file_name`` and ``file_size`` of each data file. No stored column is decoded."""
-        if not self.is_native:
-            raise ValueError(f"{self.name} is read through a Hive SerDe, which doesn't show its files")
-        rows = self.read() if partitions is None else self.read_partitions(partitions)
-        described = f"{self._partition_name} AS partition", "_metadata.file_name", "_metadata.file_size"
-        return rows.selectExpr(*described).distinct()
+    def files(self) -> DataFrame:
+        """The ``partition`` and ``file_size`` of each data file under the table's location. None is opened."""
+        pattern = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.location)
+        listed = self.spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+        folder = F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1) if self.partition_column else F.lit(NULL_FOLDER)
+        name = F.nullif(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))), F.lit(NULL_FOLDER))
+        return listed.select(name.alias("partition"), F.col("length").alias("file_size"))
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a stored or aligned row belongs to one of ``partitions``. It is never null."""
+        name, kind = self._partition_name, self._partition_type
+        # A metastore prunes by whole numbers and dates too, but only if the column isn't cast.
+        if isinstance(kind, IntegralType | DateType):
+            name = quoted(self.partition_column)
+        else:
+            kind = StringType()
         # One SQL text instead of a call to the JVM per value; in hex, no value needs escaping.
-        values = ", ".join(f"string(X'{value.encode().hex()}')" for value in partitions if value is not None)
-        name = self._partition_name
+        texts = (f"string(X'{value.encode().hex()}')" for value in partitions if value is not None)
+        values = ", ".join(f"CAST({text} AS {kind.simpleString()})" for text in texts)
         named = f"{name} IS NOT NULL AND {name} IN ({values})" if values else "false"
         return F.expr(f"{name} IS NULL OR {named}" if None in partitions else named)
 
@@ -160,9 +176,23 @@ class Table:
         """The partitions that the catalog lists."""
         if not self.partition_column:
             return {None}
-        names = {unquote(folder.partition("=")[2]) for folder in self._listed_folders()}
-        self._check_spelling(names - {NULL_FOLDER})
-        return {None if name == NULL_FOLDER else name for name in names}
+        names = set(map(_partition_named, self._listed_folders()))
+        self._check_spelling(names - {None})
+        return names
+
+    def unusual_locations(self, partitions: Collection[Partition]) -> dict[Partition, str]:
+        """Those of the listed ``partitions`` that aren't kept in their folder of the table, with their places."""
+        if not self.partition_column or not partitions:
+            return {}
+        catalog, folders = self.spark._jsparkSession.sharedState().externalCatalog(), self._folders_of(partitions)
+        as_path, as_map = self.spark._jvm.org.apache.hadoop.fs.Path, self.spark._jvm.PythonUtils.toScalaMap
+
+        def location(partition: Partition) -> str:
+            spec = as_map({self.partition_column: partition or NULL_FOLDER})
+            return as_path(catalog.getPartition(*self.name.split("."), spec).location()).toString()
+
+        places = zip(folders, for_each(location, folders))
+        return {partition: place for partition, place in places if place != f"{self.location}/{folders[partition]}"}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the stored or aligned ``rows`` belong to."""
@@ -176,44 +206,75 @@ class Table:
     def align(self, rows: DataFrame) -> DataFrame:
         """``rows`` as this table would return them: in its column order and types, matched by name."""
         aligned = align_by_name(rows, self.schema)
-        return with_partition_values(aligned, self.partition_column) if self.partition_column else aligned
+        if not self.partition_column:
+            return aligned
+        return aligned.withColumn(self.partition_column, storable_partition(aligned, self.partition_column))
 
     def align_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Only the ``keys`` of ``rows``, in the types that they have in this table."""
         names = all_quoted(keys)
         return align_by_name(rows.select(*names), self.read().select(*names).schema)
 
-    def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
-        """Add ``rows`` in new files whose names start with ``file_prefix``. Existing files stay as they are."""
-        self._insert(rows, overwrite=False, file_prefix=file_prefix)
+    def arranged(
+        self,
+        rows: DataFrame,
+        spread: Spread = Spread.BY_PARTITION,
+        file_prefix: str = "part",
+        writer: Writer | None = None,
+    ) -> DataFrame:
+        """``rows`` in the column order, spread and session in which they can be inserted into this table."""
+        settings = {
+            OVERWRITE_MODE: "dynamic",
+            "hive.exec.dynamic.partition.mode": "nonstrict",
+            "spark.sql.hive.convertInsertingPartitionedTable": "true",
+            "spark.sql.hive.convertInsertingUnpartitionedTable": "true",
+            "mapreduce.output.basename": file_prefix,
+            # Under the default id, the output that a killed write left behind would be committed too.
+            "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
+        }
+        columns = rows.select(*all_quoted(self.schema.names))
+        return (writer or Writer(self.spark)).arrange(columns, self.partition_column, settings, spread)
 
-    def overwrite_partitions(self, rows: DataFrame, grouped: DataFrame | None = None) -> None:
-        """Replace each partition for which there is a row. None of them may be read from this table.
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files. Existing files stay as they are."""
+        self.arranged(rows).write.insertInto(self.name)
+        self.refresh()
 
-        ``grouped`` are further rows that lie together by partition already and need no shuffle.
-        """
-        self._insert(rows, overwrite=True, grouped=grouped)
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace each partition for which there is a row. None of them may be read from this table."""
+        self.arranged(rows).write.insertInto(self.name, overwrite=True)
+        self.refresh()
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Remove the partitions with their rows. An overwrite never does this to one that gets no rows."""
-        # Clearing a partition that is gone already would create its folder again.
-        listed = partitions and self.partitions().intersection(partitions)
-        if not listed:
-            return
-        data_columns = [name for name in self.schema.names if name != self.partition_column]
-        no_rows = f"SELECT {', '.join(['NULL'] * len(data_columns))} WHERE false"
-        if not self.partition_column:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {no_rows}")
-            return
-        values = {f"value_{number}": value for number, value in enumerate(listed)}
-        clauses = {marker: f"PARTITION ({quoted(self.partition_column)} = :{marker})" for marker in values}
-        if self.is_external:
-            # Dropping leaves an external partition's files, which the next repair would bring back.
-            clearing = private_session(self.spark, _CLEARING_SETTINGS)
-            for marker, clause in clauses.items():
-                folder = {marker: values[marker] or NULL_FOLDER}
-                clearing.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} {no_rows}", folder)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses.values())}", values)
+        """Remove the partitions with their rows, in a number of statements that doesn't depend on theirs."""
+        if partitions and not self.partition_column:
+            self._truncate()
+        elif folders := partitions and self._folders_of(partitions):
+            if self.is_external:
+                self._blank_out(folders)
+            clauses, values = self._partition_clauses(folders, {})
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}", values)
+
+    def take_files(self, sources: Sequence[str], locations: Mapping[Partition, str]) -> None:
+        """Move in the data files of the folders ``sources``, which are laid out like this table."""
+        files = Files(self.spark)
+        moves = [(source, self.location) for source in sources]
+        if self.partition_column:
+            moves = [
+                (f"{source}/{folder}", locations.get(_partition_named(folder), f"{self.location}/{folder}"))
+                for source in sources
+                for folder in files.data_files(source)
+            ]
+        for_each(lambda move: files.move(*move), moves)
+
+    def list_partitions(self, partitions: Collection[Partition], locations: Mapping[Partition, str]) -> None:
+        """Tell the catalog that files have been moved into ``partitions``."""
+        if self.partition_column and partitions:
+            clauses, values = self._partition_clauses(partitions, locations)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}", values)
+        if self._has_statistics and partitions:
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
+        self.refresh()
 
     def repair(self) -> None:
         """Add the partition folders that the catalog lacks, rewriting no data, and show all new files."""
@@ -232,33 +293,59 @@ class Table:
         """SQL for the name of a row's partition."""
         return f"string({quoted(self.partition_column) if self.partition_column else 'NULL'})"
 
+    @property
+    def _partition_type(self) -> DataType:
+        return self.schema[self.partition_column].dataType if self.partition_column else StringType()
+
     def _listed_folders(self) -> set[str]:
-        return {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
+        return {folder for (folder,) in collect_at_most(listed, MAX_PARTITIONS, f"partitions in {self.name}")}
+
+    def _folders_of(self, partitions: Collection[Partition]) -> dict[Partition, str]:
+        """The folder names of those ``partitions`` that the catalog lists."""
+        listed = {_partition_named(folder): folder for folder in self._listed_folders()}
+        return {partition: listed[partition] for partition in partitions if partition in listed}
 
     def _stored_folders(self) -> set[str]:
-        return {name for name in small_files.list_names(self.spark, self.location) if "=" in name}
+        return {name for name in Files(self.spark).data_files(self.location) if "=" in name}
 
     def _check_spelling(self, names: set[str]) -> None:
         """Refuse a folder such as ``month=01``: Spark would write ``month=1`` beside it, not over it."""
-        data_type = self.schema[self.partition_column].dataType
+        data_type = self._partition_type
         if names and not isinstance(data_type, StringType):
             listed = F.from_json(F.lit(json.dumps(sorted(names))), "array<string>")
             differs = F.filter(listed, lambda name: ~name.eqNullSafe(name.try_cast(data_type).cast("string")))
             if odd := evaluate(self.spark, differs)[0]:
                 raise ValueError(f"{self.name} has partitions that Spark would spell differently: {odd}")
 
-    def _insert(
-        self, rows: DataFrame, *, overwrite: bool, file_prefix: str = "part", grouped: DataFrame | None = None
-    ) -> None:
-        settings = {
-            OVERWRITE_MODE: "dynamic",
-            "hive.exec.dynamic.partition.mode": "nonstrict",
-            "spark.sql.hive.convertInsertingPartitionedTable": "true",
-            "spark.sql.hive.convertInsertingUnpartitionedTable": "true",
-            "mapreduce.output.basename": file_prefix,
-            # Under the default id, the output that a killed write left behind would be committed too.
-            "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
-        }
-        columns = rows.select(*all_quoted(self.schema.names))
-        for_writing(columns, self.partition_column, settings, grouped).write.insertInto(self.name, overwrite)
-        self.refresh()
+    def _partition_clauses(
+        self, partitions: Collection[Partition], locations: Mapping[Partition, str]
+    ) -> tuple[list[str], list[Partition]]:
+        """A clause that names each partition, and the values for the clauses' markers."""
+        clauses, values = [], []
+        for partition in partitions:
+            place = [locations[partition]] if partition in locations else []
+            clauses.append(f"PARTITION ({quoted(self.partition_column)} = ?)" + " LOCATION ?" * len(place))
+            values += [partition, *place]
+        return clauses, values
+
+    def _truncate(self) -> None:
+        if not self.is_external:
+            self.spark.sql(f"TRUNCATE TABLE {self.name}")
+            return
+        # An external table can only be overwritten, which leaves a file even for no rows.
+        prefix, no_rows = f"_blank-{new_id()}", self.spark.range(0).select().to(self.schema)
+        self.arranged(no_rows, Spread.AS_READ, prefix).write.insertInto(self.name, overwrite=True)
+        Files(self.spark).remove_placeholders(self.location, prefix, keep_folder=True)
+
+    def _blank_out(self, folders: Mapping[Partition, str]) -> None:
+        """Empty external partitions, whose files a drop would leave for the next repair to bring back.
+
+        One overwrite can serve them all only if it has a row for each. Those rows go to files that readers
+        pass over, and are removed afterwards.
+        """
+        prefix, files = f"_blank-{new_id()}", Files(self.spark)
+        values = local_frame(self.spark, [(partition,) for partition in folders], "value string")
+        rows = values.select(F.col("value").cast(self._partition_type).alias(self.partition_column)).to(self.schema)
+        self.arranged(rows, Spread.AS_READ, prefix).write.insertInto(self.name, overwrite=True)
+        for_each(lambda folder: files.remove_placeholders(f"{self.location}/{folder}", prefix), folders.values())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepstep.functions.numbers import whole_number
+from keepstep.functions.partitions import fits_folder
 from keepstep.functions.text import count_fields, nth_field
 
 
@@ -36,23 +37,25 @@ def _named_lines(text: DataFrame) -> DataFrame:
 class LineFormat:
     """The fields of a line, in order. Those in ``number_fields`` are 64-bit whole numbers, the rest text.
 
+    A line is rejected if it lacks fields, or if its ``partition_field`` is too long to name a folder.
     The methods take any DataFrame, batch or streaming, that has a ``raw_line`` column.
     """
 
     fields: tuple[str, ...]
     number_fields: tuple[str, ...] = ()
     separator: str = ","
+    partition_field: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.separator.encode()) != 1:
             raise ValueError(f"the separator must be one ASCII character, not {self.separator!r}")
 
     def accepted(self, lines: DataFrame, *carried: str) -> DataFrame:
-        """The lines that have all fields, as typed columns followed by the ``carried`` ones.
+        """The lines that can be loaded, as typed columns followed by the ``carried`` ones.
 
         Nothing is trimmed, further fields are ignored and a malformed number becomes 0.
         """
-        complete = lines.where(self._field_count() >= len(self.fields))
+        complete = lines.where(self._loadable())
         split = complete.select(*carried, F.split("raw_line", re.escape(self.separator)).alias("_fields"))
         values = {name: F.get("_fields", position) for position, name in enumerate(self.fields)}
         values |= {name: F.zeroifnull(whole_number(values[name])) for name in self.number_fields}
@@ -60,7 +63,7 @@ class LineFormat:
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The lines that ``accepted`` leaves out, unchanged."""
-        return lines.where(self._field_count() < len(self.fields))
+        return lines.where(~self._loadable())
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """The lines that wouldn't load as written, plus their ``field_count`` and first ``fault``.
@@ -76,5 +79,12 @@ class LineFormat:
             faulty, fault = faulty | malformed, fault.when(malformed, f"bad_{name}")
         return lines.withColumn("field_count", self._field_count()).where(faulty).withColumn("fault", fault)
 
+    def _loadable(self) -> Column:
+        complete = self._field_count() >= len(self.fields)
+        if self.partition_field is None:
+            return complete
+        partition = nth_field(F.col("raw_line"), self.separator, self.fields.index(self.partition_field) + 1)
+        return complete & fits_folder(partition, self.partition_field)
+
     def _field_count(self) -> Column:
         return count_fields(F.col("raw_line"), self.separator)

@@ -34,7 +34,8 @@ class Source(Protocol):
     def extract(self, columns: str | None = None, increment: Increment | None = None) -> DataFrame:
         """The select list ``columns`` (all if absent) over the whole table or over ``increment``.
 
-        The list is SQL in the source's own dialect. An increment also brings ``UPDATE_VALUE``.
+        The list is SQL in the source's own dialect. An increment also brings ``UPDATE_VALUE``, as it
+        was compared.
         """
 
 
@@ -53,7 +54,7 @@ class FrameSource:
         )
         value, value_type = F.col(UPDATE_VALUE), increment.rule.value_type
         if "string" in (dict(rows.dtypes)[UPDATE_VALUE], value_type):
-            value = value.try_cast(value_type)
+            rows = rows.withColumn(UPDATE_VALUE, increment.rule.comparable(value))
         rows = rows.where(value > F.lit(increment.after).cast(value_type))
         if increment.before is not None:
             rows = rows.where(value < F.lit(increment.before).cast(value_type))

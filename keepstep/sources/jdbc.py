@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date, datetime
-from decimal import Decimal
-from itertools import pairwise
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
+from decimal import Context, Decimal
+from functools import reduce
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from keepstep.functions.rules import Rule
 from keepstep.sources import small_files
@@ -18,8 +21,15 @@ from keepstep.sources.extract import UPDATE_VALUE, Increment
 
 Value = int | float | Decimal | date | datetime | str
 
+log = logging.getLogger(__name__)
+
 _SPLIT_VALUE = "keepstep_split_value"
 
+# To find a cut, the stretch that holds it is divided into so many, until it has this share of a range's rows.
+_BUCKETS = 32
+_TOLERANCE = 0.04
+_MAX_REFINEMENTS = 12
+
 # The JDBC driver class for each kind of address. A jar added while Spark runs doesn't register its own.
 _DRIVER_CLASSES = {
     "jdbc:db2:": "com.ibm.db2.jcc.DB2Driver",
@@ -80,6 +90,15 @@ class JdbcSource:
                 raise FileNotFoundError(f"no JDBC jar at {jar}")
             self.spark.sql(f'ADD JAR "{jar}"')
 
+    def split_by_first(self, candidates: Sequence[str]) -> JdbcSource:
+        """This source, split by the first of ``candidates`` that is a number or time column of the table."""
+        kinds = NumericType, DateType, TimestampType, TimestampNTZType
+        usable = {one.name.lower() for one in self._read(["*"], []).schema if isinstance(one.dataType, kinds)}
+        split_column = next((name for name in candidates if name.lower() in usable), None)
+        if split_column is None:
+            log.warning("%s is read through one connection; name a split_column to use more", self.table)
+        return replace(self, split_column=split_column)
+
     def extract(self, columns: str | None = None, increment: Increment | None = None) -> DataFrame:
         """See ``Source.extract``."""
         select = [columns or f"{self.table}.*"]
@@ -90,43 +109,60 @@ class JdbcSource:
         if self.split_column is None:
             return self._read(select, where)
 
-        limits = [f"MIN({self.split_column}) AS lowest", f"MAX({self.split_column}) AS highest"]
         if increment:
-            limits.append(f"MAX({increment.update_column}) AS newest")
-        lowest, highest, *newest = self._read(limits, where).first()
-        if newest and newest[0] is not None:
+            newest = self._read([f"MAX({increment.update_column}) AS newest"], where).first()[0]
             # A range read late could otherwise lift the reference value over a row that changed in
             # the meantime in a range read early, and that row would never be loaded.
-            where.append(f"{increment.update_column} <= {sql_literal(newest[0])}")
+            where.append(_up_to(increment.update_column, newest, increment.rule))
 
-        cuts = self._find_cuts(lowest, highest, where) if self.cuts is None else self.cuts
+        cuts = self._find_cuts(where) if self.cuts is None else self.cuts
         return self._read_ranges(select, where, cuts).drop(_SPLIT_VALUE)
 
-    def _find_cuts(self, lowest: Value | None, highest: Value | None, where: list[str]) -> Sequence[Value]:
-        """Cuts of equal row count, from a pass over the split column alone.
+    def _find_cuts(self, where: list[str]) -> Sequence[Value]:
+        """Cuts of nearly equal row count, from histograms that the database computes. No row is fetched for them.
 
         Cuts of equal width would leave most rows to one connection, as keys have gaps and times have peaks.
         """
-        if lowest is None or self.connections == 1:
+        buckets = self._histogram(where, [], None, None).collect() if self.connections > 1 else []
+        if not buckets:
             return []
-        if isinstance(lowest, str):
+        if isinstance(buckets[0].lowest, str):
             raise ValueError(f"{self.split_column} is text, so the cuts between its ranges must be given")
-        steps = range(1, self.connections)
-        if isinstance(lowest, int | Decimal):
-            even = [math.floor(lowest) + math.ceil(highest - lowest) * step // self.connections for step in steps]
-        else:
-            even = [lowest + (highest - lowest) * step / self.connections for step in steps]
-        quantiles = F.percentile_approx(_SPLIT_VALUE, [step / self.connections for step in steps])
-        return self._read_ranges([], where, even).agg(quantiles).first()[0] or []
+        for refinements_left in reversed(range(_MAX_REFINEMENTS)):
+            totals = list(accumulate(int(bucket.n) for bucket in buckets))
+            share = totals[-1] / self.connections
+            holding = sorted({bisect_left(totals, step * share) for step in range(1, self.connections)})
+            coarse = [at for at in holding if buckets[at].n > _TOLERANCE * share and _even_cuts(buckets[at])]
+            if not coarse or not refinements_left:
+                break
+            edges = [None, *(bucket.highest for bucket in buckets[:-1]), None]
+            parts = (self._histogram(where, _even_cuts(buckets[at]), edges[at], edges[at + 1]) for at in coarse)
+            finer = reduce(DataFrame.union, parts).collect()
+            buckets = sorted([*finer, *(one for at, one in enumerate(buckets) if at not in coarse)]) or buckets
+        return sorted({buckets[at].highest for at in holding})
+
+    def _histogram(self, where: list[str], cuts: Sequence[Value], low: Value | None, high: Value | None) -> DataFrame:
+        """The ``lowest`` and ``highest`` split value and the number ``n`` of rows between each two of ``cuts``."""
+        name, edges = self.split_column, {">": low, "<=": high}
+        where = [*where, f"{name} IS NOT NULL"]
+        where += [f"{name} {sign} {sql_literal(edge)}" for sign, edge in edges.items() if edge is not None]
+        cases = " ".join(f"WHEN {name} <= {sql_literal(cut)} THEN {number}" for number, cut in enumerate(cuts, 1))
+        bucket = f"CASE {cases} ELSE 0 END" if cuts else "0"
+        rows = self._query([f"{name} AS {_SPLIT_VALUE}", f"{bucket} AS bucket_no"], where)
+        figures = f"MIN({_SPLIT_VALUE}) AS lowest, MAX({_SPLIT_VALUE}) AS highest, COUNT(*) AS n"
+        return self._fetch(f"SELECT {figures} FROM ({rows}) bucketed GROUP BY bucket_no").toDF("lowest", "highest", "n")
 
     def _read_ranges(self, select: list[str], where: list[str], cuts: Sequence[Value]) -> DataFrame:
         select = [*select, f"{self.split_column} AS {_SPLIT_VALUE}"]
         return self._read(select, where, range_conditions(_SPLIT_VALUE, cuts))
 
     def _read(self, select: list[str], where: list[str], ranges: list[str] | None = None) -> DataFrame:
-        query = f"SELECT {', '.join(select)} FROM {self.table}"
-        if where:
-            query += f" WHERE {' AND '.join(where)}"
+        return self._fetch(self._query(select, where), ranges)
+
+    def _query(self, select: list[str], where: list[str]) -> str:
+        return f"SELECT {', '.join(select)} FROM {self.table}" + (f" WHERE {' AND '.join(where)}" if where else "")
+
+    def _fetch(self, query: str, ranges: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(
             self.database.url, f"({query}) extracted", predicates=ranges, properties=self.database.properties()
         )
@@ -154,6 +190,32 @@ def sql_literal(value: Value) -> str:
     return f"{value:f}" if isinstance(value, Decimal) else repr(value)
 
 
+def _even_cuts(bucket: Row) -> list[Value]:
+    """Cuts of equal width, each of which leaves some of the bucket's values on either side."""
+    lowest, highest, steps = bucket.lowest, bucket.highest, range(1, _BUCKETS)
+    if isinstance(lowest, int):
+        cuts = {lowest + (highest - lowest) * step // _BUCKETS for step in steps}
+    else:
+        cuts = {lowest + (highest - lowest) / _BUCKETS * step for step in steps}
+    return sorted(cut for cut in cuts if lowest <= cut < highest)
+
+
+def _up_to(name: str, newest: Value | None, rule: Rule) -> str:
+    """SQL for the values up to the greatest, which may have been finer than the ``newest`` that Spark made of it."""
+    if newest is None:
+        return "1 = 0"
+    if isinstance(newest, datetime) and newest < datetime.max:
+        return f"{name} < {sql_literal(newest + timedelta(microseconds=1))}"
+    if isinstance(newest, Decimal):
+        last_digit = Decimal(1).scaleb(newest.as_tuple().exponent)
+        return f"{name} < {sql_literal(Context(prec=80).add(newest, last_digit))}"
+    endless = newest == datetime.max or (isinstance(newest, float) and not math.isfinite(newest))
+    # The greatest text is no bound under a rule that orders the column otherwise.
+    if endless or (isinstance(newest, str) and rule is not Rule.STRING):
+        return "1 = 1"
+    return f"{name} <= {sql_literal(newest)}"
+
+
 def _conditions(increment: Increment) -> list[str]:
     """The increment as SQL. Spark's own push-down can't spell a zoneless time for every database."""
     rule = increment.rule

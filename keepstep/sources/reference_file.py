@@ -15,7 +15,7 @@ from keepstep.sources import small_files
 
 def read_reference(spark: SparkSession, path: str) -> str | None:
     """The untrimmed first line of the file, or ``None`` if the file is missing or empty."""
-    text = small_files.read_text(spark, small_files.first_file(spark, path))
+    text = small_files.read_text(spark, small_files.first_file(spark, path), first_line=True)
     return re.match(FIRST_LINE, text)[0] if text else None
 
 

@@ -5,13 +5,13 @@ Spark's own writers only produce folders of part files, so this uses the Hadoop
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 from keepstep.session import new_id
 
-MAX_BYTES = 1 << 20
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -19,10 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of everything in the folder at ``path``, which need not exist."""
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of its file system."""
     files, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    return files.makeQualified(location).toString()
 
 
 def first_file(spark: SparkSession, path: str) -> str:
@@ -35,29 +35,41 @@ def first_file(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The UTF-8 content of the file at ``path``, or ``None`` if there is no such file."""
+def read_text(spark: SparkSession, path: str, *, first_line: bool = False) -> str | None:
+    """The UTF-8 content of the file at ``path``, or ``None`` if there is no such file.
+
+    With ``first_line``, reading ends at the first line break, which is kept, whatever follows it.
+    """
     files, location = _locate(spark, path)
     if not files.exists(location):
         return None
-    status = files.getFileStatus(location)
-    if status.isDirectory() or status.getLen() > MAX_BYTES:
-        raise ValueError(f"{path} is not a file of at most {MAX_BYTES} bytes")
-    stream = files.open(location)
+    if files.isDirectory(location):
+        raise ValueError(f"{path} is not a file")
+    stream, content = files.open(location), bytearray()
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        while piece := bytes(stream.readNBytes(1 << 16)):
+            if first_line and (line_break := re.search(rb"[\r\n]", piece)):
+                content += piece[: line_break.end()]
+                break
+            content += piece
     finally:
         stream.close()
+    return content.decode("utf-8-sig")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Give the file at ``path`` new content. A reader sees the old text or the new, never a part."""
+    """``write_bytes`` in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give the file at ``path`` new content. A reader sees the old or the new, never a part."""
     files, location = _locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".{new_id()}.draft")
     stream = files.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     # A plain rename replaces an existing file on local disks only; elsewhere that has to be asked for.

@@ -1,14 +1,20 @@
 """What a change touches, and how it recovers from a stop at any point."""
 
+from functools import partial
+from itertools import count
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from keepstep import Change, Step, Table, modes
 from keepstep.bounded import local_frame
+from keepstep.plans.many import apply_deliveries
 from keepstep.sinks import journal
+from keepstep.sinks.files import Files
 from keepstep.sources.reference_file import read_reference
-from tests.support import Stopped, bag, data_files, stop_at, stored, table_names
+from tests.support import Stopped, bag, data_files, folder_of, stop_at, stored, table_names
 
 DDL = "id int, note string, day string"
 BEFORE = [
@@ -40,6 +46,7 @@ def assert_finished(space, table):
     assert table.partitions() == {day for _, _, day in AFTER}
     assert read_reference(space.spark, space.path("bookmark")) == "moved"
     assert table_names(space.spark, space.database) == {table.name.partition(".")[2]}
+    assert not list(folder_of(table).rglob("*keepstep*"))
 
 
 def test_only_partitions_that_lose_rows_are_rewritten(space, table):
@@ -73,36 +80,38 @@ def test_a_stop_before_the_record_leaves_no_trace(space, table):
     assert table_names(space.spark, space.database) == tables
 
 
-def test_half_committed_writes_are_completed(spark, space, table):
-    grown_from = data_files(table, "day=grows")
-    with pytest.raises(Stopped):
-        upsert(space, table, stop_at(Step.APPENDED))
-    # As after a kill inside the commits: one partition is deleted but not yet replaced, one appended
-    # file hasn't arrived, and another lies in a folder that the catalog hasn't heard of.
-    for path, _ in data_files(table) - grown_from:
-        if path.parent.name.startswith(("day=shrinks", "day=grows")):
-            path.unlink()
-    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (day = 'appears')")
+@pytest.mark.parametrize("partition_column", ["day", None])
+def test_a_commit_that_died_while_moving_files_is_completed(spark, space, monkeypatch, partition_column):
+    table, move, calls = stored(space, BEFORE, DDL, partition_column, external=True), Files.move, count()
+
+    def move_once(*arguments):
+        if next(calls):
+            raise Stopped
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Files, "move", move_once)
+        upsert(space, table)
 
     journal.resume(table)
-    assert_finished(space, table)
+    assert bag(table.read()) == bag(AFTER)
+    assert not list(folder_of(table).parent.rglob("*keepstep*"))
 
 
 def test_an_append_that_arrived_in_part_is_completed_without_doubling_equal_rows(spark, space):
     table = stored(space, [(None, "same", "a")], DDL)
-    files = data_files(table)
-    with pytest.raises(Stopped), Change(table, on_step=stop_at(Step.APPENDED)) as change:
+    with pytest.raises(Stopped), Change(table, on_step=stop_at(Step.CLEARED)) as change:
         modes.append(change, spark.range(8, numPartitions=4).selectExpr("NULL id", "'same' note", "'a' day"))
-    (lost, _), *arrived = data_files(table) - files
-    lost.unlink()
+    arrived, *waiting = Path(journal.pending_entry(table).folders[0].removeprefix("file:")).glob("*.orc")
+    arrived.rename(folder_of(table) / arrived.name)
 
     journal.resume(table)
-    assert arrived and table.read().count() == 9
+    assert waiting and table.read().count() == 9
 
 
 def test_the_next_change_finishes_the_stopped_one_first(spark, space, table):
     with pytest.raises(Stopped):
-        upsert(space, table, stop_at(Step.OVERWRITTEN))
+        upsert(space, table, stop_at(Step.CLEARED))
     with Change(table) as change:
         modes.delete_keys(change, local_frame(spark, [(3,)], "id bigint"), ["id"])
 
@@ -137,3 +146,27 @@ def test_a_value_that_the_table_would_refuse_fails_before_the_table_is_touched(s
         modes.replace(change, local_frame(spark, [("abcd",)], "code string"))
     assert bag(table.read()) == bag([("abc",)])
     assert journal.pending_entry(table) is None
+
+
+@pytest.mark.parametrize("day", ["x" * 252, "é" * 126, "/" * 84], ids=["letters", "two bytes each", "escaped"])
+def test_a_value_too_long_for_a_folder_fails_its_load_whole_and_blocks_no_other(spark, space, table, day):
+    deliveries = {"spoiled": [(1, "new", day), (2, "new", "other")], "longest": [(3, "new", day[1:])]}
+    frames = {name: local_frame(spark, rows, DDL) for name, rows in deliveries.items()}
+    failed, loaded = apply_deliveries(table, frames, partial(modes.upsert, keys=["id"]))
+
+    assert (failed.status, loaded.status) == ("failed", "loaded") and "too long to name a partition" in failed.problem
+    assert bag(table.read()) == bag([row for row in BEFORE if row[0] != 3] + deliveries["longest"])
+    assert journal.pending_entry(table) is None and not list(folder_of(table).rglob("*keepstep*"))
+
+
+@pytest.mark.parametrize("external", [False, True], ids=["managed", "external"])
+def test_partitions_that_are_kept_elsewhere_stay_there(spark, space, tmp_path, external):
+    table = stored(space, [], DDL, "day", external=external)
+    for day in ("grows", "shrinks"):
+        spark.sql(f"ALTER TABLE {table.name} ADD PARTITION (day = '{day}') LOCATION '{tmp_path}/{day}'")
+    table.append(local_frame(spark, [(1, "old", "shrinks"), (2, "stays", "shrinks"), (3, "stays", "grows")], DDL))
+    with Change(table) as change:
+        modes.upsert(change, local_frame(spark, [(1, "new", "grows")], DDL), ["id"])
+
+    assert bag(table.read()) == bag([(1, "new", "grows"), (2, "stays", "shrinks"), (3, "stays", "grows")])
+    assert not data_files(table)

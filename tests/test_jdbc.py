@@ -1,5 +1,6 @@
 """Extracts over JDBC, from an embedded Derby that only this process sees."""
 
+import zipfile
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -7,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from keepstep import Database, JdbcSource, Load, Rule
+from keepstep import Database, JdbcSource, Load, Mode, Rule, SettingsError
 from keepstep.bounded import local_frame
 from keepstep.session import new_id
 from keepstep.sources.extract import UPDATE_VALUE, Increment
@@ -116,14 +117,52 @@ def test_a_load_follows_a_database_table(spark, space, database):
     assert bag(result.table.read()) == bag(with_days(first[1:] + second))
 
 
+def test_times_finer_than_microseconds_are_neither_withheld_nor_doubled(spark, space, database):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, database.user, database.password)
+    statement, fine = connection.createStatement(), "'2024-03-02 12:00:00.123456789'"
+    statement.execute("CREATE TABLE fine (id int, changed timestamp)")
+    statement.execute(f"INSERT INTO fine VALUES (1, '2024-03-02 08:00:00'), (2, {fine}), (3, {fine})")
+    connection.close()
+
+    load = Load(spark, event_settings(space, database=database, source_table="fine", split_column="id", primary_key=()))
+    assert [load.run().batch_rows for _ in range(3)] == [3, 2, 2]
+    assert bag(load.target().read().select("id")) == bag([(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(
+    "key, mode, split_column",
+    [(("note", "computed", "id"), Mode.REPLACE, "id"), (("note",), Mode.UPSERT, "changed"), ((), Mode.REPLACE, None)],
+)
+def test_a_load_reads_even_ranges_without_being_told_how(spark, space, database, key, mode, split_column):
+    settings = event_settings(space, database=database, source_table="samples", primary_key=key, mode=mode)
+    source = Load(spark, settings).source
+    sizes = list(bag(source.extract().select(F.spark_partition_id())).values())
+    assert source.split_column == split_column and sizes == pytest.approx([25] * 8 if split_column else [200], abs=1)
+
+
+def test_a_driver_is_taken_from_a_jar_that_the_session_did_not_start_with(spark, database, tmp_path):
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook("public class ShippedDriver extends org.apache.derby.jdbc.EmbeddedDriver {}")
+    with zipfile.ZipFile(tmp_path / "shipped.jar", "w") as jar:
+        jar.writestr("ShippedDriver.class", bytes(compiler.getBytecodes()["ShippedDriver"]))
+    shipped = replace(database, driver_class="ShippedDriver")
+
+    with pytest.raises(Exception, match="ClassNotFound"):
+        JdbcSource(spark, shipped, "samples").extract()
+    assert bag(JdbcSource(spark, replace(shipped, jar=jar.filename), "samples", "id").extract()) == bag(ROWS)
+
+
 def test_cuts_must_rise():
     with pytest.raises(ValueError, match="rising"):
         range_conditions("id", [5, 3])
 
 
-def test_a_missing_jar_is_reported(spark, database, tmp_path):
+def test_a_missing_jar_is_reported(spark, space, database, tmp_path):
+    without_jar = replace(database, jar=str(tmp_path / "absent.jar"))
     with pytest.raises(FileNotFoundError, match="no JDBC jar"):
-        JdbcSource(spark, replace(database, jar=str(tmp_path / "absent.jar")), "samples")
+        JdbcSource(spark, without_jar, "samples")
+    with pytest.raises(SettingsError, match="jdbc_jar: no JDBC jar"):
+        Load(spark, event_settings(space, database=without_jar))
 
 
 def test_credentials_stay_out_of_printed_settings(space):

@@ -4,6 +4,8 @@ from datetime import UTC, datetime
 
 import pytest
 
+from keepstep import Table
+from keepstep.bounded import local_frame
 from keepstep.jobs import (
     audit_loads,
     audit_loads_sql,
@@ -13,16 +15,22 @@ from keepstep.jobs import (
     configured_loads_sql,
     continuous_loads,
     continuous_loads_sql,
+    hive_loads,
+    hive_loads_sql,
     member_batches,
     member_batches_sql,
     member_files,
     member_files_sql,
+    member_history,
+    member_history_sql,
     member_loads,
     member_loads_sql,
     wallet_loads,
     wallet_loads_sql,
 )
-from tests.support import assert_equals_sql, duckdb_on
+from keepstep.jobs.tables import read_table
+from keepstep.jobs.workspace import Workspace
+from tests.support import assert_equals_sql, bag, data_files, duckdb_on, stored
 
 EXPECTED = {
     audit_loads.sync_audit_incremental: audit_loads_sql.UPSERTED_SINCE_LAST_LOAD,
@@ -62,6 +70,10 @@ EXPECTED = {
     member_batches.snapshot_affected_partitions: member_batches_sql.ROWS_OF_AFFECTED_DAYS,
     member_batches.upsert_partition_plan: member_batches_sql.EFFECT_PER_DAY,
     member_batches.classify_batch_rows: member_batches_sql.CHANGE_KIND_PER_ROW,
+    member_loads.sync_by_position: member_loads_sql.UPSERTED_WITH_ALL_DATED,
+    member_history.sync_vip_history: member_history_sql.VERSIONS_WITH_END_TIMES,
+    hive_loads.sync_hive_format_target: member_loads_sql.UPSERTED_SINCE_LAST_LOAD,
+    hive_loads.sync_hive_reload_then_feed: hive_loads_sql.LATEST_OF_SOURCE_AND_LANDED_ROWS,
     member_files.text_line_faults: member_files_sql.FAULTY_LINES,
     wallet_loads.sync_wallet_int_rule: wallet_loads_sql.UPSERTED_BY_COUNTER,
     wallet_loads.sync_wallet_double_rule: wallet_loads_sql.UPSERTED_BY_CHANGE_TIME,
@@ -101,19 +113,119 @@ def test_load_stamp_is_one_utc_time_within_the_run(spark, odd_dir):
     assert_equals_sql(stamped.drop("loaded_at"), others, odd_dir)
 
 
-def test_configured_loads_take_what_their_dry_runs_announce(spark, sample_dir):
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(
+    "job",
+    [
+        wallet_loads.affected_partitions,
+        member_batches.upsert_partition_plan,
+        member_batches.classify_batch_rows,
+        member_batches.snapshot_affected_partitions,
+        member_loads.duplicate_keys_report,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_report_equals_its_sql_with_keys_that_are_too_many_to_broadcast(spark, odd_dir, job):
+    assert_equals_sql(job(spark, odd_dir), EXPECTED[job], odd_dir)
+
+
+@pytest.fixture
+def job_table(monkeypatch):
+    """Gives the table of a name in the workspace that a job has made."""
+    spaces, start = [], Workspace.__init__
+
+    def note(space, *arguments):
+        start(space, *arguments)
+        spaces.append(space)
+
+    monkeypatch.setattr(Workspace, "__init__", note)
+    return lambda name: Table(spaces[-1].spark, f"{spaces[-1].database}.{name}")
+
+
+def test_replaying_stores_the_final_rows(spark, odd_dir, job_table):
+    member_batches.replay_batches_in_order(spark, odd_dir)
+    table = job_table("vip_target")
+
+    assert table.partition_column == "datestamp" and {path.suffix for path, _ in data_files(table)} == {".orc"}
+    assert_equals_sql(table.read(), member_batches_sql.upserted_in_turn(member_batches_sql.NUMBERED_ROWS), odd_dir)
+
+
+def test_deliveries_are_upserted_in_rising_order(spark, space, odd_dir):
+    members = space.target("vip_target", "datestamp")
+    outcomes = member_batches.upsert_deliveries(members, member_batches.read_batches(spark, odd_dir))
+
+    assert [outcome[:2] for outcome in outcomes] == [(f"batch {number}", "loaded") for number in (-2, 0, 1, 5)]
+    assert_equals_sql(members.read(), member_batches_sql.upserted_in_turn(member_batches_sql.NUMBERED_ROWS), odd_dir)
+
+
+def test_by_position_the_order_of_columns_counts_and_not_their_names(spark, odd_dir):
+    swapped = member_loads.POSITIONAL_CAST_QUERY.replace("brand, viplevel", "viplevel, brand")
+    assert not member_loads.sync_by_position(spark, odd_dir, swapped).where("viplevel = 'brand'").isEmpty()
+
+
+@pytest.mark.parametrize("ids, found, unique", [([1, 3], True, True), ([None], False, False), ([3, 3], False, False)])
+def test_a_checked_upsert_reports_both_findings(spark, space, ids, found, unique):
+    ddl = "id int, vipstartdate string, datestamp string"
+    members = stored(space, [(1, "old", "a"), (2, "old", "a")], ddl, "datestamp")
+    report = member_files.upsert_and_check(members, local_frame(spark, [(key, "new", "b") for key in ids], ddl))
+    assert (report.batch_found, report.keys_unique) == (found, unique)
+
+
+def pending_batch(query, load, bound):
+    """The rows that a configured load takes from its source, in the columns of its target."""
+    columns = {
+        "audit_source": "* EXCLUDE (committed_at), created::DATE::VARCHAR",
+        "wallet_source": "* EXCLUDE (turnover)",
+    }
+    member = "usrname, id, brand, viplevel, left(vipstartdate::VARCHAR, 19), vipstatus"
+    rows = f"SELECT {columns.get(load.source_table, member)} FROM {load.source_table}"
+    if load.overwrite_flag.lower() == "true":
+        return query(rows).fetchall()
+    return query(f"{rows} WHERE {load.update_column} > ?", [bound]).fetchall()
+
+
+def after_load(rows, batch, load, mode):
+    """What a load in ``mode`` makes of a target's ``rows``."""
+    key = {"audit_source": slice(0, 1), "wallet_source": slice(0, 2)}.get(load.source_table, slice(1, 2))
+    if mode == "keep_latest":
+        dated = sorted((row for row in rows + batch if row[4] is not None), key=lambda row: row[4])
+        newest = {row[key]: row[4] for row in dated}
+        return [row for row in dated if row[4] == newest[row[key]]]
+    keys = {row[key] for row in batch if load.primary_key and None not in row[key]}
+    days = {row[-1] for row in batch if mode == "partition_overwrite"}
+    return batch + [row for row in rows if mode != "replace" and row[key] not in keys and row[-1] not in days]
+
+
+def test_configured_loads_end_as_their_dry_runs_announce_and_leave_the_right_rows(spark, sample_dir, job_table):
     outcomes = {row.load_name: row for row in configured_loads.sync_all_configured_loads(spark, sample_dir).collect()}
-    query = duckdb_on(sample_dir).sql
+    query = duckdb_on(sample_dir).execute
     faults = dict(query(f"SELECT load_name, fault FROM ({configured_loads_sql.MODE_OR_FAULT})").fetchall())
-    pending = {
-        name: rows
+    references = dict(query("SELECT file_path, regexp_extract(file_text, '[^\\r\\n]*') FROM reference_files").fetchall())
+    bounds = {
+        name: bound
         for sql in (configured_loads_sql.PENDING_BY_TIME, configured_loads_sql.PENDING_BY_NUMBER)
-        for name, rows in query(f"SELECT load_name, pending_rows FROM ({sql})").fetchall()
+        for name, bound in query(f"SELECT load_name, lower_bound FROM ({sql})").fetchall()
+    }
+    targets = {
+        name: [(*row[:-1], row[-1] if row[-1] != "" else None) for row in query(f"FROM {name[5:]}").fetchall()]
+        for name in configured_loads.WAREHOUSE
     }
+    # The cast queries leave it to Spark which texts count as a date.
+    landed = read_table(spark, sample_dir, "vip_batches")
+    starts = landed.selectExpr("left(vipstartdate, 19)", "try_cast(vipstartdate AS date)")
+    days = {start: day and day.isoformat() for start, day in starts.collect()}
 
     assert outcomes.keys() == faults.keys()
-    for name, outcome in outcomes.items():
-        if fault := faults[name] or (pending.get(name, 0) is None and "reference_value"):
+    for load in read_table(spark, sample_dir, "load_settings").orderBy("load_name").collect():
+        outcome, bound = outcomes[load.load_name], bounds.get(load.load_name, references.get(load.reference_file, ""))
+        if fault := faults[load.load_name] or (bound is None and "reference_value"):
             assert (outcome.status, outcome.problem.partition(":")[0]) == ("refused", fault)
-        else:
-            assert (outcome.status, outcome.batch_rows) == ("loaded", pending.get(name, outcome.batch_rows))
+            continue
+        batch = pending_batch(query, load, bound)
+        if load.source_table.startswith("vip"):
+            batch = [(*row, days.get(row[4], row[4] and row[4][:10])) for row in batch]
+        assert (outcome.status, outcome.batch_rows) == ("loaded", len(batch))
+        assert (outcome.warning is not None) == (outcome.load_mode in ("keep_latest", "replace"))
+        targets[load.target_table] = after_load(targets[load.target_table], batch, load, outcome.load_mode)
+    for name, rows in targets.items():
+        assert bag(job_table(name.replace(".", "__")).read()) == bag(rows)

@@ -1,12 +1,13 @@
 """One configured load: what it extracts, when its reference value moves and how it restarts."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from keepstep import FrameSource, Load, Mode, Rule, SettingsError, Step
+from keepstep import FrameSource, Load, Mode, Rule, SettingsError, Step, Table
 from keepstep.bounded import local_frame
 from keepstep.sources import small_files
 from keepstep.sources.reference_file import read_reference, write_reference
@@ -180,6 +181,78 @@ def test_a_new_source_column_is_added_only_on_request(space, settings):
     assert bag(table.read().select("id", "size")) == bag([(2, None), (None, None), (1, 3), (3, 3), (None, 7)])
 
 
+@pytest.mark.parametrize("day", ["string(date(changed)) as dai", "repeat('x', 300) as day"], ids=["name", "value"])
+def test_a_refused_load_adds_no_column(spark, space, settings, target, day):
+    wider = replace(settings, cast_query=f"select *, 1 as size, {day} from", add_new_columns=True)
+    with pytest.raises(Exception, match="doesn't fit|too long"):
+        event_load(space, wider, SOURCE).run()
+    assert Table(spark, target.name).schema == target.schema and bag(target.read()) == bag(with_days(OLD))
+
+
+def test_a_batch_of_another_width_is_refused_by_position(space, settings, target):
+    files = data_files(target)
+    with pytest.raises(SettingsError, match="3 columns for 4"):
+        event_load(space, replace(settings, cast_query=None, match_by_position=True), SOURCE).run()
+    assert data_files(target) == files
+
+
+def test_a_partitioned_target_without_the_partition_flag_is_reported(space, settings, caplog):
+    assert event_load(space, settings, SOURCE).run().warning is None
+    warning = event_load(space, replace(settings, mode=Mode.REPLACE), SOURCE).run().warning
+    assert "partition flag is off" in warning and warning in caplog.text
+
+
+@pytest.mark.parametrize(
+    "differences",
+    [{}, {"primary_key": ()}, {"mode": Mode.KEEP_LATEST}],
+    ids=["upsert", "keyless", "keep latest"],
+)
+@pytest.mark.parametrize(
+    "rule, reference, data_type, values",
+    [
+        (Rule.DAY, "2024-03-01 00:00:00", "timestamp_ntz", [march(2, 8), march(2)]),
+        (Rule.MONTH, "2024-03-01 00:00:00", "timestamp_ntz", [march(2), march(9)]),
+        (Rule.INT, "0", "bigint", [5, 3_000_000_000]),
+        (Rule.INT, "0", "decimal(3,1)", [Decimal(5), Decimal("7.5")]),
+        (Rule.DOUBLE, "0", "double", [0.5, float("nan")]),
+        (Rule.STRING, "a", "string", ["b", "c\nd"]),
+    ],
+    ids=["day", "month", "wide counter", "fraction", "not a number", "line break"],
+)
+def test_rows_that_are_read_again_change_nothing(spark, space, rule, reference, data_type, values, differences):
+    rows = [(1, values[0], "a"), (2, values[1], "a"), *[(None, values[1], "b")] * 2]
+    source = FrameSource(local_frame(spark, rows, f"id int, changed {data_type}, day string"))
+    load = Load(spark, event_settings(space, reference, selection_rule=rule, cast_query=None, **differences), source)
+    files = data_files(load.run().table)
+
+    assert all(load.run().batch_rows for _ in range(2))
+    assert load.target().read().count() == 4 and data_files(load.target()) == files
+
+
+@pytest.mark.parametrize("keys", [("id",), ()], ids=["upsert", "keyless"])
+def test_an_overlap_still_brings_late_and_changed_rows(space, keys):
+    settings, twin = event_settings(space, selection_rule=Rule.DAY, primary_key=keys), (None, march(2), "twin")
+    first, second = [(1, march(2), "old"), twin], [(1, march(2), "changed"), (2, march(2, 8), "late"), twin, twin]
+    event_load(space, settings, first).run()
+    table = event_load(space, settings, second).run().table
+    assert bag(table.read()) == bag(with_days(second + ([] if keys else first[:1])))
+
+
+@pytest.mark.parametrize(
+    "rule, data_type, values, newest",
+    [
+        (Rule.INT, "string", ["999", "1000"], "1000"),
+        (Rule.INT, "string", ["7", "3000000000"], "3000000000"),
+        (Rule.STRING, "int", [999, 1000], "999"),
+    ],
+)
+def test_filter_and_reference_value_order_a_column_alike(spark, space, rule, data_type, values, newest):
+    source = FrameSource(local_frame(spark, [(value, "a") for value in values], f"changed {data_type}, day string"))
+    load = Load(spark, event_settings(space, "0", selection_rule=rule, cast_query=None, primary_key=()), source)
+    first = load.run()
+    assert (first.batch_rows, first.reference, load.run().table.read().count()) == (2, newest, 2)
+
+
 def test_a_batch_can_be_reduced_to_its_latest_versions(space, settings, target):
     event_load(space, replace(settings, deduplicate_batch=True), [*SOURCE, (3, march(2), "overtaken")]).run()
     assert bag(target.read()) == bag(LOADED)
@@ -214,6 +287,9 @@ def test_a_reference_file_can_be_edited_by_hand(spark, tmp_path):
     path.write_bytes("\N{BYTE ORDER MARK} 3 \r\nset by hand".encode())
     assert read_reference(spark, str(path)) == " 3 "
 
+    path.write_bytes(b"4\n" + b"\xff" * (2 << 20))
+    assert read_reference(spark, str(path)) == "4"
+
 
 def test_a_reference_value_may_lie_in_the_output_folder_of_another_job(spark, tmp_path):
     for name, text in {"_SUCCESS": "done", "part-0": "", "part-1": "5\n", "part-2": "6\n"}.items():

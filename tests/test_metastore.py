@@ -1,71 +1,51 @@
-"""Loads into tables declared the Hive way, in an embedded metastore that only one process sees."""
-
-from concurrent.futures import ProcessPoolExecutor
-from multiprocessing import get_context
+"""Loads into tables declared the Hive way, in an embedded metastore that only this process sees."""
 
 import pytest
-from pyspark.sql import SparkSession
 
-from keepstep import Step, Table
+from keepstep import Mode, Step, Table
 from keepstep.bounded import local_frame
 from keepstep.jobs.workspace import Workspace
-from keepstep.session import START_SETTINGS
-from tests.support import QUICK_JVM, STORED_EVENTS, Stopped, bag, event_load, event_settings, march, stop_at
+from keepstep.metastore import with_metastore
+from tests.support import STORED_EVENTS, Stopped, bag, event_load, event_settings, folder_of, march, stop_at
 
 STORED = [
-    (1, None, "moves", "2024-02-01"),
-    (2, None, "stays", "2024-02-01"),
-    (3, None, "leaves its day empty", "2024-02-02"),
-    (4, None, "moves", None),
-    (5, None, "stays", None),
-    (None, None, "stays", "2024-03-02"),
+    (1, march(1), "moves", "2024-02-01"),
+    (2, march(1), "stays", "2024-02-01"),
+    (3, march(1), "leaves its day empty", "2024-02-02"),
+    (4, march(1), "moves", None),
+    (5, march(1), "stays", None),
+    (None, march(1), "keyless", "2024-03-02"),
 ]
 SOURCE = [(1, march(2), "new"), (3, march(3), "new"), (4, march(3), "new"), (None, march(2), "new")]
-
-
-def start_metastore_session(home):
-    builder = SparkSession.builder.master("local[4]").config(map=START_SETTINGS).enableHiveSupport()
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": f"{home}/warehouse",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_JVM}",
-        "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:metastore;create=true",
-    }
-    builder.config(map=settings).getOrCreate().sparkContext.setLogLevel("OFF")
-
-
-def load_with_a_stop(storage):
-    """The rows and partitions of an external table after an upsert that was stopped once."""
-    spark = SparkSession.active()
-    space = Workspace(spark, "")
-    settings = event_settings(space)
-    spark.sql(
-        f"CREATE EXTERNAL TABLE {settings.target_table} (id int, changed string, note string) "
-        f"PARTITIONED BY (day string) STORED AS {storage} LOCATION '{space.path('events')}'"
+KEPT = {Mode.UPSERT: ("stays", "keyless"), Mode.KEEP_LATEST: ("stays",), Mode.REPLACE: ()}
+
+
+@pytest.mark.parametrize("mode", KEPT)
+@pytest.mark.parametrize("storage", ["STORED AS ORC", "ROW FORMAT DELIMITED FIELDS TERMINATED BY ';'"], ids=["orc", "text"])
+def test_a_stopped_load_into_an_external_hive_table_is_finished(spark, storage, mode):
+    space = Workspace(with_metastore(spark), "")
+    settings = event_settings(space, mode=mode)
+    day = ") PARTITIONED BY (day string" if mode.is_partitioned else ", day string"
+    space.spark.sql(
+        f"CREATE EXTERNAL TABLE {settings.target_table} (id int, changed string, note string{day}) "
+        f"{storage} LOCATION '{space.path('events')}' TBLPROPERTIES ('orc.compress' = 'zlib')"
     )
-    table = Table(spark, settings.target_table)
-    table.append(local_frame(spark, STORED, STORED_EVENTS))
+    table = Table(space.spark, settings.target_table)
+    table.append(local_frame(space.spark, STORED, STORED_EVENTS))
 
     with pytest.raises(Stopped):
-        event_load(space, settings, SOURCE).run(on_step=stop_at(Step.APPENDED))
-    event_load(space, settings, SOURCE).run()
-    return bag(table.read().select("id", "note", "day")), table.partitions()
-
-
-@pytest.fixture(scope="module")
-def metastore(tmp_path_factory):
-    """A process of its own, since a JVM can't change its kind of catalog."""
-    home = str(tmp_path_factory.mktemp("metastore"))
-    with ProcessPoolExecutor(1, get_context("spawn"), start_metastore_session, (home,)) as process:
-        yield process
+        event_load(space, settings, SOURCE).run(on_step=stop_at(Step.MOVED))
+    after = event_load(space, settings, SOURCE).run().table
 
+    rows = [(key, note, day) for key, _, note, day in STORED if note in KEPT[mode]]
+    rows += [(key, note, changed.date().isoformat()) for key, changed, note in SOURCE]
+    assert bag(after.read().select("id", "note", "day")) == bag(rows)
+    assert after.partitions() == ({day for *_, day in rows} if mode.is_partitioned else {None})
+    assert after.is_external and after.location == table.location
+    assert all(".zlib." in path.name for path in folder_of(table).rglob("*.orc"))
 
-# Hive's own writer leaves the folder of an emptied partition, which the next repair lists without rows.
-@pytest.mark.parametrize("storage, listed_empty", [("ORC", set()), ("TEXTFILE", {"2024-02-02"})])
-def test_a_stopped_upsert_into_a_hive_table_is_finished(metastore, storage, listed_empty):
-    rows, partitions = metastore.submit(load_with_a_stop, storage).result()
 
-    kept = [(key, note, day) for key, _, note, day in STORED if note == "stays"]
-    assert rows == bag(kept + [(key, note, changed.date().isoformat()) for key, changed, note in SOURCE])
-    assert partitions == {None, "2024-02-01", "2024-03-02", "2024-03-03"} | listed_empty
+def test_the_embedded_metastore_leaves_the_session_as_it_is(spark):
+    hive = with_metastore(spark)
+    assert with_metastore(hive) is hive and not spark.catalog.databaseExists(Workspace(hive, "").database)
+    assert hive.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")

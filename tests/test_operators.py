@@ -93,6 +93,13 @@ def test_post_load_checks_count_pairs(sides):
     assert tuple(report.first()) == (*counts, sum(pairs) == len(batch), False)
 
 
+def test_the_checks_of_a_pending_upsert_are_those_after_it(spark, sides):
+    target, batch, target_frame, batch_frame = sides
+    loaded = local_frame(spark, [row for row in target if row[:2] not in keys_of(batch)] + batch, DDL)
+    after = checks.post_load_checks(loaded, batch_frame, KEYS, "version")
+    assert checks.upsert_checks(target_frame, batch_frame, KEYS, "version").first() == after.first()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", 1, "x"), (2, "a", 1, "x")]], ids=["empty", "tidy"])
 def test_post_load_checks_pass_on_a_clean_load(spark, rows):
     frame = local_frame(spark, rows, DDL)

@@ -1,16 +1,22 @@
 """How the work of a load is shaped, which decides whether it holds up on large tables."""
 
+import os
+from urllib.parse import unquote, urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
-from keepstep import Change, FrameSource, Rule, modes
+from keepstep import Change, FrameSource, Mode, Rule, Step, modes
+from keepstep.operators.checks import upsert_checks
+from keepstep.operators.impact import classify_rows
 from keepstep.operators.matching import by_keys
 from keepstep.operators.measures import MAX_BROADCAST_BYTES, measure
 from keepstep.operators.versions import keep_latest
-from keepstep.session import new_id, tuned_session
-from keepstep.sinks.layout import TASK_SIZE, for_writing
+from keepstep.session import new_id, pinned, private_session, tuned_session
+from keepstep.sinks.layout import TASK_SIZE, Spread, for_writing
+from keepstep.sinks.staging import StagingArea
 from keepstep.sources.extract import Increment
-from tests.support import bag, data_files, physical_plan, session_settings
+from tests.support import bag, data_files, event_load, event_settings, folder_of, march, physical_plan, session_settings
 
 # Sizes under which a few thousand rows count as large.
 TINY_TASKS = {
@@ -37,33 +43,92 @@ def upsert(table, batch):
     return change.committed
 
 
-def test_the_number_of_jobs_does_not_grow_with_the_partitions_rewritten(spark, space):
+@pytest.fixture
+def writes(monkeypatch):
+    """The row count of every staging write, with its spread if the rows are in their final form."""
+    seen = []
+    for name in ("stage", "prepare"):
+
+        def spy(area, rows, *layout, write=getattr(StagingArea, name)):
+            staged = write(area, rows, *layout)
+            seen.append((staged.row_count, *layout[1:2]))
+            return staged
+
+        monkeypatch.setattr(StagingArea, name, spy)
+    return seen
+
+
+def jobs_run(spark, action):
+    group = new_id()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize("external", [False, True], ids=["managed", "external"])
+@pytest.mark.parametrize("moved", [100, 200], ids=["rewritten", "emptied"])
+def test_the_number_of_jobs_does_not_grow_with_the_partitions(spark, space, external, moved):
     def jobs_for(days):
-        table, group = space.store(f"days_{days}", spread_rows(spark, 200, days), "day"), new_id()
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-        try:
-            assert len(upsert(table, spread_rows(spark, 100, days)).overwritten) == days
-        finally:
-            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert table.read().count() == 200
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        location = space.path(f"external/{days}") if external else None
+        table = space.store(f"days_{days}", spread_rows(spark, 200, days), "day", location=location)
+        jobs = jobs_run(spark, lambda: upsert(table, spark.range(moved).withColumn("day", F.lit("new"))))
+        spark.catalog.recoverPartitions(table.name)
+        assert (table.read().count(), len(table.partitions())) == (200, 1 + days * (moved < 200))
+        return jobs
 
     assert jobs_for(2) == jobs_for(30)
 
 
-def test_a_large_batch_of_mostly_new_keys_shuffles_no_stored_row(spark, space):
+@pytest.mark.parametrize("mode", [Mode.UPSERT, Mode.PARTITION_OVERWRITE, Mode.REPLACE])
+def test_a_load_writes_its_rows_once_and_commits_those_very_files(space, writes, mode):
+    load, staged = event_load(space, event_settings(space, mode=mode), [(1, march(2), ""), (2, march(3), "")]), set()
+
+    def note_files(step):
+        if step is Step.RECORDED:
+            staged.update(path.stat().st_ino for path in folder_of(load.target()).parent.rglob("*.orc"))
+
+    table = load.run(on_step=note_files).table
+    assert writes == [(2, Spread.BY_PARTITION)]
+    holding = {path for (path,) in table.read().select(F.input_file_name()).collect()}
+    assert {os.stat(unquote(urlparse(path).path)).st_ino for path in holding} == staged
+
+
+def test_a_large_batch_of_mostly_new_keys_shuffles_no_stored_row(spark, space, writes):
     table = space.store("few", spread_rows(spark, 100, 2), "day")
     batch = spread_rows(spark, 1_100_000, 2).where("id >= 90")
     assert not measure(batch).fits_broadcast(["id"])
 
-    assert upsert(table, batch).grouped
+    upsert(table, batch)
+    assert writes[-1] == (90, Spread.AS_READ)
+    assert "Exchange" not in physical_plan(for_writing(table.read(), "day", {}, Spread.AS_READ))
     assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (1_100_000, 1_100_000)
 
 
-def test_rows_that_are_grouped_already_join_a_write_without_a_shuffle(spark):
-    arranged = for_writing(spread_rows(spark, 10, 2), "day", {}, grouped=spread_rows(spark, 20, 2))
-    plan = physical_plan(arranged)
-    assert plan.count("Exchange") == 1 and plan.index("Union") < plan.index("Exchange")
+def test_a_lower_broadcast_threshold_of_the_caller_is_respected(spark):
+    def is_broadcast(threshold):
+        session = tuned_session(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
+        return by_keys(measure(session.range(1000)), ["id"]).is_broadcast
+
+    assert is_broadcast("1m") and not is_broadcast("1k")
+
+
+def test_the_checks_of_an_upsert_count_before_they_shuffle_and_join_nothing(spark):
+    plan = physical_plan(upsert_checks(skewed_rows(spark), skewed_rows(spark), ["id"], "version"))
+    assert "Join" not in plan and plan.count("Range") == 2 and plan.rindex("Exchange") < plan.rindex("partial_count")
+
+
+def test_classifying_splits_a_hot_key_although_the_caller_has_that_switched_off(spark):
+    unhelpful = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    rows = skewed_rows(private_session(spark, unhelpful)).withColumn("id", F.nullif("id", F.lit(1)))
+    wide = rows.withColumn("note", F.expr("array_join(transform(sequence(1, 10), n -> sha2(uuid(), 512)), '')"))
+    result = classify_rows(pinned(wide), rows.where("id < 5"), ["id"], "day").selectExpr("change_kind", "length(note)")
+
+    assert sum(row.change_kind == "no_key" for row in result.collect()) == 1
+    assert "skew=true" in physical_plan(result)
 
 
 def test_keys_are_judged_by_their_size_in_memory_however_well_they_compress(spark):

@@ -4,13 +4,13 @@ import json
 
 import pytest
 
-from keepstep import LoadSettings, Mode, Rule, SettingsError, cli, read_settings, run_loads
+from keepstep import Load, LoadSettings, Mode, Rule, SettingsError, Step, cli, read_settings, run_loads
 from keepstep.bounded import local_frame
 from keepstep.jobs import configured_loads
 from keepstep.jobs.tables import read_table
-from keepstep.plans.settings_file import write_settings_text
+from keepstep.plans.settings_file import read_settings_text, write_settings_text
 from keepstep.sources.reference_file import read_reference
-from tests.support import EVENTS, STORED_EVENTS, bag, march, stored, table_names, with_days
+from tests.support import EVENTS, STORED_EVENTS, Stopped, bag, march, stop_at, stored, table_names, with_days
 
 SOURCE = [(1, march(1), "a"), (2, march(2), "b"), (3, march(9), "c")]
 STALE = [(1, march(1), "stale"), (7, march(1), "deleted")]
@@ -162,6 +162,7 @@ def test_the_command_fails_on_refused_settings(command, text, target):
         (["--repair-drift"], 3, SOURCE),
         (["--purge-deleted"], 0, STALE[:1]),
         (["--merge-files"], 0, STALE),
+        (["--merge-files-below", "2"], 0, STALE),
     ],
     ids=lambda value: value[0] if isinstance(value, list) and isinstance(value[0], str) else "",
 )
@@ -172,6 +173,23 @@ def test_upkeep_from_the_command_line(command, target, arguments, lines, rows):
     assert bag(target.read()) == bag(with_days(rows))
 
 
+def test_the_command_shows_and_finishes_a_pending_change(spark, command, text, target):
+    with pytest.raises(Stopped):
+        Load(spark, LoadSettings.from_text(text)).run(on_step=stop_at(Step.RECORDED))
+
+    status, [entry] = command("--pending")
+    assert (status, len(entry["appended"])) == (0, 2)
+    assert command("--finish-pending") == command("--pending") == (0, [])
+    assert bag(target.read()) == bag(with_days(STALE + SOURCE[1:]))
+
+
+def test_a_dotted_file_goes_by_position_and_is_told_how_rows_are_kept(spark, tmp_path, caplog):
+    path = tmp_path / "dotted.properties"
+    path.write_text("primarykey=id\nhive.partition.column=day\nhive.partition.flag=false\nhive.overwrite.flag=false\n")
+    assert read_settings_text(spark, str(path))["match_by_position"] == "true"
+    assert "latest rows per id, not per day" in caplog.text
+
+
 def test_the_command_rebuilds_a_reference_file(spark, command, text):
     assert command("--rebuild-reference") == (0, [])
     assert read_reference(spark, text["reference_file"]) == "2024-03-01 12:00:00.000000"

@@ -124,10 +124,12 @@ def test_a_stream_that_dies_between_write_and_bookmark_doubles_no_line(spark, sp
 
 def test_text_files_load_with_their_bad_lines_set_aside(spark, space, tmp_path):
     # The members and the broken lines are made up for the test.
-    (tmp_path / "new members+1%.txt").write_bytes(b'"ann, 7,b,NULL,,Active,2024/01/08,extra\r\n\r\ncut,8\n')
+    unstorable = "bo,9,b,1,,Active," + "x" * 300
+    lines = f'"ann, 7,b,NULL,,Active,2024/01/08,extra\r\n\r\ncut,8\n{unstorable}'
+    (tmp_path / "new members+1%.txt").write_bytes(lines.encode())
     for _ in range(2):
         members = load_member_files(space, str(tmp_path))
 
     assert bag(members.read()) == bag([('"ann', 0, "b", "NULL", "", "Active", "2024/01/08")])
     rejected = Table(spark, f"{space.database}.rejected_lines").read()
-    assert bag(rejected) == bag([("new members+1%.txt", ""), ("new members+1%.txt", "cut,8")])
+    assert bag(rejected) == bag(("new members+1%.txt", line) for line in ("", "cut,8", unstorable))

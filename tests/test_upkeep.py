@@ -81,6 +81,16 @@ def test_merging_small_files_changes_no_row(spark, table):
     assert bag(table.read()) == rows
 
 
+def test_files_of_a_few_megabytes_are_merged_unless_the_size_says_otherwise(spark, space):
+    rows = spark.range(90_000, numPartitions=3).selectExpr("id", "sha2(string(id), 512) AS note")
+    table = space.store("scattered", rows)
+    assert min(size for _, size in table.files().collect()) > 1 << 20
+
+    assert upkeep.merge_small_files(table, small_bytes=1 << 20).isEmpty()
+    assert bag(upkeep.merge_small_files(table)) == bag([(None, 3, 1)])
+    assert table.read().exceptAll(rows).isEmpty() and table.read().count() == 90_000
+
+
 def test_a_snapshot_replaces_the_one_before_and_leaves_the_table(spark, space, table):
     files, name = data_files(table), f"{space.database}.snapshot"
     for key in (1, 2):
