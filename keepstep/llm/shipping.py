@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from keepstep.llm.scratch import new_folder
+from keepstep.sources import small_files
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
@@ -23,11 +24,6 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    location = spark._jvm.org.apache.hadoop.fs.Path(f"{new_folder(spark, 'code')}/{_ARCHIVE}")
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = files.create(location, False)
-    try:
-        stream.write(bytearray(content.getvalue()))
-    finally:
-        stream.close()
-    context.addPyFile(files.makeQualified(location).toString())
+    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
+    small_files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(small_files.full_address(spark, path))

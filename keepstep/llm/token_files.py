@@ -17,6 +17,7 @@ from keepstep.llm.frames import running_total, shuffle_partitions
 from keepstep.llm.scratch import Scratch
 from keepstep.llm.shipping import ship_library
 from keepstep.llm.words import in_chunks, offsets_of, run_starts
+from keepstep.sources.small_files import full_address
 
 _INDEX = "index"
 _INDEX_TYPE = "file string, n_tokens bigint, start bigint"
@@ -100,8 +101,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_index(spark: SparkSession, folder: str) -> DataFrame:
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    full = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    full = full_address(spark, folder)
     index = spark.read.schema(_INDEX_TYPE).parquet(f"{full}/{_INDEX}")
     return index.withColumn("address", F.concat(F.lit(f"{full}/"), "file"))
 
