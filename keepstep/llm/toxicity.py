@@ -29,16 +29,16 @@ CATEGORY_CUES = {
 }
 
 _BUCKETS = 1 << 22
-_STEM_LENGTH = 4
+_STEM_LENGTHS = (4, 6)
 
-# A model weighs at most so many features, and only those whose G statistic with its label reaches the bar.
+# A model weighs at most so many features, whose G statistic with its label chance reaches once in a thousand.
 _MAX_FEATURES = 4_096
-_MIN_EVIDENCE = 20.0
+_MIN_EVIDENCE = 10.8
 
 _STEPS = 300
 _STEP_SIZE = 1.0
 _RIDGE = 0.05
-_LASSO = 0.3
+_LASSO = 0.1
 
 
 @dataclass(frozen=True)
@@ -110,15 +110,23 @@ def toxicity_of(spark: SparkSession, chain: ClassifierChain, text: Column | str
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """Which hashed words and word beginnings each text has. The beginnings carry over to unseen inflections."""
+    """Each text's hashed words and their beginnings, which carry over to unseen inflections.
+
+    Counts are damped, and a long text discounts them only mildly, so that abuse can't hide in one.
+    """
     words = Words.of(texts, WITHOUT_PUNCTUATION)
-    present = SparseRows.counting(words.codes, owners_of(words.offsets), len(texts))
-    lowered = pc.utf8_lower(words.vocabulary)
-    # The beginnings take other bits of the hash, so that a short word and its beginning are two features.
-    hashes = hashes_of(lowered), hashes_of(pc.utf8_slice_codeunits(lowered, 0, _STEM_LENGTH)) >> np.uint64(32)
-    buckets = np.concatenate([(part % np.uint64(_BUCKETS))[present.columns] for part in hashes])
-    rows = SparseRows.counting(buckets, np.tile(owners_of(present.offsets), 2), len(texts))
-    return SparseRows(rows.columns, np.ones_like(rows.values), rows.offsets)
+    lowered, owners = pc.utf8_lower(words.vocabulary), owners_of(words.offsets)
+    hashes, holders = [hashes_of(lowered)[words.codes]], [owners]
+    for length in _STEM_LENGTHS:
+        longer = (pc.utf8_length(lowered).to_numpy() > length)[words.codes]
+        stems = pc.utf8_slice_codeunits(lowered, 0, length).dictionary_encode()
+        # A beginning takes other bits of the hash than the word that is spelled like it.
+        stem_hashes = (hashes_of(stems.dictionary) >> np.uint64(32))[stems.indices.to_numpy()]
+        hashes.append(stem_hashes[words.codes[longer]])
+        holders.append(owners[longer])
+    rows = SparseRows.counting(np.concatenate(hashes) & np.uint64(_BUCKETS - 1), np.concatenate(holders), len(texts))
+    discounts = ((300 / (100 + np.diff(words.offsets))) ** 0.25).astype(np.float32)
+    return SparseRows(rows.columns, np.sqrt(rows.values) * np.repeat(discounts, np.diff(rows.offsets)), rows.offsets)
 
 
 def fit_links(rows: SparseRows, truth: np.ndarray, folds: np.ndarray) -> tuple[Link, ...]:
@@ -144,12 +152,14 @@ def _fit_link(rows: SparseRows, earlier: np.ndarray, labels: np.ndarray) -> Link
     dense = np.column_stack((earlier[known], np.ones(len(known))))
     places = np.broadcast_to(len(features) + np.arange(dense.shape[1]), dense.shape)
     design = _renumbered(rows, features).take(known).extended(places, dense)
-    owners = owners_of(design.offsets)
+    owners, truth = owners_of(design.offsets), labels[known]
+    # Positives are rare, so they count more, though not so much as to balance the classes.
+    emphasis = np.where(truth, truth.mean() ** -0.5, 1)
 
     weights = np.zeros(len(features) + dense.shape[1])
     squares, penalised = np.full(len(weights), 1e-8), np.arange(len(weights)) < len(weights) - 1
     for _ in range(_STEPS):
-        errors = sigmoid(design.dot(weights)) - labels[known]
+        errors = emphasis * (sigmoid(design.dot(weights)) - truth)
         gradient = np.bincount(design.columns, errors[owners] * design.values, len(weights))
         gradient += _RIDGE * weights * penalised
         squares = 0.95 * squares + gradient**2
