@@ -125,7 +125,7 @@ def word_features(texts: pa.Array) -> SparseRows:
         hashes.append(stem_hashes[words.codes[longer]])
         holders.append(owners[longer])
     rows = SparseRows.counting(np.concatenate(hashes) & np.uint64(_BUCKETS - 1), np.concatenate(holders), len(texts))
-    discounts = ((300 / (100 + np.diff(words.offsets))) ** 0.25).astype(np.float32)
+    discounts = np.maximum((300 / (100 + np.diff(words.offsets))) ** 0.25, 0.85).astype(np.float32)
     return SparseRows(rows.columns, np.sqrt(rows.values) * np.repeat(discounts, np.diff(rows.offsets)), rows.offsets)
 
 
