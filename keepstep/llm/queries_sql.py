@@ -80,7 +80,8 @@ WITH texts AS (
     SELECT item_id::VARCHAR AS item, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS w, least(len(w), 10) AS width
     FROM benchmark WHERE width > 0
 ), windows AS (
-    SELECT item, unnest([array_to_string(w[i + 1:i + width], ' ') FOR i IN range(len(w) - width + 1)]) AS words FROM items
+    SELECT item, unnest([array_to_string(w[i + 1:i + width], ' ') FOR i IN range(len(w) - width + 1)]) AS words
+    FROM items
 ), runs AS (
     SELECT doc_id, width, unnest(range(len(w) - width + 1)) AS place,
         unnest([array_to_string(w[i + 1:i + width], ' ') FOR i IN range(len(w) - width + 1)]) AS words

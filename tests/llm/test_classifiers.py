@@ -66,7 +66,8 @@ def test_a_later_model_is_not_fooled_by_one_that_has_learned_its_rows_by_heart()
 
 def test_without_labels_nothing_is_toxic_and_quality_is_even(spark):
     docs, labels = documents(spark, ODD_TEXTS), local_frame(spark, [], "doc_id bigint, quality int, toxic int")
-    scores = toxicity_of(spark, fit_toxicity(docs, labels, ["toxic"], SLURS)), quality_of(spark, fit_quality(docs, labels))
+    chain, machine = fit_toxicity(docs, labels, ["toxic"], SLURS), fit_quality(docs, labels)
+    scores = toxicity_of(spark, chain), quality_of(spark, machine)
 
     assert {(round(found.toxic, 6), quality) for found, quality in docs.select(*scores).collect()} == {(0, 0.5)}
     assert documents(spark, []).select(*scores).collect() == []

@@ -43,8 +43,12 @@ TOKENS = st.lists(st.integers(0, 2), min_size=1, max_size=12)
 def test_the_automaton_finds_every_window_and_the_longest_match(cases, tokens):
     items, windows = [item for item, _ in cases], [min(len(item), width) for item, width in cases]
     substrings = {run for item in items for width in range(1, 13) for run in runs(item, width)}
+
+    def longest(end):
+        return max(end - start for start in range(end) if tuple(tokens[start:end]) in substrings)
+
     expected = {
-        (at + width, width, max(n for n in range(1, at + width + 1) if tuple(tokens[: at + width][-n:]) in substrings), number)
+        (at + width, width, longest(at + width), number)
         for number, (item, width) in enumerate(zip(items, windows))
         for at, run in enumerate(runs(tokens, width))
         if run in runs(item, width)

@@ -34,7 +34,8 @@ def test_a_mixture_gets_its_proportions_and_a_stray_word_no_language(spark, mode
     north, south, east = prose(100, 500), prose(101, 300, "south"), prose(102, 200, "east")
     three, two, stray = verdicts(spark, model, [f"{south} {east} {north}", f"{east}\n{south}", f"{north} miatre"])
 
-    assert (three.languages, two.languages, stray.languages) == (["north", "south", "east"], ["south", "east"], ["north"])
+    assert (three.languages, two.languages) == (["north", "south", "east"], ["south", "east"])
+    assert stray.languages == ["north"]
     assert three.proportions + two.proportions == pytest.approx([0.5, 0.3, 0.2, 0.6, 0.4], abs=0.01)
     assert three.score == pytest.approx(0.5, abs=0.01)
 

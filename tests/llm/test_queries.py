@@ -69,7 +69,8 @@ def test_held_out_documents_are_predicted_well_and_teach_nothing(spark, corpus_d
     assert connection.execute(f"SELECT avg(({right})::INT) FROM {joined} WHERE held_out").fetchone()[0] > 0.97
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds[1] == folds[0]) for row in result.collect())
 
-    for name, spoiled in (("documents", "if(held_out, 'xx', lang) AS lang"), ("labels", "quality * (NOT held_out)::INT AS quality")):
+    relabelled = {"documents": "if(held_out, 'xx', lang) AS lang", "labels": "if(held_out, 0, quality) AS quality"}
+    for name, spoiled in relabelled.items():
         rows = f"SELECT {name}.* REPLACE ({spoiled}) FROM {name} JOIN result USING (doc_id)"
         connection.execute(f"COPY ({rows}) TO '{tmp_path}/{name}.parquet'")
     scores = [dict(rows.select("doc_id", "score").collect()) for rows in (result, job(spark, str(tmp_path)))]

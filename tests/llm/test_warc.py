@@ -99,7 +99,7 @@ def test_damage_fails_a_strict_read_and_is_reported_by_a_lenient_one(spark, tmp_
     lying = zstandard.compress(GOOD.replace(b"Note", b"WARC-Payload-Digest: sha256:00\r\nNote"))
     (tmp_path / "a.warc.zst").write_bytes(good[:-1] + b"?" + good + b"noise" + lying + good[:20])
 
-    rows = read_archives(spark, str(tmp_path), strict=False).orderBy("offset").collect()
-    assert [row.fault for row in rows] == ["damaged frame", None, "damaged frame", "wrong payload digest", "damaged frame"]
+    found = [row.fault for row in read_archives(spark, str(tmp_path), strict=False).orderBy("offset").collect()]
+    assert found == ["damaged frame", None, "damaged frame", "wrong payload digest", "damaged frame"]
     with pytest.raises(PythonException, match="at byte 0: damaged frame"):
         read_archives(spark, str(tmp_path)).collect()
