@@ -11,7 +11,7 @@ from tests.support import bag, data_files, stored
 
 BATCH = "id int, note string, since string, day string"
 HISTORY = "id int, note string, since string, until string, day string"
-TIMES = [f"2024-03-{day} {hour}:{minute}:00" for day in ("09", "10") for hour in ("01", "02", "03") for minute in (10, 30)]
+TIMES = [f"2024-03-{day} 0{hour}:{minute}:00" for day in ("09", "10") for hour in (1, 2, 3) for minute in (10, 30)]
 
 
 @pytest.mark.parametrize("partition_column, broadcast", [("day", True), (None, False)])

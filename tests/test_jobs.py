@@ -200,7 +200,7 @@ def test_configured_loads_end_as_their_dry_runs_announce_and_leave_the_right_row
     outcomes = {row.load_name: row for row in configured_loads.sync_all_configured_loads(spark, sample_dir).collect()}
     query = duckdb_on(sample_dir).execute
     faults = dict(query(f"SELECT load_name, fault FROM ({configured_loads_sql.MODE_OR_FAULT})").fetchall())
-    references = dict(query("SELECT file_path, regexp_extract(file_text, '[^\\r\\n]*') FROM reference_files").fetchall())
+    references = {path: text.splitlines()[0] for path, text in query("FROM reference_files").fetchall() if text}
     bounds = {
         name: bound
         for sql in (configured_loads_sql.PENDING_BY_TIME, configured_loads_sql.PENDING_BY_NUMBER)

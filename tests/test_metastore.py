@@ -21,7 +21,7 @@ KEPT = {Mode.UPSERT: ("stays", "keyless"), Mode.KEEP_LATEST: ("stays",), Mode.RE
 
 
 @pytest.mark.parametrize("mode", KEPT)
-@pytest.mark.parametrize("storage", ["STORED AS ORC", "ROW FORMAT DELIMITED FIELDS TERMINATED BY ';'"], ids=["orc", "text"])
+@pytest.mark.parametrize("storage", ["STORED AS ORC", "ROW FORMAT DELIMITED FIELDS TERMINATED BY ';'"])
 def test_a_stopped_load_into_an_external_hive_table_is_finished(spark, storage, mode):
     space = Workspace(with_metastore(spark), "")
     settings = event_settings(space, mode=mode)
