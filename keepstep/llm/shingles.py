@@ -91,8 +91,8 @@ def screen(docs: DataFrame, sets: DataFrame, n_shingles: int, shingling: Shingli
         return (_head_postings(batch, shingling, n_buckets) for batch in in_chunks(batches))
 
     postings = docs.mapInArrow(post, "bucket bigint, keys array<int>, holders array<bigint>")
-    counted = postings.groupBy("bucket").applyInArrow(_shared_per_holder, "set_id bigint, n_shared bigint")
-    shared = counted.groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"))
+    sharing = postings.groupBy("bucket").applyInArrow(_holders_of_shared, "set_id bigint")
+    shared = sharing.groupBy("set_id").agg(F.count("*").alias("n_shared"))
     # A partner has no fewer shingles than the overlap, which bounds the extension of its head from below.
     needed = 1 + F.floor(shingling.overlap_column("size") / _HEAD_EXTENSION)
     return sets.join(shared, "set_id").where(F.col("n_shared") >= needed).drop("n_shared")
@@ -126,9 +126,9 @@ def _head_postings(batch: pa.RecordBatch, shingling: Shingling, n_buckets: int)
     return pa.RecordBatch.from_arrays([buckets[order][starts], *lists], ["bucket", "keys", "holders"])
 
 
-def _shared_per_holder(bucket: pa.Table) -> pa.Table:
+def _holders_of_shared(bucket: pa.Table) -> pa.Table:
+    """The holder of each posting whose key comes more than once in the bucket."""
     keys, holders = (pc.list_flatten(bucket[name]).to_numpy() for name in ("keys", "holders"))
     order = np.argsort(keys)
     first = run_starts(keys[order])
-    set_ids, counts = np.unique(holders[order[~(first & np.roll(first, -1))]], return_counts=True)
-    return pa.table({"set_id": set_ids, "n_shared": counts})
+    return pa.table({"set_id": holders[order[~(first & np.roll(first, -1))]]})
