@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepstep.llm.frames import per_key
 from keepstep.llm.scratch import Scratch
 
 
 def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
     """Each ``node`` that isn't the smallest of its component, with that smallest one as ``root``.
 
-    ``links`` has the same two columns, with ``root < node``. The number of steps is logarithmic in the
-    graph's size. A step is a minimum and a join, so no task ever gathers the neighbours of a node.
+    The stored ``links`` have those two columns, with ``root < node``. The number of steps is logarithmic
+    in the graph's size. A step is a minimum and a join, so no task ever gathers the neighbours of a node.
     """
-    links, large = scratch.store(links.distinct()), True
+    links, large = links.distinct(), True
     while not _are_stars(links):
-        least = scratch.store(links.groupBy("node").agg(F.min("root").alias("least")))
+        least = per_key(links, "node", F.min("root").alias("least"))
         links = scratch.store((_large_star if large else _small_star)(links, least).distinct())
         large = not large
     return links

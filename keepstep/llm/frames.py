@@ -28,6 +28,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if allowed and keys.count() <= BROADCAST_ROWS else keys
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``aggregates`` by ``key``, to be joined back to rows among which that key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by the bare key
+    would hand the aggregate's own shuffle to the join and prevent that; grouping by a struct can't.
+    """
+    return rows.groupBy(F.struct(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[key])
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """``rows`` with one row for each id: of those that repeat an id, the one with the greatest ``content``.
 

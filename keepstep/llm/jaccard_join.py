@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keepstep.llm.components import connected_components
 from keepstep.llm.divide_skip import InvertedIndex
-from keepstep.llm.frames import broadcast_if_few, one_per_id, shuffle_partitions
+from keepstep.llm.frames import broadcast_if_few, one_per_id, per_key, shuffle_partitions
 from keepstep.llm.scratch import Scratch
 from keepstep.llm.shingles import PROFILE_TYPE, Shingling, screen
 from keepstep.llm.words import text_function
@@ -50,8 +50,8 @@ def similarity_groups(
         found = scratch.store(cells.applyInArrow(lambda cell: _summarise(shingling, cell), summary))
         forest = found.where("root < set_id").select(F.col("set_id").alias("node"), "root")
         roots = connected_components(scratch, forest).selectExpr("node AS set_id", "root", "0L AS n_links")
-        per_set = found.union(roots).groupBy("set_id").agg(F.min("root").alias("root"), F.sum("n_links").alias("n"))
-        groups = members.join(scratch.store(per_set), "set_id", "left").select(
+        per_set = per_key(found.union(roots), "set_id", F.min("root").alias("root"), F.sum("n_links").alias("n"))
+        groups = members.join(per_set, "set_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("root", "set_id").alias("component_id"),
@@ -92,8 +92,8 @@ def _prepare(
     profiles = scratch.store(docs.select("doc_id", profile.alias("profile")).select("doc_id", "profile.*"))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    equal = profiles.where(linkable).groupBy(F.col("digest").alias("shared_digest"))
-    copied = scratch.store(equal.agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1"))
+    equal = profiles.where(linkable).withColumnRenamed("digest", "shared_digest")
+    copied = per_key(equal, "shared_digest", F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = profiles.join(copied, linkable & (F.col("digest") == F.col("shared_digest")), "left")
     members = scratch.store(
         members.selectExpr("doc_id", "size", "coalesce(least, doc_id) AS set_id", "coalesce(n, 1) AS copies")
@@ -106,8 +106,8 @@ def _prepare(
     texts = docs.withColumnRenamed("doc_id", "set_id").join(broadcast_if_few(suspects), "set_id")
     sets = scratch.store(texts.select(*suspects.columns, shingles.alias("shingles")))
 
-    roles = _roles(scratch, _prefixes(scratch, sets, shingling))
-    return members, _place(scratch, roles, shard_weight).join(sets.drop("size"), "set_id").groupBy("shard", "slice")
+    placed = _place(scratch, _prefixes(scratch, sets, shingling), shard_weight)
+    return members, placed.join(sets.drop("size"), "set_id").groupBy("shard", "slice")
 
 
 def _prefixes(scratch: Scratch, sets: DataFrame, shingling: Shingling) -> DataFrame:
@@ -117,7 +117,7 @@ def _prefixes(scratch: Scratch, sets: DataFrame, shingling: Shingling) -> DataFr
     the first one that is about as frequent as the last, on which near copies agree whatever their edits.
     """
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = scratch.store(postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    shared = per_key(postings, "shingle", F.count("*").alias("frequency")).where("frequency > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))
     ranked = postings.join(shared, "shingle").groupBy("set_id").agg(rarest_first.alias("ranked"))
 
@@ -129,23 +129,23 @@ def _prefixes(scratch: Scratch, sets: DataFrame, shingling: Shingling) -> DataFr
     return scratch.store(cut.select("set_id", (F.col("size") + _SET_WEIGHT).alias("weight"), *described))
 
 
-def _roles(scratch: Scratch, prefixes: DataFrame) -> DataFrame:
+def _roles(prefixes: DataFrame) -> DataFrame:
     """Each set as ``indexed`` in its own home, and as a query to each home where a smaller id may be its partner."""
     listed = prefixes.select("set_id", "weight", "home", F.explode("prefix").alias("shingle"))
-    held = scratch.store(listed.groupBy("shingle", "home").agg(F.min("set_id").alias("least")))
+    held = listed.groupBy("shingle", "home").agg(F.min("set_id").alias("least"))
     visits = listed.drop("home").join(held, "shingle").where("least < set_id")
     queries = visits.selectExpr("set_id", "weight", "home", "false AS indexed").distinct()
-    return scratch.store(prefixes.selectExpr("set_id", "weight", "home", "true AS indexed").union(queries))
+    return prefixes.selectExpr("set_id", "weight", "home", "true AS indexed").union(queries)
 
 
-def _place(scratch: Scratch, roles: DataFrame, shard_weight: int) -> DataFrame:
+def _place(scratch: Scratch, prefixes: DataFrame, shard_weight: int) -> DataFrame:
     """Pack small homes into shards and spread large ones over several, then cut each shard's queries into slices."""
     parts = F.ceil(F.sum("weight") / shard_weight).alias("parts")
-    homes = scratch.store(roles.where("indexed").groupBy("home").agg(parts, F.sum("weight").alias("load")))
-    load = homes.agg(F.sum("load")).first()[0] or 0
+    load = prefixes.agg(F.sum("weight")).first()[0] or 0
     n_shards = max(shuffle_partitions(scratch.spark), math.ceil(load / shard_weight))
 
-    spread = roles.join(homes, "home").withColumn("piece", F.explode(_parts_taken(all_if=~F.col("indexed"))))
+    roles = _roles(prefixes).join(per_key(prefixes, "home", parts), "home")
+    spread = roles.withColumn("piece", F.explode(_parts_taken(all_if=~F.col("indexed"))))
     shard = (F.pmod(F.xxhash64("home"), F.lit(n_shards)) + F.col("piece")) % n_shards
     flags = F.bool_or("indexed").alias("indexed"), F.bool_or(~F.col("indexed")).alias("asks")
     sharded = scratch.store(spread.groupBy("set_id", "weight", shard.alias("shard")).agg(*flags))
