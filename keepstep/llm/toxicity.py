@@ -90,7 +90,8 @@ def fit_toxicity(
     sample = labelled_sample(docs.select("doc_id", "text"), labels, categories, max_documents)
     cued = [F.element_at("labels", -1) * _has_word(words).cast("int") for words in (cues or {}).values()]
     targets = F.concat(F.array(*cued).cast("array<double>"), "labels")
-    features = text_function(docs.sparkSession, lambda texts: word_features(texts).to_arrow(), SPARSE_TYPE)("text")
+    extract = text_function(docs.sparkSession, lambda texts: word_features(texts).to_arrow(), SPARSE_TYPE)
+    features = extract(F.make_valid_utf8("text"))
     # Copies of a text share a fold, or they would vouch for each other.
     fold = F.pmod(F.xxhash64("text"), F.lit(folds))
     table = sample.select(features.alias("features"), targets.alias("targets"), fold.alias("fold")).toArrow()
@@ -103,10 +104,11 @@ def fit_toxicity(
 def toxicity_of(spark: SparkSession, chain: ClassifierChain, text: Column | str = "text") -> Column:
     """A struct with the probability of each category for the whole text, which is all that it depends on.
 
-    A null or wordless text gets the probabilities of one without any telling word.
+    A null or wordless text gets the probabilities of one without any telling word. Bytes that aren't UTF-8
+    count as replacement characters.
     """
     result = StructType([StructField(name, DoubleType()) for name in chain.categories])
-    return text_function(spark, chain.predict, result)(text)
+    return text_function(spark, chain.predict, result)(F.make_valid_utf8(text))
 
 
 def word_features(texts: pa.Array) -> SparseRows:
