@@ -47,7 +47,9 @@ class TokenBlock:
 
 def encode(block: TokenBlock) -> bytes:
     """The content of a file with the given documents."""
-    counts = np.bincount(block.tokens)
+    # Counted in place, as ``bincount`` would first copy all tokens to 64 bits.
+    counts = np.zeros(int(block.tokens.max(initial=0)) + 1, np.int64)
+    np.add.at(counts, block.tokens, 1)
     by_frequency = np.argsort(-counts, kind="stable")
     rest = np.argsort(by_frequency).astype(np.uint32)[block.tokens]
     sections = [

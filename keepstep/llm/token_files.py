@@ -45,12 +45,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _numbered_pieces(batches, shared.value, end_id, tokens_per_file)
         for number, group in groupby(pieces, lambda piece: piece[0]):
-            _, doc_ids, lengths, tokens = zip(*group)
-            block = dac.TokenBlock(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
-            name = part_name(number, ".dac")
-            with create_file(folder, name) as stream:
-                stream.write(dac.encode(block))
-            yield pa.record_batch({"file": [name], "n_tokens": [len(block.tokens)]})
+            yield _write_file(folder, part_name(number, ".dac"), _joined(group))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -100,6 +95,20 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return within.sortWithinPartitions("position").mapInArrow(look_up, "position bigint, token_id bigint")
 
 
+def _joined(pieces: Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]) -> dac.TokenBlock:
+    _, doc_ids, lengths, tokens = zip(*pieces)
+    return dac.TokenBlock(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens))
+
+
+def _write_file(folder: str, name: str, block: dac.TokenBlock) -> pa.RecordBatch:
+    """Write one file and give its row of the index. None of its tokens are held while the next is gathered."""
+    # Arrow would keep the memory that splitting the texts took, of which the coder's arrays can use none.
+    pa.default_memory_pool().release_unused()
+    with create_file(folder, name) as stream:
+        stream.write(dac.encode(block))
+    return pa.record_batch({"file": [name], "n_tokens": [len(block.tokens)]})
+
+
 def _read_index(spark: SparkSession, folder: str) -> DataFrame:
     full = full_address(spark, folder)
     index = spark.read.schema(_INDEX_TYPE).parquet(f"{full}/{_INDEX}")
