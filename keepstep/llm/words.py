@@ -105,7 +105,14 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def in_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in ``chunks`` of their column ``text``."""
-    return (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes))
+    yield from (batch[part] for batch in batches for part in chunks(batch["text"], chunk_bytes))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return what Arrow and numpy have freed to the system. A worker would keep it even while it is idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_function(
@@ -116,6 +123,8 @@ def text_function(
 
     def by_chunk(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], chunk_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        release_memory()
+        return results
 
     return F.arrow_udf(by_chunk, result_type)
