@@ -9,6 +9,7 @@ from keepstep.jobs.tables import read_table
 from keepstep.plans.load import Load
 from keepstep.plans.settings import LoadSettings
 from keepstep.session import new_id, shared_folder
+from keepstep.sinks.layout import spread_for
 from keepstep.sinks.table import Table, create_database
 from keepstep.sources.extract import FrameSource
 from keepstep.sources.reference_file import write_reference
@@ -57,7 +58,7 @@ class Workspace:
     ) -> Table:
         """A new catalog table that holds ``rows``."""
         table = self.create(name, rows.schema, partition_column, storage_format, location)
-        table.append(rows)
+        table.append(rows, spread_for(rows, partition_column))
         return table
 
     def target(self, name: str, partition_column: str | None = None, storage_format: str = "orc") -> Table:

@@ -21,6 +21,7 @@ from keepstep.plans.settings import LoadSettings, Mode, SettingsError
 from keepstep.sinks import journal
 from keepstep.sinks.change import Change
 from keepstep.sinks.journal import JournalEntry, Step, StepListener
+from keepstep.sinks.layout import spread_for
 from keepstep.sinks.table import Table, create_database
 from keepstep.sources.extract import UPDATE_VALUE, FrameSource, Increment, Source
 from keepstep.sources.jdbc import JdbcSource
@@ -131,14 +132,15 @@ class Load:
     def run(self, before: str | None = None, on_step: StepListener = journal.log_step) -> LoadResult:
         """Load the pending rows, or those of them below ``before``, and then move the reference value.
 
-        The source is read exactly once. The keys removed, the rows added and the new reference value
+        The source is extracted exactly once. The keys removed, the rows added and the new reference value
         all come from that one extract, however the source changes meanwhile.
         """
         settings = self.settings
         resumed = self.resume(on_step)
         increment, seen = self.increment(before), Observation()
         extract = self.source.extract(settings.select_columns, increment)
-        table, checks = self.open_target(self._cast(extract)), None
+        unobserved = self._cast(extract)
+        table, checks = self.open_target(unobserved), None
 
         def check_while_staged(step: Step) -> None:
             nonlocal checks
@@ -152,7 +154,7 @@ class Load:
             batch = self._cast(extract)
             if settings.add_new_columns:
                 change.add_columns(batch.schema)
-            extracted, applied = self._stage(change, self.named_for(table, batch))
+            extracted, applied = self._stage(change, self.named_for(table, batch), self.named_for(table, unobserved))
             if settings.check_after_load:
                 names = distinct_names([*settings.primary_key, settings.update_column])
                 versions = change.stage(applied.rows.select(*all_quoted(names)))
@@ -209,13 +211,19 @@ class Load:
             return f"the partition flag is off, so all partitions by {table.partition_column} are loaded as one table"
         return None
 
-    def _stage(self, change: Change, batch: DataFrame) -> tuple[Measured, Measured]:
-        """The batch as extracted, and as it is to be applied. One that goes in whole is written in its final form."""
-        settings = self.settings
-        stage = change.settle if settings.mode is Mode.KEEP_LATEST else change.prepare
-        if not settings.deduplicate_batch:
-            return (stage(batch),) * 2
+    def _stage(self, change: Change, batch: DataFrame, unobserved: DataFrame) -> tuple[Measured, Measured]:
+        """The batch as extracted, and as it is to be applied. One that goes in whole is written in its final form.
+
+        Its layout is judged from the same rows ``unobserved``, so that the batch's figures are those of the write.
+        """
+        settings, table = self.settings, change.table
+        filtered = settings.mode is Mode.KEEP_LATEST
+        if not filtered and not settings.deduplicate_batch:
+            return (change.prepare(batch, spread_for(table.align(unobserved), table.partition_column)),) * 2
         extracted = change.settle(batch)
+        if not settings.deduplicate_batch:
+            return extracted, extracted
+        stage = change.settle if filtered else change.prepare
         return extracted, stage(keep_latest(extracted.rows, settings.primary_key, settings.update_column))
 
     def _cast(self, extract: DataFrame) -> DataFrame:

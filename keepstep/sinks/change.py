@@ -7,8 +7,10 @@ from dataclasses import replace
 from types import TracebackType
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keepstep.operators.key_blocks import KeyBlocks
 from keepstep.operators.matching import Match, by_keys
 from keepstep.operators.measures import Measured, measure
 from keepstep.session import in_session, joining_session
@@ -174,9 +176,21 @@ class Change:
         candidates = table.read().where(~table.is_in(self._cleared))
         if removal.is_broadcast:
             return table.partitions_of(removal.picked(candidates)), removal
+        if removal.keys is not None and (blocks := KeyBlocks(removal)).suit(candidates):
+            return self._locate_blocks(blocks, candidates)
         found = self._staging.stage(removal.tally(candidates, table.partition_column))
         return table.partitions_of(found.rows), by_keys(found, (), null_safe=removal.columns)
 
+    def _locate_blocks(self, blocks: KeyBlocks, candidates: DataFrame) -> tuple[set[Partition], Match]:
+        """``_locate`` for plain keys. Each partition lists those that go or those that stay, whichever are fewer."""
+        table, partition = self.table, self.table.partition_column
+        census = self._staging.stage(blocks.census(candidates, partition)).rows
+        loses, keeps = F.col("_matched") != 0, F.col("_other") != 0
+        going, staying = (table.rows_per_partition(census.where(some)) for some in (loses, keeps))
+        mostly_going = table.is_in([name for name, count in going.items() if count > staying.get(name, 0)])
+        listed = measure(census.where(F.when(mostly_going, keeps).otherwise(loses)).drop("_other"))
+        return set(going), blocks.match(listed, partition, mostly_going)
+
     def _is_ready(self, batch: Batch) -> bool:
         """Whether this change has staged ``batch`` in the table's own columns and types."""
         return isinstance(batch, Staged) and batch.name in self._batches

@@ -235,9 +235,9 @@ class Table:
         columns = rows.select(*all_quoted(self.schema.names))
         return (writer or Writer(self.spark)).arrange(columns, self.partition_column, settings, spread)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, spread: Spread = Spread.BY_PARTITION) -> None:
         """Add ``rows`` in new files. Existing files stay as they are."""
-        self.arranged(rows).write.insertInto(self.name)
+        self.arranged(rows, spread).write.insertInto(self.name)
         self.refresh()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:

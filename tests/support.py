@@ -76,6 +76,19 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of ``action`` write to shuffles."""
+    group, context, tracker = new_id(), spark._jsc.sc(), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def duckdb_on(data_dir):
     connection = duckdb.connect()
     for name in SCHEMAS:
