@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 from keepstep.functions.names import all_quoted, column
 from keepstep.functions.times import microsecond_text
 
+# A key with more versions than this is hot.
+_HOT_VERSIONS = 10_000
+
 
 def with_end_times(versions: DataFrame, keys: Sequence[str], since: str, until: str) -> DataFrame:
     """``versions`` plus ``until``: the earliest strictly later ``since`` of the same key, or null if there is none.
 
     ``since`` is a time, or text that spells one, and neither it nor a key is null. Ties share their end.
-    A key's versions are ordered hour by hour, and only its first of each hour meet in one task, so a hot
-    key is spread over as many tasks as it has hours.
+    A hot key's versions are ordered hour by hour, and only its first of each hour meet in one task, so it is
+    spread over as many tasks as it has hours. ``versions`` is read several times, but shuffled whole only once.
     """
-    # Hours and places within them are read off the text, as arithmetic would pass through the session's time zone.
+    # Hours and times of day are read off the text, as arithmetic would pass through the session's time zone.
     moment = microsecond_text(column(since).cast("timestamp_ntz"))
-    slot = F.struct(F.struct(*all_quoted(keys)).alias("key"), F.substring_index(moment, ":", 1).alias("hour"))
-    place = F.translate(F.substring_index(moment, ":", -2), ":.", "").cast("bigint")
-    placed = versions.withColumns({"_slot": slot, "_at": place})
-
-    firsts = placed.groupBy("_slot").agg(F.min_by(column(since), "_at").alias("_first"))
+    day = F.unix_date(column(since).cast("timestamp_ntz").cast("date")).cast("bigint")
+    place = day * 10**12 + F.translate(F.substring(moment, -15, 15), ":.", "").cast("bigint")
+    keyed = versions.withColumn("_key", F.struct(*all_quoted(keys)))
+    hot = keyed.groupBy("_key").agg((F.count("*") > _HOT_VERSIONS).alias("_hot")).where("_hot")
+    slot = F.struct(F.col("_key").alias("key"), F.when(F.col("_hot"), F.substring_index(moment, ":", 1)).alias("hour"))
+    placed = keyed.join(F.broadcast(hot), "_key", "left").withColumn("_slot", slot)
+
+    firsts = placed.where("_hot").groupBy("_slot").agg(F.min_by(column(since), place).alias("_first"))
     following = F.lead("_first").over(Window.partitionBy("_slot.key").orderBy("_slot"))
     later = Window.partitionBy("_slot").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
     end = F.coalesce(F.last(column(since)).over(later), F.col("_following"))
-    joined = placed.join(firsts.select("_slot", following.alias("_following")), "_slot")
-    return joined.select(*all_quoted(versions.columns), end.alias(until))
+    joined = placed.join(firsts.select("_slot", following.alias("_following")), "_slot", "left")
+    return joined.withColumn("_at", place).select(*all_quoted(versions.columns), end.alias(until))

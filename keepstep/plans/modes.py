@@ -8,6 +8,7 @@ Batch columns are matched to the table's by name. A key with a null part never m
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from keepstep.functions.names import all_quoted
 from keepstep.operators.history import with_end_times
 from keepstep.operators.matching import by_keys, has_key, narrowed_to, not_yet_in, one_per_key, same_rows, with_keys_in
 from keepstep.operators.measures import Measured
+from keepstep.operators.sieve import sieve
 from keepstep.operators.versions import contested_groups, last_overwrites, outdated
 from keepstep.sinks.change import Batch, Change
 from keepstep.sinks.table import Partition
@@ -135,16 +137,29 @@ def add_versions(change: Change, batch: DataFrame, keys: Sequence[str], since: s
     A late one takes its place in time and shortens those before it. Only partitions with a version that
     gets another end are rewritten, so loading a batch again changes nothing.
     """
-    names = [name for name in change.table.schema.names if name != until]
-    batch = change.settle(batch.distinct().withColumn(until, F.lit(None)))
-    stored = with_keys_in(change.table.read(), batch, keys).withColumn("_stored", F.lit(True))
+    table = change.table
+    names = [name for name in table.schema.names if name != until]
+    batch = change.settle(batch.withColumn(until, F.lit(None)))
+    same_key = by_keys(batch, keys)
+    rough = None if same_key.is_broadcast else sieve(batch, keys)
+    suspects = rough.picked(table.read()) if rough else table.read()
+    stored = same_key.picked(suspects).withColumn("_stored", F.lit(True))
     both = stored.unionByName(batch.rows.withColumn("_stored", F.lit(False)))
-    versions = both.groupBy(*all_quoted(names)).agg(F.max("_stored").alias("_stored"), F.max(until).alias("_before"))
-    ended = with_end_times(versions, keys, since, until)
-    changed = change.stage(ended.where(~F.col("_stored") | ~F.col("_before").eqNullSafe(F.col(until))).drop("_before"))
-    if changed.row_count:
-        change.add(changed.rows.drop("_stored"))
-        change.remove(by_keys(changed, keys, null_safe=[name for name in names if name not in keys]))
+    versions = both.groupBy(*all_quoted(names)).agg(F.max("_stored").alias("_stored"), F.max(until).alias(until))
+    ended = change.stage(with_end_times(change.stage(versions).rows, keys, since, "_end")).rows
+
+    partitions = table.partitions_of(ended.where(F.col("_stored") & ~F.col("_end").eqNullSafe(F.col(until))))
+    rewritten = table.is_in(partitions)
+    added = ended.where(~F.col("_stored") | rewritten).select(*all_quoted(names), F.col("_end").alias(until))
+    if partitions:
+        # There all versions of the batch's keys are replaced, so that the key alone finds them. Other keys
+        # that the sieve takes out with them are put back as they were.
+        match = rough or same_key
+        within, condition = match.within & rewritten, [*match.condition, rewritten]
+        change.remove(dataclasses.replace(match, within=within, condition=condition))
+        if rough:
+            added = added.unionByName(same_key.others(suspects.where(rewritten)))
+    change.add(added)
 
 
 def _remove_keys(change: Change, rows: Measured, keys: Sequence[str]) -> None:

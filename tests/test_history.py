@@ -7,7 +7,8 @@ import pytest
 from keepstep import Change, modes
 from keepstep.bounded import local_frame
 from keepstep.jobs.member_history import history_tables, load_into_history
-from tests.support import bag, data_files, stored
+from keepstep.operators.history import with_end_times
+from tests.support import bag, data_files, session_settings, shuffled_rows, stored
 
 BATCH = "id int, note string, since string, day string"
 HISTORY = "id int, note string, since string, until string, day string"
@@ -41,3 +42,30 @@ def test_rows_without_an_id_or_a_real_time_are_set_aside(spark, space):
 
     assert bag(history.read()) == bag([(*rows[0], None, "2024-03")])
     assert bag(rejects.read()) == bag(rows[1:])
+
+
+@pytest.mark.parametrize("kind", ["string", "timestamp_ntz"])
+def test_hot_and_rare_keys_get_their_ends_alike(spark, monkeypatch, kind):
+    monkeypatch.setattr("keepstep.operators.history._HOT_VERSIONS", 20)
+    times = ["1969-12-30 23:00:00", "1969-12-31 01:00:00", *TIMES, f"{TIMES[-1]}.25", f"{TIMES[-1]}.5"]
+    rows = [(key, since) for key in (1, 1, 2) for since in times]
+    versions = local_frame(spark, rows, "id int, since string").selectExpr("id", f"cast(since AS {kind})")
+    ended = with_end_times(versions, ["id"], "since", "until").selectExpr("id", "string(since)", "string(until)")
+    following = dict(zip(times, times[1:]))
+    assert bag(ended) == bag((key, since, following.get(since)) for key, since in rows)
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_history(spark, space):
+    def versions(ids, since, *until):
+        return ids.selectExpr("id", f"'{since}' AS since", *until, f"'{since[:10]}' AS day")
+
+    ids, chosen, is_open = spark.range(40_000), "id % 50 = 7 AND id < 30000", "string(NULL) AS until"
+    table = space.store("history", versions(ids, TIMES[0], is_open), "day")
+
+    def load():
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), Change(table) as change:
+            modes.add_versions(change, versions(ids.where(chosen), TIMES[-1]), ["id"], "since", "until")
+
+    assert shuffled_rows(spark, load) < 20_000
+    earlier = versions(ids, TIMES[0], f"if({chosen}, '{TIMES[-1]}', NULL)")
+    assert bag(table.read()) == bag(earlier.union(versions(ids.where(chosen), TIMES[-1], is_open)))
