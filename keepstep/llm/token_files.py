@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -43,6 +44,8 @@ def write_token_files(
     shared = spark.sparkContext.broadcast(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer would start a thread for each of the machine's, which only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         pieces = _numbered_pieces(batches, shared.value, end_id, tokens_per_file)
         for number, group in groupby(pieces, lambda piece: piece[0]):
             yield _write_file(folder, part_name(number, ".dac"), _joined(group))
