@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config(map=START_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
+        # Shuffled rows are counted from the records of stages, of which Spark would keep only a thousand.
+        .config("spark.ui.retainedStages", "1000000")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} {QUICK_JVM}")
